@@ -21,7 +21,7 @@ def _norm(v):
 
 def _key(v):
     if isinstance(v, float):
-        return (1, 0.0 if v == 0 or math.isnan(v) else float(f"{v:.5g}"))
+        return (1, 0.0 if v == 0 or math.isnan(v) else float(f"{v:.10g}"))
     if isinstance(v, tuple):
         return (2, tuple(_key(x) for x in v))
     if v is None:
