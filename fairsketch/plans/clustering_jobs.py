@@ -254,6 +254,11 @@ def ingest_point_files(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/points")
 
 
+def point_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per point file: ``file_name, n_valid, n_rejected, n_blank``."""
+    return ingest_point_lines(read_table(spark, tables_dir, "point_lines")).file_counts
+
+
 # Centre set of each point-file family.
 FAMILY_CENTER_SETS = {"gps": 4, "ring": 5, "feat": 6}
 

@@ -80,6 +80,11 @@ def feed_line_quality(spark: SparkSession, tables_dir: str, out_dir: str | None
     return fq.line_quality(with_items(feed))
 
 
+def invalid_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``msg_id, batch_id, feed, line, reason`` of every feed row whose line is not an integer."""
+    return invalid_lines(read_table(spark, tables_dir, "item_feed")).select("msg_id", "batch_id", "feed", "line", "reason")
+
+
 def approx_distinct_items(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per feed: ``feed, n_items`` (exact) and ``n_distinct_est`` (HyperLogLog++)."""
     return summaries.approx_distinct_by(items(spark, tables_dir), "feed", rsd)
