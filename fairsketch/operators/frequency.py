@@ -57,17 +57,35 @@ def batch_sizes(items: DataFrame) -> DataFrame:
     return items.groupBy("batch_id").agg(F.count("*").alias("n"))
 
 
-def threshold_batch(sizes: DataFrame, threshold: int) -> DataFrame:
+# Batch ids per block in the two-level running sum of batch sizes.
+BLOCK_BATCHES = 4096
+
+
+def threshold_batch(sizes: DataFrame, threshold: int, block: int = BLOCK_BATCHES) -> DataFrame:
     """One row: the first batch id at which the running item count reaches ``threshold``.
 
-    Null when the total stays below it. The running sum is over one row per batch.
+    Null when the total stays below it. The running sum is two-level so that no task
+    holds more than one row per block of ``block`` batch ids, or the ``block`` batches
+    of one block: block totals are summed in order to find the block where the count
+    crosses the threshold, then the running sum continues inside that block only.
     """
     from pyspark.sql import Window
 
-    w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sizes.withColumn("_cum", F.sum("n").over(w)).where(F.col("_cum") >= threshold).agg(
-        F.min("batch_id").alias("last_batch")
+    upto = Window.orderBy("blk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = (
+        sizes.groupBy(F.floor(F.col("batch_id") / F.lit(block)).alias("blk"))
+        .agg(F.sum("n").alias("bn"))
+        .withColumn("cum", F.sum("bn").over(upto))
+    )
+    crossing = blocks.where(F.col("cum") >= threshold).orderBy("blk").limit(1).select(
+        "blk", (F.col("cum") - F.col("bn")).alias("before")
+    )
+    within = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = (
+        sizes.where(F.floor(F.col("batch_id") / F.lit(block)) == crossing.select("blk").scalar())
+        .withColumn("_cum", F.sum("n").over(within) + crossing.select("before").scalar())
     )
+    return inside.where(F.col("_cum") >= threshold).agg(F.min("batch_id").alias("last_batch"))
 
 
 def take_until(items: DataFrame, threshold: int) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.operators.assignment import assign_clusters
+from fairsketch.sources.literals import literal_frame
 
 Centers = Sequence[Sequence[float]]
 
@@ -85,9 +86,9 @@ def fair_objective(points: DataFrame, centers: Centers, label_a: str = "A", labe
 
 def centers_frame(spark: SparkSession, centers: Centers) -> DataFrame:
     """``cluster int, center array<double>`` from a driver-side list of centres."""
-    return spark.createDataFrame(
-        [(i, [float(v) for v in c]) for i, c in enumerate(centers)],
-        "cluster int, center array<double>",
+    return literal_frame(
+        spark, [(i, [float(v) for v in c]) for i, c in enumerate(centers)], ["cluster", "center"],
+        ["int", "array<double>"],
     )
 
 

@@ -69,31 +69,46 @@ def _hashed_rows(df: DataFrame, specs: Sequence[SketchSpec], item_col: str, keep
     )
 
 
-def _residue_counts(items: DataFrame, prime: int, item_col: str, by: Sequence[str]) -> DataFrame:
+def _residue_counts(items: DataFrame, prime: int, item_col: str, by: Sequence[str],
+                    weight_col: str | None) -> DataFrame:
     """``*by, _x, n``: item counts by residue modulo ``prime`` (at most ``prime`` rows per key)."""
-    return items.groupBy(*by, residue(F.col(item_col), prime).alias("_x")).agg(F.count("*").alias("n"))
+    n = F.count("*") if weight_col is None else F.sum(weight_col)
+    return items.groupBy(*by, residue(F.col(item_col), prime).alias("_x")).agg(n.cast("bigint").alias("n"))
+
+
+def _role_cells(hashed: DataFrame, roles: Sequence[str], keep: Sequence[str], weight: str | None) -> DataFrame:
+    """One row per (row, role) of each hashed row: ``*keep, spec_id, row_id, role, bucket, v``.
+
+    ``v`` is the weight for Count-Min and sign times weight for Count Sketch (with no
+    weight column, 1 and the sign).
+    """
+    w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
+    options = {
+        "cm": F.struct(F.lit("cm").alias("role"), F.col("cm_bucket").alias("bucket"), w.alias("v")),
+        "cs": F.struct(F.lit("cs").alias("role"), F.col("cs_bucket").alias("bucket"), (F.col("sign") * w).alias("v")),
+    }
+    unknown = set(roles) - set(options)
+    if unknown:
+        raise ValueError(f"unknown sketch roles {sorted(unknown)}")
+    return hashed.select(*keep, "spec_id", "row_id", F.inline(F.array(*[options[r] for r in roles])))
 
 
 def build_sketches(items: DataFrame, specs: Sequence[SketchSpec], item_col: str = "item",
-                   by: Sequence[str] = (), roles: Sequence[str] = ("cm", "cs")) -> DataFrame:
+                   by: Sequence[str] = (), roles: Sequence[str] = ("cm", "cs"),
+                   weight_col: str | None = None) -> DataFrame:
     """``*by, spec_id, role, row_id, bucket, counter`` with non-zero counters.
 
-    One aggregation by residue per distinct prime, then one aggregation per cell.
+    One aggregation by residue per distinct prime, then one aggregation per cell for
+    all specs and roles together. With ``weight_col`` each row stands for that many
+    occurrences (for example an exact histogram ``item, freq``), so a job that also
+    needs the histogram reads its input once.
     """
     parts = []
     for p in _primes(specs):
         group = [s for s in specs if s.prime == p]
-        counts = _residue_counts(items, p, item_col, by)
+        counts = _residue_counts(items, p, item_col, by, weight_col)
         hashed = _hashed_rows(counts, group, "_x", [*by, "n"])
-        cells = []
-        if "cm" in roles:
-            cells.append(hashed.select(*by, "spec_id", F.lit("cm").alias("role"), "row_id",
-                                       F.col("cm_bucket").alias("bucket"), F.col("n").alias("v")))
-        if "cs" in roles:
-            cells.append(hashed.select(*by, "spec_id", F.lit("cs").alias("role"), "row_id",
-                                       F.col("cs_bucket").alias("bucket"), (F.col("sign") * F.col("n")).alias("v")))
-        for c in cells:
-            parts.append(c)
+        parts.append(_role_cells(hashed, roles, by, "n"))
     allcells = parts[0]
     for extra in parts[1:]:
         allcells = allcells.unionByName(extra)
@@ -104,14 +119,18 @@ def build_sketches(items: DataFrame, specs: Sequence[SketchSpec], item_col: str
     )
 
 
-def count_min_build(items: DataFrame, spec: SketchSpec, item_col: str = "item", by: Sequence[str] = ()) -> DataFrame:
+def count_min_build(items: DataFrame, spec: SketchSpec, item_col: str = "item", by: Sequence[str] = (),
+                    weight_col: str | None = None) -> DataFrame:
     """``*by, row_id, bucket, counter``: each occurrence adds 1 to its bucket in every row."""
-    return build_sketches(items, [spec], item_col, by, roles=("cm",)).select(*by, "row_id", "bucket", "counter")
+    cells = build_sketches(items, [spec], item_col, by, roles=("cm",), weight_col=weight_col)
+    return cells.select(*by, "row_id", "bucket", "counter")
 
 
-def count_sketch_build(items: DataFrame, spec: SketchSpec, item_col: str = "item") -> DataFrame:
+def count_sketch_build(items: DataFrame, spec: SketchSpec, item_col: str = "item",
+                       weight_col: str | None = None) -> DataFrame:
     """``row_id, bucket, counter``: each occurrence adds its sign to its bucket in every row."""
-    return build_sketches(items, [spec], item_col, roles=("cs",)).select("row_id", "bucket", "counter")
+    cells = build_sketches(items, [spec], item_col, roles=("cs",), weight_col=weight_col)
+    return cells.select("row_id", "bucket", "counter")
 
 
 def merge_sketches(*sketches: DataFrame) -> DataFrame:
@@ -123,39 +142,70 @@ def merge_sketches(*sketches: DataFrame) -> DataFrame:
     return allc.groupBy(*keys).agg(F.sum("counter").cast("bigint").alias("counter")).where(F.col("counter") != 0)
 
 
-def _maybe_broadcast(cells: DataFrame, specs: Sequence[SketchSpec]) -> DataFrame:
-    if 2 * sum(s.cells for s in specs) <= BROADCAST_CELL_LIMIT:
-        return F.broadcast(cells)
-    return cells
+def _maybe_broadcast(df: DataFrame, rows_bound: int) -> DataFrame:
+    """Broadcast ``df`` when its row count is bounded by ``rows_bound`` under the limit."""
+    return F.broadcast(df) if rows_bound <= BROADCAST_CELL_LIMIT else df
+
+
+def residue_estimates(residues: DataFrame, sketch: DataFrame, specs: Sequence[SketchSpec]) -> DataFrame:
+    """``spec_id, r, est_cm, est_cs`` for each distinct residue ``r`` (all specs share one prime).
+
+    Each residue is expanded into its D cells per spec and role and joined once to the
+    sketch, whose size is bounded by the specs' 2 x D x W cells.
+    """
+    hashed = _hashed_rows(residues, specs, "r", ["r"])
+    cells = _role_cells(hashed, ("cm", "cs"), ["r"], None).withColumnRenamed("v", "sign")
+    table = sketch.select("spec_id", "role", "row_id", "bucket", "counter")
+    joined = cells.join(
+        _maybe_broadcast(table, 2 * sum(s.cells for s in specs)), ["spec_id", "row_id", "role", "bucket"], "left"
+    )
+    counter = F.coalesce(F.col("counter"), F.lit(0))
+    is_cm = F.col("role") == "cm"
+    depth = max(s.depth for s in specs)
+    # The D signed Count Sketch counters become D columns of one hash aggregation; the
+    # median is then taken from that short array, row by row.
+    per_row = [
+        F.max(F.when(~is_cm & (F.col("row_id") == i), F.col("sign") * counter)).alias(f"_v{i}") for i in range(depth)
+    ]
+    agg = joined.groupBy("spec_id", "r").agg(F.min(F.when(is_cm, counter)).cast("bigint").alias("est_cm"), *per_row)
+    return agg.select("spec_id", "r", "est_cm", median_of(F.array(*[F.col(f"_v{i}") for i in range(depth)])).alias("est_cs"))
+
+
+def median_of(values: Column) -> Column:
+    """Median of the non-null numbers of a short array; the mean of the middle two for an
+    even count."""
+    v = F.array_sort(F.filter(values, lambda x: x.isNotNull()))
+    n = F.size(v)
+    lo = F.element_at(v, F.floor((n + 1) / 2).cast("int")).cast("double")
+    hi = F.element_at(v, (F.floor(n / 2) + 1).cast("int")).cast("double")
+    return F.when(n == 0, F.lit(0.0)).when(n % 2 == 1, lo).otherwise((lo + hi) / 2)
 
 
 def estimate_frequencies(freqs: DataFrame, sketch: DataFrame, specs: Sequence[SketchSpec],
                          item_col: str = "item", keep: Sequence[str] = ("freq",)) -> DataFrame:
-    """``spec_id, item, *keep, est_cm, est_cs`` for every row of ``freqs``.
+    """``item, spec_id, *keep, est_cm, est_cs`` for every row of ``freqs`` and spec.
 
     ``est_cm`` is the least Count-Min counter over the D rows; ``est_cs`` the median over
     rows of sign times Count Sketch counter (the mean of the middle two for even D).
     ``sketch`` is a table from :func:`build_sketches` holding both roles.
+
+    Items congruent modulo p share their cells, so estimates are computed once per
+    distinct residue (at most p of them) and joined back to the items; the residue
+    table is broadcast when p times the number of specs is under the limit.
     """
     keep = list(keep)
-    hashed = _hashed_rows(freqs.select(F.col(item_col).alias("item"), *keep), specs, "item", ["item", *keep])
-    cells = sketch.select("spec_id", "role", "row_id", "bucket", "counter")
-    cm = _maybe_broadcast(cells.where(F.col("role") == "cm").drop("role"), specs)
-    cs = _maybe_broadcast(cells.where(F.col("role") == "cs").drop("role"), specs)
-    joined = (
-        hashed.join(
-            cm.withColumnsRenamed({"bucket": "cm_bucket", "counter": "cm_counter"}),
-            ["spec_id", "row_id", "cm_bucket"], "left",
-        )
-        .join(
-            cs.withColumnsRenamed({"bucket": "cs_bucket", "counter": "cs_counter"}),
-            ["spec_id", "row_id", "cs_bucket"], "left",
-        )
-    )
-    return joined.groupBy("item", "spec_id", *keep).agg(
-        F.min(F.coalesce("cm_counter", F.lit(0))).cast("bigint").alias("est_cm"),
-        F.median(F.col("sign") * F.coalesce("cs_counter", F.lit(0))).cast("double").alias("est_cs"),
-    )
+    keys = freqs.select(F.col(item_col).alias("item"), *keep)
+    parts = []
+    for p in _primes(specs):
+        group = [s for s in specs if s.prime == p]
+        keyed = keys.withColumn("r", residue(F.col("item"), p))
+        est = residue_estimates(keyed.select("r").distinct(), sketch, group)
+        joined = keyed.join(_maybe_broadcast(est, p * len(group)), "r")
+        parts.append(joined.select("item", "spec_id", *keep, "est_cm", "est_cs"))
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
+    return out
 
 
 def _tagged(sketch: DataFrame, spec: SketchSpec, role: str) -> DataFrame:

@@ -6,6 +6,7 @@ centres come from the ``seed_centers`` table by set id.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +23,8 @@ from fairsketch.sources.tables import read_table
 from fairsketch.workspace import new_run_dir
 
 
-def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_pickups(read_table(spark, tables_dir, "pickups"))
+def _points(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    return clean_pickups(read_table(spark, tables_dir, "pickups"), extra)
 
 
 def _centers(spark: SparkSession, tables_dir: str, set_id: int):
@@ -100,14 +101,14 @@ def farthest_points(spark: SparkSession, tables_dir: str, set_id: int = 1, k: in
 
 def daily_fairness_trend(spark: SparkSession, tables_dir: str, set_id: int = 1) -> DataFrame:
     """Per UTC day of pickup: ``day, n_a, n_b, cost_a, cost_b, phi``."""
-    pts = _points(spark, tables_dir).select("point", "grp", utc_date(F.col("picked_at")).alias("day"))
+    pts = _points(spark, tables_dir, ("picked_at",)).select("point", "grp", utc_date(F.col("picked_at")).alias("day"))
     assigned = assign_clusters(pts, _centers(spark, tables_dir, set_id))
     return obj.cost_summary(assigned, by=["day"]).select("day", "n_a", "n_b", "cost_a", "cost_b", "phi")
 
 
 def zone_group_costs(spark: SparkSession, tables_dir: str, set_id: int = 2) -> DataFrame:
     """Per zone with A or B points: ``zone, n_a, n_b, cost_a, cost_b`` (null for an absent group)."""
-    pts = labelled_ab(_points(spark, tables_dir)).select("point", "grp", "zone")
+    pts = labelled_ab(_points(spark, tables_dir, ("zone",))).select("point", "grp", "zone")
     assigned = assign_clusters(pts, _centers(spark, tables_dir, set_id))
     return obj.cost_summary(assigned, by=["zone"], absent=None).select("zone", "n_a", "n_b", "cost_a", "cost_b")
 
@@ -248,9 +249,13 @@ def ingest_point_files(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out_dir = out_dir or new_run_dir(spark, "ingest_point_files")
     ing = ingest_point_lines(read_table(spark, tables_dir, "point_lines"))
-    ing.points.write.mode("overwrite").parquet(f"{out_dir}/points")
-    ing.rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    ing.file_counts.write.mode("overwrite").parquet(f"{out_dir}/file_counts")
+    ing.lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ing.points.write.mode("overwrite").parquet(f"{out_dir}/points")
+        ing.rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+        ing.file_counts.write.mode("overwrite").parquet(f"{out_dir}/file_counts")
+    finally:
+        ing.lines.unpersist()
     return spark.read.parquet(f"{out_dir}/points")
 
 

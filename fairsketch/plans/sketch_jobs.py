@@ -13,6 +13,7 @@ from fairsketch.operators import frequency as fq
 from fairsketch.operators import sketches as sk
 from fairsketch.operators.topk import rank_desc, top_k_with_ties
 from fairsketch.plans.item_jobs import items
+from fairsketch.sources.literals import literal_frame
 from fairsketch.sources.params import SketchSpec, load_sketch_specs
 from fairsketch.sources.tables import read_table
 
@@ -44,25 +45,35 @@ def count_min_by_feed(spark: SparkSession, tables_dir: str, spec_id: int = 11) -
 def count_min_estimate(spark: SparkSession, tables_dir: str, spec_id: int = 11) -> DataFrame:
     """``item, estimate``: the Count-Min estimate of every distinct item."""
     (spec,) = specs(spark, tables_dir, [spec_id])
-    its = items(spark, tables_dir)
-    sketch = sk.count_min_build(its, spec)
-    return sk.count_min_estimate(fq.distinct_items(its), sketch, spec)
+    freqs = fq.item_frequencies(items(spark, tables_dir))
+    sketch = sk.count_min_build(freqs, spec, weight_col="freq")
+    return sk.count_min_estimate(freqs, sketch, spec)
 
 
 def count_sketch_estimate(spark: SparkSession, tables_dir: str, spec_id: int = 4) -> DataFrame:
     """``item, estimate``: the Count Sketch estimate of every distinct item."""
     (spec,) = specs(spark, tables_dir, [spec_id])
-    its = items(spark, tables_dir)
-    sketch = sk.count_sketch_build(its, spec)
-    return sk.count_sketch_estimate(fq.distinct_items(its), sketch, spec)
+    freqs = fq.item_frequencies(items(spark, tables_dir))
+    sketch = sk.count_sketch_build(freqs, spec, weight_col="freq")
+    return sk.count_sketch_estimate(freqs, sketch, spec)
+
+
+def _histogram_and_sketch(spark, tables_dir, sp: list[SketchSpec], roles=("cm", "cs")):
+    """The exact histogram and the sketches built from it, so the feed is parsed once."""
+    freqs = fq.item_frequencies(items(spark, tables_dir))
+    return freqs, sk.build_sketches(freqs, sp, roles=roles, weight_col="freq")
+
+
+def _shape(spark, sp: list[SketchSpec]) -> DataFrame:
+    return literal_frame(spark, [(s.spec_id, s.width, s.depth) for s in sp], ["spec_id", "width", "depth"],
+                         ["int", "int", "int"])
 
 
 def _heavy_estimates(spark, tables_dir, spec_id: int, k: int) -> DataFrame:
-    (spec,) = specs(spark, tables_dir, [spec_id])
-    its = items(spark, tables_dir)
-    sketch = sk.build_sketches(its, [spec])
-    heavy = top_k_with_ties(fq.item_frequencies(its), "freq", k)
-    return sk.estimate_frequencies(heavy, sketch, [spec])
+    sp = specs(spark, tables_dir, [spec_id])
+    freqs, sketch = _histogram_and_sketch(spark, tables_dir, sp)
+    heavy = top_k_with_ties(freqs, "freq", k)
+    return sk.estimate_frequencies(heavy, sketch, sp)
 
 
 def heavy_hitter_report(spark: SparkSession, tables_dir: str, spec_id: int = 15, k: int = 10) -> DataFrame:
@@ -83,11 +94,9 @@ def sketch_error_all_items(spark: SparkSession, tables_dir: str,
     """Per spec: ``spec_id, width, depth, n_distinct, avg_rel_err_cm, avg_rel_err_cs``
     over every distinct item."""
     sp = specs(spark, tables_dir, list(spec_ids))
-    its = items(spark, tables_dir)
-    sketch = sk.build_sketches(its, sp)
-    est = sk.estimate_frequencies(fq.item_frequencies(its), sketch, sp)
-    shape = spark.createDataFrame([(s.spec_id, s.width, s.depth) for s in sp], "spec_id int, width int, depth int")
-    return sk.relative_errors(est).join(shape, "spec_id").select(
+    freqs, sketch = _histogram_and_sketch(spark, tables_dir, sp)
+    est = sk.estimate_frequencies(freqs, sketch, sp)
+    return sk.relative_errors(est).join(_shape(spark, sp), "spec_id").select(
         "spec_id", "width", "depth", F.col("n").alias("n_distinct"), "avg_rel_err_cm", "avg_rel_err_cs"
     )
 
@@ -101,13 +110,11 @@ def sketch_accuracy_sweep(spark: SparkSession, tables_dir: str,
     its rank, so all k share one set of estimates.
     """
     sp = specs(spark, tables_dir, list(spec_ids))
-    its = items(spark, tables_dir)
-    sketch = sk.build_sketches(its, sp)
-    ranked = rank_desc(fq.item_frequencies(its), "freq", max(ks))
+    freqs, sketch = _histogram_and_sketch(spark, tables_dir, sp)
+    ranked = rank_desc(freqs, "freq", max(ks))
     est = sk.estimate_frequencies(ranked, sketch, sp, keep=("freq", "rank"))
     per_k = est.select("*", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")).where(F.col("rank") <= F.col("k"))
-    shape = spark.createDataFrame([(s.spec_id, s.width, s.depth) for s in sp], "spec_id int, width int, depth int")
-    return sk.relative_errors(per_k, by=["spec_id", "k"]).join(shape, "spec_id").select(
+    return sk.relative_errors(per_k, by=["spec_id", "k"]).join(_shape(spark, sp), "spec_id").select(
         "spec_id", F.col("k").cast("int").alias("k"), "width", "depth", F.col("n").alias("n_heavy"),
         "avg_rel_err_cm", "avg_rel_err_cs",
     )
@@ -115,9 +122,8 @@ def sketch_accuracy_sweep(spark: SparkSession, tables_dir: str,
 
 def sketch_frequent_items(spark: SparkSession, tables_dir: str, spec_id: int = 13, share: float = 0.005) -> DataFrame:
     """``item, est_cm, freq`` of items whose Count-Min estimate reaches ``share`` of the feed."""
-    (spec,) = specs(spark, tables_dir, [spec_id])
-    its = items(spark, tables_dir)
-    sketch = sk.build_sketches(its, [spec], roles=("cm",))
-    est = sk.estimate_frequencies(fq.item_frequencies(its), sketch, [spec])
-    n = its.agg(F.count("*")).scalar()
+    sp = specs(spark, tables_dir, [spec_id])
+    freqs, sketch = _histogram_and_sketch(spark, tables_dir, sp, roles=("cm",))
+    est = sk.estimate_frequencies(freqs, sketch, sp)
+    n = freqs.agg(F.sum("freq")).scalar()
     return est.where(F.col("est_cm") >= F.lit(share) * n).select("item", "est_cm", "freq")

@@ -10,12 +10,13 @@ def load_documents(text_docs: DataFrame, text_col: str = "body") -> DataFrame:
     """``doc_id, corpus, text``: documents with a non-null body, once per ``doc_id``.
 
     Empty and blank bodies are kept; the text is left unchanged (no trimming, no case
-    or Unicode normalisation).
+    or Unicode normalisation). Rows sharing a ``doc_id`` are identical copies, so one
+    hash aggregation (``distinct``) keeps each document once.
     """
     return (
         text_docs.where(F.col(text_col).isNotNull())
         .select("doc_id", "corpus", F.col(text_col).alias("text"))
-        .dropDuplicates(["doc_id"])
+        .distinct()
     )
 
 

@@ -8,21 +8,25 @@ own and a null label stays null. ``point = [lat, lon]``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairsketch.functions.parsing import is_finite, strip_ascii
 
 
-def clean_pickups(pickups: DataFrame) -> DataFrame:
-    """Pickups with finite coordinates, once per id, with a trimmed label.
+def clean_pickups(pickups: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """``pickup_id, lat, lon, grp, *extra, point``: finite pickups, once per id, trimmed label.
 
-    All source columns are kept and ``point`` is added. The de-duplication is one
-    shuffle on ``pickup_id`` with map-side combining.
+    Rows sharing a pickup id are identical copies, so one hash aggregation over the
+    projected columns (``distinct``) keeps each pickup once; only the columns the
+    caller needs are read and shuffled.
     """
     return (
         pickups.where(is_finite(F.col("lat")) & is_finite(F.col("lon")))
-        .dropDuplicates(["pickup_id"])
+        .select("pickup_id", "lat", "lon", "grp", *extra)
+        .distinct()
         .withColumn("grp", strip_ascii(F.col("grp")))
         .withColumn("point", F.array(F.col("lat").cast("double"), F.col("lon").cast("double")))
     )

@@ -20,11 +20,16 @@ from fairsketch.functions.parsing import DECIMAL_FIELD, is_finite, strip_ascii
 
 @dataclass
 class IngestedPoints:
-    """The three outputs of an ingest: points, rejected lines and per-file counts."""
+    """The outputs of an ingest: points, rejected lines and per-file counts.
+
+    All three derive from ``lines`` (every line with its ``reason``); persist it when
+    more than one output is computed.
+    """
 
     points: DataFrame
     rejected: DataFrame
     file_counts: DataFrame
+    lines: DataFrame
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line", file_col: str = "file_name") -> DataFrame:
@@ -93,7 +98,7 @@ def ingest_point_lines(lines: DataFrame, line_col: str = "line", file_col: str =
         F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
         F.count_if(F.col("blank")).alias("n_blank"),
     )
-    return IngestedPoints(points, rejected, counts)
+    return IngestedPoints(points, rejected, counts, checked)
 
 
 def read_point_files(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:

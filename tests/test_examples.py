@@ -160,3 +160,12 @@ def test_generator_does_not_depend_on_partitioning(spark):
     many = sorted((r["id"], tuple(r["point"])) for r in generate_points(spark, 50, 3, seed=7, partitions=7).collect())
     assert one == many
     assert all(math.isfinite(v) for _, p in one for v in p)
+
+
+def test_threshold_crosses_inside_a_later_block(spark):
+    from fairsketch.operators.frequency import threshold_batch
+
+    sizes = spark.createDataFrame([(b, 1) for b in range(0, 50)], "batch_id bigint, n bigint")
+    for t, want in ((1, 0), (7, 6), (8, 7), (50, 49), (51, None)):
+        got = threshold_batch(sizes, t, block=4).first()["last_batch"]
+        assert got == want, t
