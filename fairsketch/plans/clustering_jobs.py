@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fairsketch.functions.timeparts import utc_date
 from fairsketch.operators import kmeans as km
+from fairsketch.operators.audit import compare_clusterings
 from fairsketch.operators import objectives as obj
 from fairsketch.operators.assignment import assign_clusters
 from fairsketch.operators.seeding import first_k_centers, kmeans_ml, kmeans_parallel_centers
@@ -199,23 +200,10 @@ def fair_kmeans_default_seeding(spark: SparkSession, tables_dir: str, k: int = 4
     return _fair_rows(pts, final)
 
 
-def _compare(points: DataFrame, start, iterations: int) -> DataFrame:
-    """Two rows, ``standard`` and ``fair``: ``method, n_a, n_b, cost_a, cost_b, phi``."""
-    standard = km.kmeans_lloyd(points, start, iterations)
-    fair = km.fair_kmeans(points, start, iterations)
-    rows = []
-    for method, centers in (("standard", standard), ("fair", fair)):
-        s = obj.cost_summary(assign_clusters(points, centers)).select(
-            F.lit(method).alias("method"), "n_a", "n_b", "cost_a", "cost_b", "phi"
-        )
-        rows.append(s)
-    return rows[0].unionByName(rows[1])
-
-
 def fair_vs_standard(spark: SparkSession, tables_dir: str, set_id: int = 1, iterations: int = 5) -> DataFrame:
     """Standard against fair k-means from the same seeds on the A and B pickup points."""
     pts = labelled_ab(_points(spark, tables_dir)).select("point", "grp")
-    return _compare(pts, _centers(spark, tables_dir, set_id), iterations)
+    return compare_clusterings(pts, _centers(spark, tables_dir, set_id), iterations)
 
 
 def kmeans_k_sweep(spark: SparkSession, tables_dir: str, set_ids: tuple[int, ...] = (7, 1, 2, 3),
@@ -293,7 +281,7 @@ def fair_vs_standard_ring(spark: SparkSession, tables_dir: str, set_id: int = 5,
     """Standard against fair k-means on the pooled A and B points of the ring files."""
     pts = ingest_point_lines(read_table(spark, tables_dir, "point_lines")).points
     ring = labelled_ab(pts.where(F.col("file_name").startswith("ring_"))).select("point", "grp")
-    return _compare(ring, _centers(spark, tables_dir, set_id), iterations)
+    return compare_clusterings(ring, _centers(spark, tables_dir, set_id), iterations)
 
 
 def write_points_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:

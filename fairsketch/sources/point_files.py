@@ -120,6 +120,11 @@ def read_point_files(spark: SparkSession, path: str, partitions: int | None = No
     )
 
 
+def read_points(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """``point, grp``: the valid labelled points of headerless point CSV files under ``path``."""
+    return ingest_point_lines(read_point_files(spark, path, partitions)).points.select("point", "grp")
+
+
 def file_family(file_col: str = "file_name"):
     """A file's family: its name before the first underscore."""
     return F.substring_index(F.col(file_col), "_", 1)

@@ -169,3 +169,17 @@ def test_threshold_crosses_inside_a_later_block(spark):
     for t, want in ((1, 0), (7, 6), (8, 7), (50, 49), (51, None)):
         got = threshold_batch(sizes, t, block=4).first()["last_batch"]
         assert got == want, t
+
+
+def test_audit_and_comparison_operators(spark):
+    from fairsketch.operators.audit import clustering_audit, compare_clusterings, init_centers
+
+    pts = points(spark, [(0, 0), (0, 1), (10, 0), (10, 1)], [(5, 5), (5, 6)])
+    start = init_centers(pts.withColumn("id", F.monotonically_increasing_id()), 2, method="first")
+    assert start == [[0.0, 0.0], [0.0, 1.0]]
+    audit = clustering_audit(pts, 2, 3, init=[[0.0, 0.0], [10.0, 0.0]]).collect()
+    assert sum(r["n_a"] for r in audit) == 4 and audit[0]["n"] == 6
+    rows = {r["method"]: r for r in compare_clusterings(pts, [[0.0, 0.0], [10.0, 0.0]], 2).collect()}
+    assert set(rows) == {"standard", "fair"}
+    assert all((r["n_a"], r["n_b"]) == (4, 2) for r in rows.values())
+    assert all(r["phi"] == max(r["cost_a"], r["cost_b"]) for r in rows.values())
