@@ -47,8 +47,9 @@ def compare_clusterings(points: DataFrame, start: Centers, iterations: int) -> D
 
     Both runs start from the same centres and take exactly ``iterations`` steps.
     """
-    standard = km.kmeans_lloyd(points, start, iterations)
-    fair = km.fair_kmeans(points, start, iterations)
+    with km.persisted(points) as cached:
+        standard = km.kmeans_lloyd(cached, start, iterations)
+        fair = km.fair_kmeans(cached, start, iterations)
     rows = [
         obj.cost_summary(assign_clusters(points, centers)).select(
             F.lit(method).alias("method"), "n_a", "n_b", "cost_a", "cost_b", "phi"

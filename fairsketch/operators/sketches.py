@@ -54,7 +54,7 @@ def _primes(specs: Sequence[SketchSpec]) -> list[int]:
     return sorted({s.prime for s in specs})
 
 
-def _hashed_rows(df: DataFrame, specs: Sequence[SketchSpec], item_col: str, keep: list[str]) -> DataFrame:
+def hashed_rows(df: DataFrame, specs: Sequence[SketchSpec], item_col: str, keep: list[str]) -> DataFrame:
     """Expand each row into one row per (spec, sketch row) with its cm bucket, cs bucket and sign."""
     x = F.col(item_col)
     rows = df.select(*keep, x.alias("_x"), F.inline(_row_table(specs)))
@@ -107,7 +107,7 @@ def build_sketches(items: DataFrame, specs: Sequence[SketchSpec], item_col: str
     for p in _primes(specs):
         group = [s for s in specs if s.prime == p]
         counts = _residue_counts(items, p, item_col, by, weight_col)
-        hashed = _hashed_rows(counts, group, "_x", [*by, "n"])
+        hashed = hashed_rows(counts, group, "_x", [*by, "n"])
         parts.append(_role_cells(hashed, roles, by, "n"))
     allcells = parts[0]
     for extra in parts[1:]:
@@ -153,7 +153,7 @@ def residue_estimates(residues: DataFrame, sketch: DataFrame, specs: Sequence[Sk
     Each residue is expanded into its D cells per spec and role and joined once to the
     sketch, whose size is bounded by the specs' 2 x D x W cells.
     """
-    hashed = _hashed_rows(residues, specs, "r", ["r"])
+    hashed = hashed_rows(residues, specs, "r", ["r"])
     cells = _role_cells(hashed, ("cm", "cs"), ["r"], None).withColumnRenamed("v", "sign")
     table = sketch.select("spec_id", "role", "row_id", "bucket", "counter")
     joined = cells.join(

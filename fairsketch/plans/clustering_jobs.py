@@ -209,16 +209,17 @@ def fair_vs_standard(spark: SparkSession, tables_dir: str, set_id: int = 1, iter
 def kmeans_k_sweep(spark: SparkSession, tables_dir: str, set_ids: tuple[int, ...] = (7, 1, 2, 3),
                    iterations: int = 5) -> DataFrame:
     """Per number of clusters: ``k, delta, cost_a, cost_b, phi`` after Lloyd k-means."""
-    pts = labelled_ab(_points(spark, tables_dir)).select("point", "grp").cache()
+    pts = labelled_ab(_points(spark, tables_dir)).select("point", "grp")
     rows = []
-    for sid in set_ids:
-        start = _centers(spark, tables_dir, sid)
-        final = km.kmeans_lloyd(pts, start, iterations)
-        rows.append(
-            obj.cost_summary(assign_clusters(pts, final)).select(
-                F.lit(len(start)).alias("k"), "delta", "cost_a", "cost_b", "phi"
+    with km.persisted(pts) as cached:
+        for sid in set_ids:
+            start = _centers(spark, tables_dir, sid)
+            final = km.kmeans_lloyd(cached, start, iterations)
+            rows.append(
+                obj.cost_summary(assign_clusters(pts, final)).select(
+                    F.lit(len(start)).alias("k"), "delta", "cost_a", "cost_b", "phi"
+                )
             )
-        )
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

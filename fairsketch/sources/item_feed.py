@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairsketch.functions.parsing import integer_line_problem, parse_integer
+from fairsketch.functions.parsing import INTEGER_LINE, integer_line_problem, parse_integer, strip_ascii
 
 
 def with_items(feed: DataFrame, line_col: str = "line") -> DataFrame:
@@ -20,8 +20,16 @@ def with_items(feed: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def feed_items(feed: DataFrame, line_col: str = "line") -> DataFrame:
-    """Keep the rows whose line is a valid integer and add it as ``item``."""
-    return with_items(feed, line_col).where(F.col("item").isNotNull())
+    """Keep the rows whose line is a valid integer and add it as ``item``.
+
+    The line pattern is checked once, as a filter, before the cast.
+    """
+    line = F.col(line_col)
+    return (
+        feed.where(line.rlike(INTEGER_LINE))
+        .withColumn("item", strip_ascii(line).try_cast("bigint"))
+        .where(F.col("item").isNotNull())
+    )
 
 
 def invalid_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
