@@ -148,13 +148,19 @@ def _maybe_broadcast(df: DataFrame, rows_bound: int) -> DataFrame:
 
 
 def residue_estimates(residues: DataFrame, sketch: DataFrame, specs: Sequence[SketchSpec]) -> DataFrame:
-    """``spec_id, r, est_cm, est_cs`` for each distinct residue ``r`` (all specs share one prime).
+    """``spec_id, r, est_cm, est_cs`` for each distinct residue ``r`` (all specs share one prime)."""
+    return cell_estimates(residues, "r", ["r"], sketch, specs)
 
-    Each residue is expanded into its D cells per spec and role and joined once to the
+
+def cell_estimates(df: DataFrame, value_col: str, keys: Sequence[str], sketch: DataFrame,
+                   specs: Sequence[SketchSpec]) -> DataFrame:
+    """``spec_id, *keys, est_cm, est_cs``: estimates of ``value_col`` for each row of ``df``.
+
+    Each row is expanded into its D cells per spec and role and joined once to the
     sketch, whose size is bounded by the specs' 2 x D x W cells.
     """
-    hashed = hashed_rows(residues, specs, "r", ["r"])
-    cells = _role_cells(hashed, ("cm", "cs"), ["r"], None).withColumnRenamed("v", "sign")
+    hashed = hashed_rows(df, specs, value_col, list(keys))
+    cells = _role_cells(hashed, ("cm", "cs"), keys, None).withColumnRenamed("v", "sign")
     table = sketch.select("spec_id", "role", "row_id", "bucket", "counter")
     joined = cells.join(
         _maybe_broadcast(table, 2 * sum(s.cells for s in specs)), ["spec_id", "row_id", "role", "bucket"], "left"
@@ -167,8 +173,10 @@ def residue_estimates(residues: DataFrame, sketch: DataFrame, specs: Sequence[Sk
     per_row = [
         F.max(F.when(~is_cm & (F.col("row_id") == i), F.col("sign") * counter)).alias(f"_v{i}") for i in range(depth)
     ]
-    agg = joined.groupBy("spec_id", "r").agg(F.min(F.when(is_cm, counter)).cast("bigint").alias("est_cm"), *per_row)
-    return agg.select("spec_id", "r", "est_cm", median_of(F.array(*[F.col(f"_v{i}") for i in range(depth)])).alias("est_cs"))
+    agg = joined.groupBy("spec_id", *keys).agg(F.min(F.when(is_cm, counter)).cast("bigint").alias("est_cm"), *per_row)
+    return agg.select(
+        "spec_id", *keys, "est_cm", median_of(F.array(*[F.col(f"_v{i}") for i in range(depth)])).alias("est_cs")
+    )
 
 
 def median_of(values: Column) -> Column:
@@ -182,19 +190,26 @@ def median_of(values: Column) -> Column:
 
 
 def estimate_frequencies(freqs: DataFrame, sketch: DataFrame, specs: Sequence[SketchSpec],
-                         item_col: str = "item", keep: Sequence[str] = ("freq",)) -> DataFrame:
+                         item_col: str = "item", keep: Sequence[str] = ("freq",),
+                         by_residue: bool = True) -> DataFrame:
     """``item, spec_id, *keep, est_cm, est_cs`` for every row of ``freqs`` and spec.
 
     ``est_cm`` is the least Count-Min counter over the D rows; ``est_cs`` the median over
     rows of sign times Count Sketch counter (the mean of the middle two for even D).
     ``sketch`` is a table from :func:`build_sketches` holding both roles.
 
-    Items congruent modulo p share their cells, so estimates are computed once per
-    distinct residue (at most p of them) and joined back to the items; the residue
-    table is broadcast when p times the number of specs is under the limit.
+    Items congruent modulo p share their cells. With ``by_residue`` (for large key sets)
+    estimates are computed once per distinct residue (at most p of them) and joined
+    back to the items; the residue table is broadcast when p times the number of specs
+    is under the limit. Without it (for a few keys, such as heavy hitters) each key is
+    estimated directly, saving the extra aggregation.
     """
     keep = list(keep)
     keys = freqs.select(F.col(item_col).alias("item"), *keep)
+    if not by_residue:
+        return cell_estimates(keys, "item", ["item", *keep], sketch, specs).select(
+            "item", "spec_id", *keep, "est_cm", "est_cs"
+        )
     parts = []
     for p in _primes(specs):
         group = [s for s in specs if s.prime == p]

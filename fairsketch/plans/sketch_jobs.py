@@ -73,7 +73,7 @@ def _heavy_estimates(spark, tables_dir, spec_id: int, k: int) -> DataFrame:
     sp = specs(spark, tables_dir, [spec_id])
     freqs, sketch = _histogram_and_sketch(spark, tables_dir, sp)
     heavy = top_k_with_ties(freqs, "freq", k)
-    return sk.estimate_frequencies(heavy, sketch, sp)
+    return sk.estimate_frequencies(heavy, sketch, sp, by_residue=False)
 
 
 def heavy_hitter_report(spark: SparkSession, tables_dir: str, spec_id: int = 15, k: int = 10) -> DataFrame:
@@ -112,7 +112,7 @@ def sketch_accuracy_sweep(spark: SparkSession, tables_dir: str,
     sp = specs(spark, tables_dir, list(spec_ids))
     freqs, sketch = _histogram_and_sketch(spark, tables_dir, sp)
     ranked = rank_desc(freqs, "freq", max(ks))
-    est = sk.estimate_frequencies(ranked, sketch, sp, keep=("freq", "rank"))
+    est = sk.estimate_frequencies(ranked, sketch, sp, keep=("freq", "rank"), by_residue=False)
     per_k = est.select("*", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")).where(F.col("rank") <= F.col("k"))
     return sk.relative_errors(per_k, by=["spec_id", "k"]).join(_shape(spark, sp), "spec_id").select(
         "spec_id", F.col("k").cast("int").alias("k"), "width", "depth", F.col("n").alias("n_heavy"),
