@@ -135,3 +135,12 @@ def test_randomized_seeding_and_default_training(spark, tables):
     assert 1 <= len(trained) <= 4 and all(np.isfinite(r["center"]).all() for r in trained)
     fair = cj.fair_kmeans_default_seeding(spark, tables).collect()
     assert sum(r["n_a"] + r["n_b"] for r in fair) == cj.group_counts(spark, tables).first()["n"]
+
+
+def test_fair_kmeans_from_kmeans_parallel_seeds(spark, tables, pickup_arrays):
+    x, grp = ab(*pickup_arrays)
+    seeds_rows = sorted(cj.init_centers_kmeans_parallel(spark, tables).collect(), key=lambda r: r["cluster"])
+    start = np.array([r["center"] for r in seeds_rows])
+    rows = sorted(cj.fair_kmeans_default_seeding(spark, tables).collect(), key=lambda r: r["cluster"])
+    final = brute.fair(x, grp == "A", start, 5)
+    assert close([r["center"] for r in rows], final, rel=1e-5)

@@ -183,3 +183,27 @@ def test_audit_and_comparison_operators(spark):
     assert set(rows) == {"standard", "fair"}
     assert all((r["n_a"], r["n_b"]) == (4, 2) for r in rows.values())
     assert all(r["phi"] == max(r["cost_a"], r["cost_b"]) for r in rows.values())
+
+
+def test_empty_inputs_give_nulls_not_errors(spark):
+    pts = spark.createDataFrame([], "point array<double>, grp string")
+    assert obj.standard_objective(pts, [[0.0, 0.0]]).first()["delta"] is None
+    fair = obj.fair_objective(pts, [[0.0, 0.0]]).first()
+    assert (fair["cost_a"], fair["cost_b"], fair["phi"]) == (0.0, 0.0, 0.0)
+    comp = obj.cluster_composition(pts, [[0.0, 0.0], [1.0, 1.0]]).collect()
+    assert sorted((r["cluster"], r["n_a"], r["n_b"]) for r in comp) == [(0, 0, 0), (1, 0, 0)]
+    items = spark.createDataFrame([], "batch_id bigint, item bigint")
+    summary = fq.item_summary(items).first()
+    assert (summary["n_items"], summary["n_distinct"], summary["max_item"]) == (0, 0, None)
+    assert fq.heavy_hitters(items, 3).count() == 0
+    assert fq.take_until(items, 5).count() == 0
+    docs = spark.createDataFrame([], "doc_id bigint, text string")
+    stats = wd.corpus_stats(docs).first()
+    assert (stats["n_docs"], stats["n_words"], stats["avg_word_len"]) == (0, 0, None)
+
+
+def test_fewer_items_than_k_returns_all(spark):
+    items = spark.createDataFrame([(1,), (1,), (2,)], "item bigint")
+    assert sorted(r["item"] for r in fq.heavy_hitters(items, 10).collect()) == [1, 2]
+    with pytest.raises(ValueError):
+        fq.heavy_hitters(items, 0)
