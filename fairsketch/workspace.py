@@ -11,7 +11,10 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -49,3 +52,24 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{checkpoint_root(spark)}/fairsketch/rdd")
+
+
+@contextmanager
+def staged(df: DataFrame, name: str = "stage"):
+    """Write ``df`` once as a Parquet table under the checkpoint folder and yield it read back.
+
+    The table cuts the lineage: a lost executor's share is re-read from shared storage
+    instead of recomputed through earlier shuffles. The read-back table is also cached
+    (memory, then disk). The table is removed when the block ends; it was made here.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    table = spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield table
+    finally:
+        table.unpersist()
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
