@@ -2,9 +2,14 @@
 
 The feed's ``batch_id`` says in which delivery batch a row arrived. A batch is admitted
 when fewer than T valid items lie in smaller batch ids, so the batch that crosses T is
-taken whole. Every micro-batch stores the sizes of the batch ids it holds; the
-admission decision reads all sizes stored so far, so it is the same after a restart
-and for any micro-batching of the feed (batch ids arrive in increasing order).
+taken whole. Batch ids arrive in increasing order; a batch may straddle two
+micro-batches.
+
+The gate carries a constant-size state from one micro-batch (epoch) to the next: the
+number of valid items seen, the largest batch id seen with its items so far, and the
+threshold batch once found. Each epoch writes its state to ``<state>/epoch=<id>``; after
+a restart the state of the latest earlier epoch is read back, so a replayed epoch makes
+the same decision. No epoch reads the history of earlier epochs.
 
 Consumers receive the admitted valid items of every micro-batch with its epoch id and
 write their own per-epoch tables. Once the threshold batch has been seen, ``done`` is
@@ -14,16 +19,30 @@ set and the runner stops the query.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.operators.frequency import threshold_batch
+from fairsketch.sources.literals import literal_frame
 from fairsketch.streaming.sinks import EpochTable
 
 Consumer = Callable[[DataFrame, int], None]
 
+# Sorts before every batch id: stands for all items of batch ids before the last one seen.
+_BEFORE = -(2**63)
+
+
+@dataclass
+class GateState:
+    epoch: int
+    seen: int
+    last_id: int | None
+    last_count: int
+    cut: int | None
+
 
 class ThresholdGate:
     def __init__(self, spark: SparkSession, state_dir: str, threshold: int, consumers: Sequence[Consumer]):
@@ -32,21 +51,60 @@ class ThresholdGate:
         self.spark = spark
         self.threshold = threshold
         self.consumers = list(consumers)
-        self.sizes = EpochTable(spark, f"{state_dir}/batch_sizes", "batch_id bigint, n bigint")
+        self.state_table = EpochTable(spark, f"{state_dir}/state")
         self.skipped = EpochTable(spark, f"{state_dir}/skipped_lines", "n bigint")
+        self.state: GateState | None = None
         self.done = False
 
+    def _previous(self, epoch_id: int) -> GateState:
+        if self.state is not None and self.state.epoch == epoch_id - 1:
+            return self.state
+        earlier = [e for e in self.state_table.epochs() if e < epoch_id]
+        if not earlier:
+            return GateState(-1, 0, None, 0, None)
+        r = self.state_table.read_epoch(max(earlier)).first()
+        return GateState(max(earlier), r["seen"], r["last_id"], r["last_count"], r["cut"])
+
+    def _cut(self, valid: DataFrame, prev: GateState) -> DataFrame:
+        """One row ``last_batch``: the threshold batch, given the items before this epoch."""
+        sizes = valid.groupBy("batch_id").agg(F.count("*").alias("n"))
+        carried = [(_BEFORE, prev.seen - prev.last_count)]
+        if prev.last_id is not None:
+            carried.append((prev.last_id, prev.last_count))
+        before = literal_frame(self.spark, carried, ["batch_id", "n"], ["bigint", "bigint"])
+        merged = sizes.unionByName(before).groupBy("batch_id").agg(F.sum("n").alias("n"))
+        return threshold_batch(merged, self.threshold)
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        prev = self._previous(epoch_id)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = batch.where(F.col("item").isNotNull())
             self.skipped.write(batch.where(F.col("item").isNull()).agg(F.count("*").alias("n")), epoch_id)
-            self.sizes.write(valid.groupBy("batch_id").agg(F.count("*").alias("n")), epoch_id)
-            sizes = self.sizes.read_all(epoch_id).groupBy("batch_id").agg(F.sum("n").alias("n"))
-            last = threshold_batch(sizes, self.threshold).collect()[0]["last_batch"]
-            admitted = valid if last is None else valid.where(F.col("batch_id") <= last)
+            cut = prev.cut
+            if cut is None:
+                cut = self._cut(valid, prev).first()["last_batch"]
+            admitted = valid if cut is None else valid.where(F.col("batch_id") <= cut)
             for consume in self.consumers:
                 consume(admitted, epoch_id)
-            self.done = last is not None
+            totals = valid.agg(F.count("*").alias("n"), F.max("batch_id").alias("top")).first()
+            top = totals["top"]
+            last_id, last_count = prev.last_id, prev.last_count
+            if top is not None and (last_id is None or top > last_id):
+                last_id, last_count = top, valid.where(F.col("batch_id") == top).count()
+            elif top is not None and top == last_id:
+                last_count += valid.where(F.col("batch_id") == top).count()
+            state = GateState(epoch_id, prev.seen + totals["n"], last_id, last_count, cut)
+            self.state_table.write(
+                literal_frame(
+                    self.spark,
+                    [(state.seen, state.last_id, state.last_count, state.cut)],
+                    ["seen", "last_id", "last_count", "cut"],
+                    ["bigint", "bigint", "bigint", "bigint"],
+                ),
+                epoch_id,
+            )
+            self.state = state
+            self.done = cut is not None
         finally:
             batch.unpersist()

@@ -191,3 +191,25 @@ def test_windowed_counts_close_hours_and_drop_late_rows(spark, scratch):
            sj.stream_windowed_counts(spark, "", source=src, max_files_per_trigger=1).collect()}
     assert got[base] == 2  # the late row is dropped
     assert base + dt.timedelta(hours=5) not in got  # still open at the end
+
+
+@pytest.mark.parametrize("threshold,admitted", [(50, 50), (51, 60), (60, 60), (61, 70), (1000, 100)])
+def test_gate_with_a_batch_split_across_micro_batches(spark, scratch, threshold, admitted):
+    import datetime as dt
+
+    # made up for the test: ten feed batches of ten items; batch 5 arrives in two parts
+    base = dt.datetime(2026, 11, 2)
+    rows = [(b * 10 + i, b, base, "f1", str(b * 10 + i)) for b in range(10) for i in range(10)]
+    first = [r for r in rows if r[1] < 5 or (r[1] == 5 and r[0] % 10 < 4)]
+    second = [r for r in rows if r not in first]
+    schema = "msg_id bigint, batch_id bigint, sent_at timestamp, feed string, line string"
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    for i, part in enumerate((first, second)):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{src}/_t{i}")
+        (f,) = [n for n in os.listdir(f"{src}/_t{i}") if n.endswith(".parquet")]
+        os.rename(f"{src}/_t{i}/{f}", f"{src}/p{i}.parquet")
+        os.utime(f"{src}/p{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    got = sj.take_until_threshold(spark, "", threshold=threshold, run_dir=f"{scratch}/run", source=src,
+                                  max_files_per_trigger=1)
+    assert got.count() == admitted
