@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairsketch.functions.geometry import nearest_center
 from fairsketch.functions.timeparts import utc_date
 from fairsketch.operators import kmeans as km
 from fairsketch.operators.audit import compare_clusterings
@@ -259,22 +260,28 @@ FAMILY_CENTER_SETS = {"gps": 4, "ring": 5, "feat": 6}
 
 def fairness_audit_by_file(spark: SparkSession, tables_dir: str,
                            family_sets: dict[str, int] | None = None) -> DataFrame:
-    """Per point file: ``file_name, n_a, n_b, delta, phi`` under its family's centres."""
+    """Per point file: ``file_name, n_a, n_b, delta, phi`` under its family's centres.
+
+    One pass: each point picks the centre set of its file's family inside the
+    projection, so the lines are parsed once whatever the number of families.
+    """
     family_sets = family_sets or FAMILY_CENTER_SETS
     pts = ingest_point_lines(read_table(spark, tables_dir, "point_lines")).points
-    pts = pts.withColumn("family", file_family())
     seeds = read_table(spark, tables_dir, "seed_centers")
-    parts = []
+    family = file_family()
+    best = None
     for fam, sid in family_sets.items():
         centers = centers_of_set(seeds, sid)
-        parts.append(
-            assign_clusters(
-                pts.where((F.col("family") == fam) & (F.size("point") == len(centers[0]))), centers
-            ).select("file_name", "grp", "sq_dist")
-        )
-    assigned = parts[0]
-    for p in parts[1:]:
-        assigned = assigned.unionByName(p)
+        match = (family == fam) & (F.size("point") == len(centers[0]))
+        nearest = nearest_center(F.col("point"), centers)
+        best = F.when(match, nearest) if best is None else best.when(match, nearest)
+    # A point of no known family keeps a null label and cost, which the aggregates skip.
+    # (A filter on the chosen centre would be pushed below the parse and repeat it.)
+    assigned = pts.select("file_name", "grp", best.alias("_best")).select(
+        "file_name",
+        F.when(F.col("_best").isNotNull(), F.col("grp")).alias("grp"),
+        F.col("_best.sq_dist").alias("sq_dist"),
+    )
     return obj.cost_summary(assigned, by=["file_name"]).select("file_name", "n_a", "n_b", "delta", "phi")
 
 

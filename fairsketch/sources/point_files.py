@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairsketch.functions.parsing import DECIMAL_FIELD, is_finite, strip_ascii
@@ -32,33 +32,50 @@ class IngestedPoints:
     lines: DataFrame
 
 
+# One field of a parsing line: ASCII white space, a plain decimal number, white space.
+_NUMBER_FIELD = r"[ \t\r\n]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)[ \t\r\n]*"
+# A whole parsing line: one or more number fields, each followed by a comma, then a
+# label holding at least one character other than a comma or white space.
+PARSING_LINE = rf"^(?:{_NUMBER_FIELD},)+[^,]*[^, \t\r\n][^,]*$"
+# An integer part this long might not fit a double; only such lines get the exact test.
+_LONG_DIGITS = r"[0-9]{309}"
+
+
+def _fields(stripped: Column) -> Column:
+    return F.transform(F.split(stripped, ",", -1), lambda f: strip_ascii(f))
+
+
+def _problem(stripped: Column) -> Column:
+    """Why a non-blank line does not parse; evaluated only for lines that fail the pattern."""
+    fields = _fields(stripped)
+    raw = F.slice(fields, F.lit(1), F.size(fields) - 1)
+    return (
+        F.when(F.size(fields) < 2, F.lit("too_few_fields"))
+        .when(~F.forall(raw, lambda f: f.rlike(DECIMAL_FIELD)), F.lit("non_numeric_coordinate"))
+        .when(~F.forall(raw, lambda f: is_finite(f.cast("double"))), F.lit("non_finite_coordinate"))
+        .when(F.element_at(fields, -1) == "", F.lit("empty_label"))
+        .otherwise(F.lit("non_numeric_coordinate"))
+    )
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line", file_col: str = "file_name") -> DataFrame:
-    """Add ``blank, fields_ok, point, grp, dim, problem`` to every line.
+    """Add ``_stripped, blank, parses, dim`` to every line.
 
-    ``problem`` is the reason a non-blank line cannot parse, before the dimension check.
+    ``parses`` is one regular-expression test (plus an exact finiteness test for the
+    rare numbers too long to be sure of), so it stays cheap wherever the optimizer
+    moves it; the coordinates themselves are only split and cast for valid lines.
     """
     stripped = strip_ascii(F.col(line_col))
-    fields = F.transform(F.split(stripped, ",", -1), lambda f: strip_ascii(f))
-    parsed = (
-        lines.withColumn("_fields", fields)
-        .withColumn("_n", F.size("_fields"))
-        .withColumn("blank", stripped == "")
-        .withColumn("grp", F.element_at("_fields", -1))
-        .withColumn("_raw", F.slice("_fields", F.lit(1), F.col("_n") - 1))
-    )
-    numeric = F.forall(F.col("_raw"), lambda f: f.rlike(DECIMAL_FIELD))
-    point = F.transform(F.col("_raw"), lambda f: f.cast("double"))
-    problem = (
-        F.when(F.col("_n") < 2, F.lit("too_few_fields"))
-        .when(~numeric, F.lit("non_numeric_coordinate"))
-        .when(~F.forall(point, lambda x: is_finite(x)), F.lit("non_finite_coordinate"))
-        .when(F.col("grp") == "", F.lit("empty_label"))
+    exact_finite = F.forall(
+        F.slice(_fields(stripped), F.lit(1), F.size(F.split(stripped, ",", -1)) - 1),
+        lambda f: is_finite(f.cast("double")),
     )
+    parses = stripped.rlike(PARSING_LINE) & (~stripped.rlike(_LONG_DIGITS) | exact_finite)
     return (
-        parsed.withColumn("problem", F.when(~F.col("blank"), problem))
-        .withColumn("point", F.when(~F.col("blank") & F.col("problem").isNull(), point))
-        .withColumn("dim", F.when(F.col("point").isNotNull(), F.col("_n") - 1))
-        .drop("_fields", "_n", "_raw")
+        lines.withColumn("_stripped", stripped)
+        .withColumn("blank", F.col("_stripped") == "")
+        .withColumn("parses", ~F.col("blank") & parses)
+        .withColumn("dim", F.when(F.col("parses"), F.size(F.split(F.col("_stripped"), ",", -1)) - 1))
     )
 
 
@@ -84,17 +101,24 @@ def ingest_point_lines(lines: DataFrame, line_col: str = "line", file_col: str =
     """
     parsed = parse_lines(lines, line_col, file_col)
     dims = file_dimensions(parsed, file_col)
-    checked = parsed.join(dims, file_col, "left").withColumn(
+    valid = F.col("parses") & (F.col("dim") == F.col("file_dim"))
+    checked = parsed.join(dims, file_col, "left").withColumn("valid", F.coalesce(valid, F.lit(False))).withColumn(
         "reason",
-        F.when(F.col("blank"), F.lit(None))
-        .when(F.col("problem").isNotNull(), F.col("problem"))
-        .when(F.col("dim") != F.col("file_dim"), F.lit("dimension_mismatch")),
+        F.when(F.col("blank") | F.col("valid"), F.lit(None))
+        .when(F.col("parses"), F.lit("dimension_mismatch"))
+        .otherwise(_problem(F.col("_stripped"))),
+    )
+    fields = _fields(F.col("_stripped"))
+    points = checked.where(F.col("valid")).select(
+        "line_id",
+        file_col,
+        "line_no",
+        F.transform(F.slice(fields, F.lit(1), F.col("dim")), lambda f: f.cast("double")).alias("point"),
+        F.element_at(fields, -1).alias("grp"),
     )
-    valid = ~F.col("blank") & F.col("reason").isNull()
-    points = checked.where(valid).select("line_id", file_col, "line_no", "point", "grp")
     rejected = checked.where(F.col("reason").isNotNull()).select("line_id", file_col, "line_no", line_col, "reason")
     counts = checked.groupBy(file_col).agg(
-        F.count_if(valid).alias("n_valid"),
+        F.count_if(F.col("valid")).alias("n_valid"),
         F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
         F.count_if(F.col("blank")).alias("n_blank"),
     )
