@@ -12,8 +12,8 @@ a restart the state of the latest earlier epoch is read back, so a replayed epoc
 the same decision. No epoch reads the history of earlier epochs.
 
 Consumers receive the admitted valid items of every micro-batch with its epoch id and
-write their own per-epoch tables. Once the threshold batch has been seen, ``done`` is
-set and the runner stops the query.
+write their own per-epoch tables. Once the threshold batch is complete (a later batch
+id has arrived), ``done`` is set and the runner stops the query.
 """
 
 from __future__ import annotations
@@ -105,6 +105,7 @@ class ThresholdGate:
                 epoch_id,
             )
             self.state = state
-            self.done = cut is not None
+            # The threshold batch is complete once a later batch id has arrived.
+            self.done = cut is not None and last_id is not None and last_id > cut
         finally:
             batch.unpersist()

@@ -47,13 +47,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared checkpoint folder if unset."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{checkpoint_root(spark)}/fairsketch/rdd")
-
-
 @contextmanager
 def staged(df: DataFrame, name: str = "stage"):
     """Write ``df`` once as a Parquet table under the checkpoint folder and yield it read back.
