@@ -25,7 +25,8 @@ from fairsketch.sources.tables import read_table
 from fairsketch.workspace import new_run_dir
 
 
-def _points(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def clean_points(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Clean pickups (finite, once per id, trimmed label) with ``point``; ``extra`` columns kept."""
     return clean_pickups(read_table(spark, tables_dir, "pickups"), extra)
 
 
@@ -36,9 +37,15 @@ def _centers(spark: SparkSession, tables_dir: str, set_id: int):
 # ---------------------------------------------------------------- points
 
 
-def pickup_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean labelled points, one per pickup: ``pickup_id, point, grp``."""
-    return _points(spark, tables_dir).select("pickup_id", "point", "grp")
+def pickup_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean labelled points, one per pickup: ``pickup_id, point, grp``.
+
+    The counts of dropped rows by reason are written as a table ``drop_counts`` under
+    ``out_dir`` (a fresh folder under the checkpoint folder by default).
+    """
+    out_dir = out_dir or new_run_dir(spark, "pickup_points")
+    pickup_drop_counts(read_table(spark, tables_dir, "pickups")).write.mode("overwrite").parquet(f"{out_dir}/drop_counts")
+    return clean_points(spark, tables_dir).select("pickup_id", "point", "grp")
 
 
 def pickup_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,12 +55,12 @@ def pickup_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def points_of_group(spark: SparkSession, tables_dir: str, label: str = "B") -> DataFrame:
     """``pickup_id, point`` of the points labelled exactly ``label``."""
-    return obj.points_of_group(_points(spark, tables_dir), label).select("pickup_id", "point")
+    return obj.points_of_group(clean_points(spark, tables_dir), label).select("pickup_id", "point")
 
 
 def group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row ``n, n_a, n_b``."""
-    return obj.group_counts(_points(spark, tables_dir))
+    return obj.group_counts(clean_points(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- fixed centres
@@ -61,56 +68,56 @@ def group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_pickups(spark: SparkSession, tables_dir: str, set_id: int = 2) -> DataFrame:
     """``pickup_id, grp, cluster, sq_dist`` for every point under centre set ``set_id``."""
-    pts = _points(spark, tables_dir).select("pickup_id", "point", "grp")
+    pts = clean_points(spark, tables_dir).select("pickup_id", "point", "grp")
     return assign_clusters(pts, _centers(spark, tables_dir, set_id)).select("pickup_id", "grp", "cluster", "sq_dist")
 
 
 def standard_objective(spark: SparkSession, tables_dir: str, set_id: int = 2) -> DataFrame:
     """One row ``delta``: mean cost of all points."""
-    return obj.standard_objective(_points(spark, tables_dir), _centers(spark, tables_dir, set_id))
+    return obj.standard_objective(clean_points(spark, tables_dir), _centers(spark, tables_dir, set_id))
 
 
 def group_costs(spark: SparkSession, tables_dir: str, set_id: int = 2) -> DataFrame:
     """``grp, n, cost`` per trimmed label, null included."""
-    return obj.group_costs(_points(spark, tables_dir), _centers(spark, tables_dir, set_id))
+    return obj.group_costs(clean_points(spark, tables_dir), _centers(spark, tables_dir, set_id))
 
 
 def fair_objective(spark: SparkSession, tables_dir: str, set_id: int = 2) -> DataFrame:
     """One row ``cost_a, cost_b, phi``."""
-    return obj.fair_objective(_points(spark, tables_dir), _centers(spark, tables_dir, set_id))
+    return obj.fair_objective(clean_points(spark, tables_dir), _centers(spark, tables_dir, set_id))
 
 
 def cluster_composition(spark: SparkSession, tables_dir: str, set_id: int = 2) -> DataFrame:
     """``cluster, center, n_a, n_b`` for every centre."""
-    return obj.cluster_composition(_points(spark, tables_dir), _centers(spark, tables_dir, set_id))
+    return obj.cluster_composition(clean_points(spark, tables_dir), _centers(spark, tables_dir, set_id))
 
 
 def cluster_group_stats(spark: SparkSession, tables_dir: str, set_id: int = 2) -> DataFrame:
     """``cluster, grp, n, mean, sse`` per (cluster, label) pair."""
-    return obj.cluster_group_stats(_points(spark, tables_dir), _centers(spark, tables_dir, set_id))
+    return obj.cluster_group_stats(clean_points(spark, tables_dir), _centers(spark, tables_dir, set_id))
 
 
 def cluster_fairness_profile(spark: SparkSession, tables_dir: str, set_id: int = 2) -> DataFrame:
     """Per centre: group shares, group means, their distance and each group's scatter."""
-    return obj.cluster_fairness_profile(_points(spark, tables_dir), _centers(spark, tables_dir, set_id))
+    return obj.cluster_fairness_profile(clean_points(spark, tables_dir), _centers(spark, tables_dir, set_id))
 
 
 def farthest_points(spark: SparkSession, tables_dir: str, set_id: int = 1, k: int = 100) -> DataFrame:
     """``pickup_id, grp, cluster, sq_dist`` of the points with the k largest costs, ties in."""
-    pts = _points(spark, tables_dir).select("pickup_id", "point", "grp")
+    pts = clean_points(spark, tables_dir).select("pickup_id", "point", "grp")
     return obj.farthest_points(pts, _centers(spark, tables_dir, set_id), k)
 
 
 def daily_fairness_trend(spark: SparkSession, tables_dir: str, set_id: int = 1) -> DataFrame:
     """Per UTC day of pickup: ``day, n_a, n_b, cost_a, cost_b, phi``."""
-    pts = _points(spark, tables_dir, ("picked_at",)).select("point", "grp", utc_date(F.col("picked_at")).alias("day"))
+    pts = clean_points(spark, tables_dir, ("picked_at",)).select("point", "grp", utc_date(F.col("picked_at")).alias("day"))
     assigned = assign_clusters(pts, _centers(spark, tables_dir, set_id))
     return obj.cost_summary(assigned, by=["day"]).select("day", "n_a", "n_b", "cost_a", "cost_b", "phi")
 
 
 def zone_group_costs(spark: SparkSession, tables_dir: str, set_id: int = 2) -> DataFrame:
     """Per zone with A or B points: ``zone, n_a, n_b, cost_a, cost_b`` (null for an absent group)."""
-    pts = labelled_ab(_points(spark, tables_dir, ("zone",))).select("point", "grp", "zone")
+    pts = labelled_ab(clean_points(spark, tables_dir, ("zone",))).select("point", "grp", "zone")
     assigned = assign_clusters(pts, _centers(spark, tables_dir, set_id))
     return obj.cost_summary(assigned, by=["zone"], absent=None).select("zone", "n_a", "n_b", "cost_a", "cost_b")
 
@@ -120,12 +127,12 @@ def zone_group_costs(spark: SparkSession, tables_dir: str, set_id: int = 2) -> D
 
 def init_centers_first_k(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
     """``cluster, pickup_id, center``: the A and B points of the k lowest pickup ids."""
-    return first_k_centers(labelled_ab(_points(spark, tables_dir)), k, "pickup_id")
+    return first_k_centers(labelled_ab(clean_points(spark, tables_dir)), k, "pickup_id")
 
 
 def init_centers_kmeans_parallel(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 0) -> DataFrame:
     """``cluster, center`` picked by randomized k-means|| seeding on the A and B points."""
-    centers = kmeans_parallel_centers(labelled_ab(_points(spark, tables_dir)), k, seed)
+    centers = kmeans_parallel_centers(labelled_ab(clean_points(spark, tables_dir)), k, seed)
     return obj.centers_frame(spark, centers)
 
 
@@ -135,7 +142,7 @@ def fairness_audit(spark: SparkSession, tables_dir: str, set_id: int = 1, iterat
     ``cluster, center, n_a, n_b, n, delta, phi``: all points (every label) take part in
     training and in ``delta``; ``n`` and ``phi`` use the A and B points.
     """
-    pts = _points(spark, tables_dir).select("point", "grp")
+    pts = clean_points(spark, tables_dir).select("point", "grp")
     final = km.kmeans_lloyd(pts, _centers(spark, tables_dir, set_id), iterations)
     return obj.cluster_audit(pts, final).select("cluster", "center", "n_a", "n_b", "n", "delta", "phi")
 
@@ -145,7 +152,7 @@ def kmeans_lloyd(spark: SparkSession, tables_dir: str, set_id: int = 3, iteratio
 
     ``n`` is the cluster size under the last step's assignment.
     """
-    pts = _points(spark, tables_dir).select("point", "grp")
+    pts = clean_points(spark, tables_dir).select("point", "grp")
     start = _centers(spark, tables_dir, set_id)
     if iterations == 0:
         _, counts = km.lloyd_step(pts, start)
@@ -164,13 +171,13 @@ def _centers_with_counts(spark, centers, counts) -> DataFrame:
 
 def kmeans_default(spark: SparkSession, tables_dir: str, k: int = 4, max_iter: int = 5, seed: int = 0) -> DataFrame:
     """``cluster, center``: Spark ML k-means (k-means|| seeding, tolerance 1e-4) on all points."""
-    pts = _points(spark, tables_dir).select("point")
+    pts = clean_points(spark, tables_dir).select("point")
     return obj.centers_frame(spark, kmeans_ml(pts, k, max_iter, seed))
 
 
 def fair_step(spark: SparkSession, tables_dir: str, set_id: int = 1) -> DataFrame:
     """``cluster, center`` after one fair step from a centre set, on the A and B points."""
-    pts = labelled_ab(_points(spark, tables_dir)).select("point", "grp")
+    pts = labelled_ab(clean_points(spark, tables_dir)).select("point", "grp")
     return obj.centers_frame(spark, km.fair_step(pts, _centers(spark, tables_dir, set_id)))
 
 
@@ -186,7 +193,7 @@ def fair_kmeans(spark: SparkSession, tables_dir: str, set_id: int = 1, iteration
     the checkpoint folder by default); a run given the folder of an interrupted run
     resumes from its last saved step.
     """
-    pts = labelled_ab(_points(spark, tables_dir)).select("point", "grp")
+    pts = labelled_ab(clean_points(spark, tables_dir)).select("point", "grp")
     store = km.StepStore(spark, state_dir or new_run_dir(spark, "fair_kmeans"))
     final = km.fair_kmeans(pts, _centers(spark, tables_dir, set_id), iterations, store)
     return _fair_rows(pts, final)
@@ -195,7 +202,7 @@ def fair_kmeans(spark: SparkSession, tables_dir: str, set_id: int = 1, iteration
 def fair_kmeans_default_seeding(spark: SparkSession, tables_dir: str, k: int = 4, iterations: int = 5,
                                 seed: int = 0) -> DataFrame:
     """Fair Lloyd k-means seeded by k-means||: ``cluster, center, n_a, n_b, cost_a, cost_b``."""
-    pts = labelled_ab(_points(spark, tables_dir)).select("point", "grp")
+    pts = labelled_ab(clean_points(spark, tables_dir)).select("point", "grp")
     seeds = kmeans_parallel_centers(pts, k, seed)
     final = km.fair_kmeans(pts, seeds, iterations)
     return _fair_rows(pts, final)
@@ -203,14 +210,14 @@ def fair_kmeans_default_seeding(spark: SparkSession, tables_dir: str, k: int = 4
 
 def fair_vs_standard(spark: SparkSession, tables_dir: str, set_id: int = 1, iterations: int = 5) -> DataFrame:
     """Standard against fair k-means from the same seeds on the A and B pickup points."""
-    pts = labelled_ab(_points(spark, tables_dir)).select("point", "grp")
+    pts = labelled_ab(clean_points(spark, tables_dir)).select("point", "grp")
     return compare_clusterings(pts, _centers(spark, tables_dir, set_id), iterations)
 
 
 def kmeans_k_sweep(spark: SparkSession, tables_dir: str, set_ids: tuple[int, ...] = (7, 1, 2, 3),
                    iterations: int = 5) -> DataFrame:
     """Per number of clusters: ``k, delta, cost_a, cost_b, phi`` after Lloyd k-means."""
-    pts = labelled_ab(_points(spark, tables_dir)).select("point", "grp")
+    pts = labelled_ab(clean_points(spark, tables_dir)).select("point", "grp")
     rows = []
     with km.persisted(pts) as cached:
         for sid in set_ids:
@@ -299,7 +306,7 @@ def write_points_csv(spark: SparkSession, tables_dir: str, out_dir: str | None =
     :func:`fairsketch.sources.point_files.read_point_files`.
     """
     out_dir = out_dir or new_run_dir(spark, "write_points_csv")
-    pts = labelled_ab(_points(spark, tables_dir)).select("pickup_id", "point", "grp")
+    pts = labelled_ab(clean_points(spark, tables_dir)).select("pickup_id", "point", "grp")
     write_csv_lines(points_as_csv_lines(pts, seed), f"{out_dir}/points_csv")
     return spark.read.text(f"{out_dir}/points_csv").select(F.col("value").alias("line"))
 

@@ -80,7 +80,7 @@ def test_fair_step_and_fair_kmeans(spark, tables, pickup_arrays, scratch):
 
 
 def test_fair_kmeans_resumes_from_saved_step(spark, tables, scratch):
-    pts = cj.labelled_ab(cj._points(spark, tables)).select("point", "grp")
+    pts = cj.labelled_ab(cj.clean_points(spark, tables)).select("point", "grp")
     start = centers_of_set(read_table(spark, tables, "seed_centers"), 1)
     full = km.fair_kmeans(pts, start, 5, km.StepStore(spark, f"{scratch}/a"))
     store = km.StepStore(spark, f"{scratch}/b")

@@ -220,3 +220,9 @@ def test_assignment_law_and_farthest(spark, tables):
         assert r["cluster"] == d.index(min(d))
     far = cj.farthest_points(spark, tables).collect()
     assert len(far) >= min(100, len(rows))
+
+
+def test_pickup_points_writes_drop_counts(spark, tables, scratch):
+    kept = cj.pickup_points(spark, tables, out_dir=scratch).count()
+    drops = spark.read.parquet(f"{scratch}/drop_counts").agg(F.sum("n")).first()[0]
+    assert kept + drops == read_table(spark, tables, "pickups").count()
