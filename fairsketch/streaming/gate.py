@@ -65,9 +65,8 @@ class ThresholdGate:
         r = self.state_table.read_epoch(max(earlier)).first()
         return GateState(max(earlier), r["seen"], r["last_id"], r["last_count"], r["cut"])
 
-    def _cut(self, valid: DataFrame, prev: GateState) -> DataFrame:
+    def _cut(self, sizes: DataFrame, prev: GateState) -> DataFrame:
         """One row ``last_batch``: the threshold batch, given the items before this epoch."""
-        sizes = valid.groupBy("batch_id").agg(F.count("*").alias("n"))
         carried = [(_BEFORE, prev.seen - prev.last_count)]
         if prev.last_id is not None:
             carried.append((prev.last_id, prev.last_count))
@@ -80,21 +79,34 @@ class ThresholdGate:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = batch.where(F.col("item").isNotNull())
-            self.skipped.write(batch.where(F.col("item").isNull()).agg(F.count("*").alias("n")), epoch_id)
-            cut = prev.cut
-            if cut is None:
-                cut = self._cut(valid, prev).first()["last_batch"]
+            # Valid and skipped items per batch id: one small table for all bookkeeping.
+            per_batch = batch.groupBy("batch_id").agg(
+                F.count_if(F.col("item").isNotNull()).alias("n"), F.count_if(F.col("item").isNull()).alias("bad")
+            ).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                sizes = per_batch.where(F.col("n") > 0).select("batch_id", "n")
+                stats = per_batch.agg(
+                    F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+                    F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"),
+                    F.max(F.when(F.col("n") > 0, F.col("batch_id"))).alias("top"),
+                    F.max_by(F.col("n"), F.when(F.col("n") > 0, F.col("batch_id"))).alias("top_n"),
+                ).first()
+                cut = prev.cut
+                if cut is None:
+                    cut = self._cut(sizes, prev).first()["last_batch"]
+            finally:
+                per_batch.unpersist()
+            self.skipped.write(literal_frame(self.spark, [(stats["bad"],)], ["n"], ["bigint"]), epoch_id)
             admitted = valid if cut is None else valid.where(F.col("batch_id") <= cut)
             for consume in self.consumers:
                 consume(admitted, epoch_id)
-            totals = valid.agg(F.count("*").alias("n"), F.max("batch_id").alias("top")).first()
-            top = totals["top"]
+            top = stats["top"]
             last_id, last_count = prev.last_id, prev.last_count
             if top is not None and (last_id is None or top > last_id):
-                last_id, last_count = top, valid.where(F.col("batch_id") == top).count()
+                last_id, last_count = top, stats["top_n"]
             elif top is not None and top == last_id:
-                last_count += valid.where(F.col("batch_id") == top).count()
-            state = GateState(epoch_id, prev.seen + totals["n"], last_id, last_count, cut)
+                last_count += stats["top_n"]
+            state = GateState(epoch_id, prev.seen + stats["n"], last_id, last_count, cut)
             self.state_table.write(
                 literal_frame(
                     self.spark,
