@@ -88,6 +88,30 @@ def threshold_batch(sizes: DataFrame, threshold: int, block: int = BLOCK_BATCHES
     return inside.where(F.col("_cum") >= threshold).agg(F.min("batch_id").alias("last_batch"))
 
 
+def threshold_batch_id(sizes: DataFrame, threshold: int, block: int = BLOCK_BATCHES) -> int | None:
+    """The batch id :func:`threshold_batch` returns, computed with two one-row jobs.
+
+    The first finds the crossing block and the count before it; the second runs the
+    sum inside that block only.
+    """
+    from pyspark.sql import Window
+
+    upto = Window.orderBy("blk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = (
+        sizes.groupBy(F.floor(F.col("batch_id") / F.lit(block)).alias("blk"))
+        .agg(F.sum("n").alias("bn"))
+        .withColumn("cum", F.sum("bn").over(upto))
+    )
+    crossing = blocks.where(F.col("cum") >= threshold).orderBy("blk").limit(1).first()
+    if crossing is None:
+        return None
+    within = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = sizes.where(F.floor(F.col("batch_id") / F.lit(block)) == crossing["blk"]).withColumn(
+        "_cum", F.sum("n").over(within) + F.lit(crossing["cum"] - crossing["bn"])
+    )
+    return inside.where(F.col("_cum") >= threshold).agg(F.min("batch_id")).first()[0]
+
+
 def take_until(items: DataFrame, threshold: int) -> DataFrame:
     """The items of whole batches, in batch order, while fewer than ``threshold`` precede.
 

@@ -25,8 +25,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsketch.operators.frequency import threshold_batch
+from fairsketch.operators.frequency import threshold_batch_id
 from fairsketch.sources.literals import literal_frame
+from fairsketch.sources.tables import spread
 from fairsketch.streaming.sinks import EpochTable
 
 Consumer = Callable[[DataFrame, int], None]
@@ -65,18 +66,18 @@ class ThresholdGate:
         r = self.state_table.read_epoch(max(earlier)).first()
         return GateState(max(earlier), r["seen"], r["last_id"], r["last_count"], r["cut"])
 
-    def _cut(self, sizes: DataFrame, prev: GateState) -> DataFrame:
-        """One row ``last_batch``: the threshold batch, given the items before this epoch."""
+    def _cut(self, sizes: DataFrame, prev: GateState) -> int | None:
+        """The threshold batch, given the items before this epoch, or None."""
         carried = [(_BEFORE, prev.seen - prev.last_count)]
         if prev.last_id is not None:
             carried.append((prev.last_id, prev.last_count))
         before = literal_frame(self.spark, carried, ["batch_id", "n"], ["bigint", "bigint"])
         merged = sizes.unionByName(before).groupBy("batch_id").agg(F.sum("n").alias("n"))
-        return threshold_batch(merged, self.threshold)
+        return threshold_batch_id(merged, self.threshold)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         prev = self._previous(epoch_id)
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = batch.where(F.col("item").isNotNull())
             # Valid and skipped items per batch id: one small table for all bookkeeping.
@@ -93,7 +94,7 @@ class ThresholdGate:
                 ).first()
                 cut = prev.cut
                 if cut is None:
-                    cut = self._cut(sizes, prev).first()["last_batch"]
+                    cut = self._cut(sizes, prev)
             finally:
                 per_batch.unpersist()
             self.skipped.write(literal_frame(self.spark, [(stats["bad"],)], ["n"], ["bigint"]), epoch_id)

@@ -163,12 +163,13 @@ def test_generator_does_not_depend_on_partitioning(spark):
 
 
 def test_threshold_crosses_inside_a_later_block(spark):
-    from fairsketch.operators.frequency import threshold_batch
+    from fairsketch.operators.frequency import threshold_batch, threshold_batch_id
 
     sizes = spark.createDataFrame([(b, 1) for b in range(0, 50)], "batch_id bigint, n bigint")
     for t, want in ((1, 0), (7, 6), (8, 7), (50, 49), (51, None)):
         got = threshold_batch(sizes, t, block=4).first()["last_batch"]
         assert got == want, t
+        assert threshold_batch_id(sizes, t, block=4) == want, t
 
 
 def test_audit_and_comparison_operators(spark):
