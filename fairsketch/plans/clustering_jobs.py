@@ -154,11 +154,12 @@ def kmeans_lloyd(spark: SparkSession, tables_dir: str, set_id: int = 3, iteratio
     """
     pts = clean_points(spark, tables_dir).select("point", "grp")
     start = _centers(spark, tables_dir, set_id)
-    if iterations == 0:
-        _, counts = km.lloyd_step(pts, start)
-        return _centers_with_counts(spark, start, counts)
-    before = km.kmeans_lloyd(pts, start, iterations - 1)
-    final, counts = km.lloyd_step(pts, before)
+    with km.persisted(pts) as cached:
+        if iterations == 0:
+            _, counts = km.lloyd_step(cached, start)
+            return _centers_with_counts(spark, start, counts)
+        before = km.kmeans_lloyd(cached, start, iterations - 1)
+        final, counts = km.lloyd_step(cached, before)
     return _centers_with_counts(spark, final, counts)
 
 
