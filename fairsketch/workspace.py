@@ -1,52 +1,70 @@
 """Locations for intermediate tables, stream checkpoints and job outputs.
 
-Jobs that must survive the loss of executors write intermediate results to the shared
-folder the cluster names in ``spark.checkpoint.dir``. The setting is read from the
-session; on a local session without it a private temporary folder is used instead.
+Jobs that must survive the loss of executors write intermediate results to shared
+storage: the folder in the session setting ``spark.fairsketch.workDir`` if there is one,
+else the one the cluster names in ``spark.checkpoint.dir``. A local session with neither
+uses a private temporary folder.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+WORK_DIR_CONF = "spark.fairsketch.workDir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+@cache
+def _local_root(application_id: str) -> str:
+    """One temporary folder for each application that runs on this machine alone."""
+    return tempfile.mkdtemp(prefix="fairsketch-")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared folder of the session for intermediate results.
 
     Raises on a cluster session that names none, because a machine-local folder
     would not survive the loss of the machine.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="fairsketch-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        return root
+    if spark.sparkContext.master.split("[")[0] == "local":
+        return _local_root(spark.sparkContext.applicationId)
     raise RuntimeError(
-        f"set {CHECKPOINT_CONF} to a folder on shared storage; jobs write their "
-        "intermediate tables and stream checkpoints there"
+        f"set {WORK_DIR_CONF} or {CHECKPOINT_CONF} to a folder on shared storage; jobs write "
+        "their intermediate tables and stream checkpoints there"
     )
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the checkpoint folder."""
+    """A fresh folder for one run of ``job``, made through the file system that holds it."""
     path = f"{checkpoint_root(spark)}/fairsketch/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
     return path
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a Parquet table in the shared folder, and read back.
+
+    For results that later steps read more than once or that must not be recomputed when
+    an executor is lost. The table stays, because the frames built on it are lazy; the
+    folder can be emptied when no job runs.
+    """
+    path = f"{new_run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def staged(df: DataFrame, name: str = "stage"):
     """Write ``df`` once as a Parquet table under the checkpoint folder and yield it read back.
