@@ -6,10 +6,14 @@ with a smaller id. Every word of such a window is removed; windows are judged on
 The search follows recompression. Rounds of pair compression name neighbouring words, then
 neighbouring names, by a hash of what they stand for, so all tasks give equal passages the
 same interior names without talking to each other. Each window takes the smallest name that
-lies far enough inside it to depend on nothing outside; equal windows therefore take equal
-names. Only windows whose name occurs in several documents are then compared in full.
-Equal neighbours draw the same side in every round and are never paired, so a run of one
-word keeps that word's name, which a document reports once.
+lies far enough inside it to depend on nothing outside, with the three words on either side
+of its start; equal windows therefore take equal keys. Only windows whose key occurs in
+several documents are then compared in full. Equal neighbours draw the same side
+in every round and are never paired, so a run of one word keeps that word's name, which a
+document reports once.
+
+Whole copies of an earlier text repeat from end to end. They are found by a digest of the
+text and take no part in the search.
 """
 
 from __future__ import annotations
@@ -18,12 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.llm.keyfilter import KeyFilter
 from fairsketch.llm.wordhash import Words, mixed, word_pieces
 from fairsketch.sources.tables import read_table
+from fairsketch.workspace import written
 
 WINDOW = 13
 ROUNDS = 2
@@ -32,6 +37,9 @@ ROUNDS = 2
 MARGIN = 3
 _NONE = np.uint64(2**64 - 1)
 _LAST_ID = 2**63 - 1
+#: Low bits of a row's key, which tell apart rows that repeat an id with another text.
+TAG_BITS = 24
+TAG = (1 << TAG_BITS) - 1
 
 
 def compressed(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -60,49 +68,87 @@ def compressed(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def window_names(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every window's start, document and chosen name."""
+    """Every window's start, document and key: the smallest name in it with the words around."""
     starts, doc = words.runs(WINDOW)
     name, length = compressed(words)
-    chosen = np.full(max(len(name) - WINDOW + 1, 0), _NONE)
-    for offset in range(MARGIN, WINDOW - MARGIN):
-        part = slice(offset, offset + len(chosen))
-        fits = length[part] <= WINDOW - MARGIN - offset
-        np.minimum(chosen, np.where(fits, name[part], _NONE), out=chosen)
-    return starts, doc, chosen[starts]
+    least = np.full(max(len(name) - WINDOW + 1, 0), _NONE)
+    around = np.arange(len(least))
+    for offset in range(WINDOW - 2 * MARGIN):
+        part = slice(offset + MARGIN, offset + MARGIN + len(least))
+        smaller = (name[part] < least) & (length[part] <= WINDOW - 2 * MARGIN - offset)
+        least[smaller] = name[part][smaller]
+        around[smaller] = np.flatnonzero(smaller) + offset
+    return starts, doc, words.run_hashes(2 * MARGIN + 1)[around[starts]]
+
+
+class Copies:
+    """Rows whose whole text an earlier document has, as ``row`` keys, and a test for tasks.
+
+    The test uses two bitmaps: one of the copies, and one of the other rows that the first
+    takes for copies. A row is passed over only if the second doesn't know it, so every row
+    that isn't a copy is searched; a copy that both know is searched too, without harm.
+    """
 
+    def __init__(self, keyed: DataFrame):
+        digests = written(keyed.select("id", "row", F.xxhash64("text").alias("digest"), F.length("text").alias("size")), "digests")
+        first = digests.groupBy("digest", "size").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+        self.rows = written(
+            digests.withColumn("key", F.negate("digest"))
+            .join(first.select(F.negate("digest").alias("key"), "size", "low"), ["key", "size"])
+            .where("id > low")
+            .select("id", "row")
+            .distinct(),
+            "copies",
+        )
+        self._taken = KeyFilter(self.rows, F.col("row"))
+        doubtful = digests.select("row").mapInArrow(self._hits, "row long")
+        self._spared = KeyFilter(doubtful.join(self.rows, "row", "left_anti"), F.col("row"))
 
-def _ids(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["id"].to_numpy(zero_copy_only=False)
+    def _hits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = self._taken
+        for batch in batches:
+            yield batch.filter(pa.array(taken.hits(batch["row"].to_numpy().view(np.uint64))))
 
+    def others(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        row = batch["row"].to_numpy().view(np.uint64)
+        return batch.filter(pa.array(~self._taken.hits(row) | self._spared.hits(row)))
 
-def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's chosen names, once each."""
-    for batch in batches:
-        ids = _ids(batch)
-        for words in word_pieces(batch["text"]):
-            _, doc, chosen = window_names(words)
-            if len(doc):
-                new = np.ones(len(doc), dtype=bool)
-                new[1:] = (chosen[1:] != chosen[:-1]) | (doc[1:] != doc[:-1])
-                chosen, doc = chosen[new], doc[new]
-                order = np.lexsort((chosen, doc))
-                chosen, doc = chosen[order], doc[order]
-                new = np.ones(len(doc), dtype=bool)
-                new[1:] = (chosen[1:] != chosen[:-1]) | (doc[1:] != doc[:-1])
-                out = [pa.array(chosen[new].view(np.int64)), pa.array(ids[words.rows.start + doc[new]])]
+    def __getstate__(self) -> dict:
+        return {"_taken": self._taken, "_spared": self.__dict__.get("_spared")}
+
+
+def _names(copies: Copies):
+    """Each document's chosen keys, once each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(copies.others, batches):
+            ids = batch["id"].to_numpy()
+            for words in word_pieces(batch["text"]):
+                _, doc, chosen = window_names(words)
+                for _ in range(2):  # neighbouring windows mostly agree; sorting the rest is cheap
+                    new = np.ones(len(doc), dtype=bool)
+                    new[1:] = (chosen[1:] != chosen[:-1]) | (doc[1:] != doc[:-1])
+                    chosen, doc = chosen[new], doc[new]
+                    order = np.lexsort((chosen, doc))
+                    chosen, doc = chosen[order], doc[order]
+                out = [pa.array(chosen.view(np.int64)), pa.array(ids[words.rows.start + doc])]
                 yield pa.RecordBatch.from_arrays(out, ["name", "id"])
 
+    return run
+
+
+def _windows(copies: Copies, shared: KeyFilter):
+    """All windows whose key several documents have; ``place`` holds the start and the row's tag."""
 
-def _windows(shared: KeyFilter):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, tags = _ids(batch), batch["tag"].to_numpy()
+        for batch in map(copies.others, batches):
+            ids, rows = batch["id"].to_numpy(), batch["row"].to_numpy()
             for words in word_pieces(batch["text"]):
                 starts, doc, chosen = window_names(words)
                 found = shared.hits(chosen)
                 starts, doc = starts[found], doc[found]
                 row = words.rows.start + doc
-                place = ((starts - words.first[doc]) << 24) | tags[row]
+                place = ((starts - words.first[doc]) << TAG_BITS) | (rows[row] & TAG)
                 out = [words.run_hashes(WINDOW)[starts].view(np.int64), ids[row], place]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], ["window", "id", "place"])
 
@@ -112,10 +158,12 @@ def _windows(shared: KeyFilter):
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         total, removed, kept = [], [], []
-        for text, starts in zip(batch["text"], batch["starts"], strict=True):
+        for text, starts, copy in zip(batch["text"], batch["starts"], batch["copy"], strict=True):
             words = (text.as_buffer().to_pybytes() if text.is_valid else b"").split()
             total.append(len(words))
-            if starts.is_valid:
+            if copy.as_py():
+                words = words if len(words) < WINDOW else []
+            elif starts.is_valid:
                 edge = np.zeros(len(words) + 1, dtype=np.int64)
                 at = starts.values.to_numpy()
                 edge[at] += 1
@@ -130,6 +178,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _tag(column: str) -> Column:
+    return F.col(column).bitwiseAND(F.lit(TAG)).alias("tag")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut repeated passages out of every text; one row per input row.
 
@@ -140,27 +192,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     keyed = docs.select(
-        F.coalesce("doc_id", F.lit(_LAST_ID)).alias("id"),
-        "text",
-        # Tells apart rows that repeat an id with another text.
-        F.xxhash64("text").bitwiseAND(F.lit((1 << 24) - 1)).alias("tag"),
-    )
-    names = keyed.select("id", "text").mapInArrow(_names, "name long, id long")
+        F.coalesce("doc_id", F.lit(_LAST_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text")
+    ).withColumn("row", F.xxhash64("id", "text"))
+    copies = Copies(keyed)
+    names = keyed.mapInArrow(_names(copies), "name long, id long")
     shared = names.groupBy("name").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    windows = keyed.mapInArrow(_windows(KeyFilter(shared, F.col("name"))), "window long, id long, place long")
+    windows = keyed.mapInArrow(_windows(copies, KeyFilter(shared, F.col("name"))), "window long, id long, place long")
     first = windows.groupBy("window").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     # Joining on another expression of the key deals both sides out anew, so that Spark can
     # split the tasks that hold a passage found in a large share of all documents.
     repeated = windows.withColumn("key", F.negate("window")).join(
         first.select(F.negate("window").alias("key"), "low"), "key"
     ).where("id > low")
-    starts = repeated.groupBy("id", F.col("place").bitwiseAND(F.lit((1 << 24) - 1)).alias("tag")).agg(
-        F.collect_list(F.shiftright("place", 24)).alias("starts")
-    )
-    whole = keyed.withColumn("doc_id", F.when(F.col("id") < _LAST_ID, F.col("id")))
+    found = repeated.select("id", _tag("place"), F.shiftright("place", TAG_BITS).alias("start"), F.lit(False).alias("copy"))
+    found = found.union(copies.rows.select("id", _tag("row"), F.lit(None).cast("long"), F.lit(True)))
+    starts = found.groupBy("id", "tag").agg(F.collect_list("start").alias("starts"), F.max("copy").alias("copy"))
     return (
-        whole.join(starts, ["id", "tag"], "left")
-        .select("doc_id", "text", "starts")
+        keyed.select("id", "text", _tag("row"))
+        .join(starts, ["id", "tag"], "left")
+        .select(F.when(F.col("id") < _LAST_ID, F.col("id")).alias("doc_id"), "text", "starts", "copy")
         .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
     )
 

@@ -49,6 +49,7 @@ def made_texts():
 
 def test_matches_brute_force(spark):
     rows = made_texts() + [(500, None), (501, ""), (502, " \n "), (503, "one"), (503, "two words"), (3, made_texts()[3][1])]
+    rows += [(600 + k, rows[k % 40][1]) for k in range(90)]
     rows.append((504, " ".join(f"x{k % 977}" for k in range(60000))))
     rows.append((505, " ".join(f"x{k % 977}" for k in range(5, 40000))))
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
