@@ -84,6 +84,17 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8), offsets
 
 
+def text_groups(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``PIECE_BYTES`` of text, each of whole rows."""
+    if len(batch):
+        _, offsets = utf8(batch[column])
+        at = 0
+        while at < len(batch):
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PIECE_BYTES, side="right")) - 1)
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def word_pieces(column: pa.Array, lower: bool = False) -> Iterator[Words]:
     """Hash the words of every text, in pieces of about ``PIECE_BYTES`` that hold whole documents."""
     if not len(column):
