@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fairsketch.llm.components import connected
 from fairsketch.llm.keyfilter import KeyFilter
-from fairsketch.llm.wordhash import Words, mixed, word_pieces
+from fairsketch.llm.wordhash import LOWER, Words, mixed, word_pieces
 from fairsketch.sources.tables import read_table
 from fairsketch.workspace import written
 
@@ -87,7 +87,7 @@ def _digests(sets: list[np.ndarray]) -> np.ndarray:
 def _sketches(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in word_pieces(batch["text"], lower=True):
+            for words in word_pieces(batch["text"], LOWER):
                 sets = shingle_sets(words, shingle)
                 sizes = np.array([len(s) for s in sets])
                 rows = [b""] * len(sets)
@@ -117,7 +117,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets_of(wanted: KeyFilter, shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in word_pieces(batch["text"], lower=True):
+            for words in word_pieces(batch["text"], LOWER):
                 sets = shingle_sets(words, shingle)
                 node = _digests(sets)
                 found = np.flatnonzero(wanted.hits(node.view(np.uint64)))

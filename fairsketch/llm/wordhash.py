@@ -19,8 +19,11 @@ PIECE_BYTES = 1 << 21
 _BASE = 0x9E3779B97F4A7C15 | 2
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Byte tables to apply first. LOWER: A-Z become a-z. PLAIN: also, all other ASCII
+#: characters than letters and digits separate words.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+PLAIN = np.array([b if chr(b).isalnum() or b > 127 else 32 for b in LOWER.tolist()], dtype=np.uint8)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -95,7 +98,7 @@ def text_groups(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
             at = to
 
 
-def word_pieces(column: pa.Array, lower: bool = False) -> Iterator[Words]:
+def word_pieces(column: pa.Array, table: np.ndarray | None = None) -> Iterator[Words]:
     """Hash the words of every text, in pieces of about ``PIECE_BYTES`` that hold whole documents."""
     if not len(column):
         return
@@ -104,13 +107,13 @@ def word_pieces(column: pa.Array, lower: bool = False) -> Iterator[Words]:
     while at < len(column):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PIECE_BYTES, side="right")) - 1)
         edges = offsets[at : to + 1] - offsets[at]
-        yield _hashed(range(at, to), data[offsets[at] : offsets[to]], edges, lower)
+        yield _hashed(range(at, to), data[offsets[at] : offsets[to]], edges, table)
         at = to
 
 
-def _hashed(rows: range, data: np.ndarray, edges: np.ndarray, lower: bool) -> Words:
-    if lower:
-        data = _LOWER[data]
+def _hashed(rows: range, data: np.ndarray, edges: np.ndarray, table: np.ndarray | None) -> Words:
+    if table is not None:
+        data = table[data]
     inside = ~_SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
