@@ -8,9 +8,9 @@ of their similarity from all registers, then, if that comes near, on the full se
 
 Equal sets become one node before anything is compared. Within a bucket of nodes that share
 a band, all are compared with one leader, the node that meets most others over all bands,
-which in a large group of edited copies is the text they come from. Later rounds take other
-leaders and compare only nodes that no link connects yet, until a round finds no new link.
-So a bucket of any size costs one comparison for each member and round, not one for each pair.
+which in a large group of edited copies is the text they come from. A second turn takes other
+leaders, different ones for each band, and compares only nodes that no link connects to them
+yet. So a bucket of any size costs a comparison for each member and turn, not one for each pair.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ BASE, RATE, LARGEST = 1.001, 20.0, 65535
 #: Pairs whose estimate lies this far below the wanted similarity aren't compared in full:
 #: about five standard errors of the estimate.
 SLACK = 0.2
+TURNS = 2
 _SEEDS = mixed(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64)).reshape(2, REGISTERS) | np.uint64(1)
 
 
@@ -210,16 +211,14 @@ def near_duplicates(
 
 def _search(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links found between nodes, as each node's component (see ``connected``)."""
-    links, found, turn = None, -1, 0
-    while True:
-        order = F.struct("met", "node") if turn == 0 else F.struct(F.xxhash64("node", "bucket", F.lit(turn)), "node")
-        if links is None:
-            open_members = members.withColumn("root", F.col("node"))
-        else:
-            roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-            open_members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    open_members = members.withColumn("root", F.col("node"))
+    links = None
+    for turn in range(TURNS):
+        # Later turns favour other nodes that meet many, and other ones in each bucket.
+        chance = 1 + F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), F.lit(1024)) / 2048 if turn else F.lit(1.0)
         led = open_members.groupBy("bucket").agg(
-            F.max_by(F.struct("node", "root"), order).alias("leader"), F.min("root").alias("low"), F.max("root").alias("high")
+            F.max_by(F.struct("node", "root"), F.struct(F.col("met") * chance, "node")).alias("leader"),
+            F.min("root").alias("low"), F.max("root").alias("high"),
         ).where("low < high")
         pairs = (
             open_members.withColumn("key", F.negate("bucket"))
@@ -229,14 +228,11 @@ def _search(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
             .distinct()
         )
         likely = _with_both(pairs, nodes, {"n": "n", "registers": "r"}).mapInArrow(_likely(percent), "a long, b long")
-        near = _with_both(likely, sets, {"shingles": "s"}).mapInArrow(_linked(percent), "a long, b long")
-        new = written(near, "links")
-        found = new.count()
-        if links is None or found:
-            links = connected(new if links is None else links.union(new))
-        if not found:
-            return links
-        turn += 1
+        near = written(_with_both(likely, sets, {"shingles": "s"}).mapInArrow(_linked(percent), "a long, b long"), "links")
+        links = connected(near if links is None else links.union(near))
+        roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        open_members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return links
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
