@@ -32,15 +32,6 @@ class IngestedPoints:
     lines: DataFrame
 
 
-# One field of a parsing line: ASCII white space, a plain decimal number, white space.
-_NUMBER_FIELD = r"[ \t\r\n]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)[ \t\r\n]*"
-# A whole parsing line: one or more number fields, each followed by a comma, then a
-# label holding at least one character other than a comma or white space.
-PARSING_LINE = rf"^(?:{_NUMBER_FIELD},)+[^,]*[^, \t\r\n][^,]*$"
-# An integer part this long might not fit a double; only such lines get the exact test.
-_LONG_DIGITS = r"[0-9]{309}"
-
-
 def _fields(stripped: Column) -> Column:
     return F.transform(F.split(stripped, ",", -1), lambda f: strip_ascii(f))
 
@@ -61,16 +52,16 @@ def _problem(stripped: Column) -> Column:
 def parse_lines(lines: DataFrame, line_col: str = "line", file_col: str = "file_name") -> DataFrame:
     """Add ``_stripped, blank, parses, dim`` to every line.
 
-    ``parses`` is one regular-expression test (plus an exact finiteness test for the
-    rare numbers too long to be sure of), so it stays cheap wherever the optimizer
-    moves it; the coordinates themselves are only split and cast for valid lines.
+    Every field is tested by itself, so a line may have any number of coordinates.
     """
     stripped = strip_ascii(F.col(line_col))
-    exact_finite = F.forall(
-        F.slice(_fields(stripped), F.lit(1), F.size(F.split(stripped, ",", -1)) - 1),
-        lambda f: is_finite(f.cast("double")),
+    fields = _fields(stripped)
+    numbers = F.slice(fields, F.lit(1), F.greatest(F.size(fields) - 1, F.lit(0)))
+    parses = (
+        (F.size(fields) > 1)
+        & (F.element_at(fields, -1) != "")
+        & F.forall(numbers, lambda f: f.rlike(DECIMAL_FIELD) & is_finite(f.cast("double")))
     )
-    parses = stripped.rlike(PARSING_LINE) & (~stripped.rlike(_LONG_DIGITS) | exact_finite)
     return (
         lines.withColumn("_stripped", stripped)
         .withColumn("blank", F.col("_stripped") == "")

@@ -208,3 +208,14 @@ def test_fewer_items_than_k_returns_all(spark):
     assert sorted(r["item"] for r in fq.heavy_hitters(items, 10).collect()) == [1, 2]
     with pytest.raises(ValueError):
         fq.heavy_hitters(items, 0)
+
+
+def test_lines_of_any_width(spark):
+    """A line may have thousands of coordinates."""
+    from fairsketch.sources.point_files import ingest_point_lines
+
+    wide = ",".join(["1.5"] * 10_000)
+    rows = [(1, "f", 1, wide + ",A"), (2, "f", 2, wide + ",x,B"), (3, "f", 3, "1,A")]
+    out = ingest_point_lines(spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string"))
+    assert [(r.line_id, len(r.point), r.grp) for r in out.points.collect()] == [(1, 10_000, "A")]
+    assert {r.line_id: r.reason for r in out.rejected.collect()} == {2: "non_numeric_coordinate", 3: "dimension_mismatch"}
