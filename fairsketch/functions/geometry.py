@@ -34,7 +34,8 @@ def squared_distance(coords: Sequence[Column], center: Sequence[float]) -> Colum
 
 
 def nearest_center(point: Column, centers: Sequence[Sequence[float]]) -> Column:
-    """``struct<sq_dist double, cluster int>`` of the nearest centre.
+    """``struct<sq_dist double, cluster int>`` of the nearest centre; null for a point that
+    is null or has another number of coordinates than the centres.
 
     Ties go to the lowest cluster id: structs compare field by field, so the least
     ``(sq_dist, cluster)`` pair wins.
@@ -50,7 +51,7 @@ def nearest_center(point: Column, centers: Sequence[Sequence[float]]) -> Column:
             F.struct(squared_distance(coords, c).alias("sq_dist"), F.lit(i).alias("cluster"))
             for i, c in enumerate(centers)
         ]
-        return pairs[0] if len(pairs) == 1 else F.least(*pairs)
+        return F.when(F.size(point) == dim, pairs[0] if len(pairs) == 1 else F.least(*pairs))
     table = F.array(
         *[
             F.struct(F.lit(i).alias("cluster"), F.array(*[F.lit(float(v)) for v in c]).alias("c"))
@@ -68,9 +69,4 @@ def nearest_center(point: Column, centers: Sequence[Sequence[float]]) -> Column:
             e["cluster"].alias("cluster"),
         ),
     )
-    return F.array_min(dists)
-
-
-def interpolate(a: Sequence[float], b: Sequence[float], t: float) -> list[float]:
-    """The point ``(1 - t) * a + t * b`` on the segment from ``a`` to ``b``."""
-    return [(1.0 - t) * x + t * y for x, y in zip(a, b, strict=True)]
+    return F.when(F.size(point) == dim, F.array_min(dists))

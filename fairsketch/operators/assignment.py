@@ -14,7 +14,8 @@ def assign_clusters(points: DataFrame, centers: Sequence[Sequence[float]], point
     """Add ``cluster int`` and ``sq_dist double`` (the point's cost) to every point.
 
     The cluster is the centre at least squared Euclidean distance, the lowest id on
-    ties. No shuffle: every task evaluates the distances of its own rows.
+    ties. Both are null for a point with another number of coordinates than the centres:
+    averages leave it out, counts of points don't. No shuffle: every task evaluates the distances of its own rows.
     """
     best = nearest_center(F.col(point_col), centers)
     return points.withColumn("_best", best).select(

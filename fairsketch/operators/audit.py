@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairsketch.functions.geometry import nearest_center
 from fairsketch.operators import kmeans as km
 from fairsketch.operators import objectives as obj
-from fairsketch.operators.assignment import assign_clusters
 from fairsketch.operators.seeding import first_k_centers, kmeans_ml, kmeans_parallel_centers
+from fairsketch.sources.literals import literal_frame
 
 Centers = list[list[float]]
 
@@ -50,10 +51,13 @@ def compare_clusterings(points: DataFrame, start: Centers, iterations: int) -> D
     with km.persisted(points) as cached:
         standard = km.kmeans_lloyd(cached, start, iterations)
         fair = km.fair_kmeans(cached, start, iterations)
-    rows = [
-        obj.cost_summary(assign_clusters(points, centers)).select(
-            F.lit(method).alias("method"), "n_a", "n_b", "cost_a", "cost_b", "phi"
-        )
-        for method, centers in (("standard", standard), ("fair", fair))
-    ]
-    return rows[0].unionByName(rows[1])
+        # Each point once for each method, with its cost under that method's centres.
+        costs = [
+            F.struct(F.lit(method).alias("method"), nearest_center(F.col("point"), centers)["sq_dist"].alias("sq_dist"))
+            for method, centers in (("standard", standard), ("fair", fair))
+        ]
+        scores = obj.cost_summary(cached.select("grp", F.inline(F.array(*costs))), by=["method"]).collect()
+    names = ["method", "n_a", "n_b", "cost_a", "cost_b", "phi"]
+    found = {r["method"]: tuple(r[c] for c in names) for r in scores}
+    rows = [found.get(method, (method, 0, 0, 0.0, 0.0, 0.0)) for method in ("standard", "fair")]
+    return literal_frame(points.sparkSession, rows, names, ["string", "bigint", "bigint", "double", "double", "double"])

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairsketch.workspace import committed
+
 
 class VersionedTable:
     """A folder of committed table versions; the highest committed one is current."""
@@ -24,20 +26,9 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def versions(self) -> list[int]:
-        root = self._Path(self.path)
-        if not self._fs.exists(root):
-            return []
-        out = []
-        for st in self._fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("v=") and self._fs.exists(self._Path(st.getPath(), "data/_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+        return committed(self.spark, self.path, "v=", "data/_SUCCESS")
 
     def current(self) -> int | None:
         v = self.versions()

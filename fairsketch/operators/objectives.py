@@ -32,11 +32,14 @@ def group_cost_columns(label_a: str = "A", label_b: str = "B", absent: float | N
                        grp_col: str = "grp") -> list[Column]:
     """Aggregate columns ``n_a, n_b, cost_a, cost_b`` over assigned points.
 
-    ``absent`` is the cost reported for a group with no points (0, or None for null).
+    ``absent`` is the cost reported for a group with no points (0, or None for null). A
+    group whose points all lack a cost has a null one.
     """
     def mean_cost(label: str) -> Column:
         avg = F.avg(F.when(_is(label, grp_col), F.col("sq_dist")))
-        return avg if absent is None else F.coalesce(avg, F.lit(float(absent)))
+        if absent is None:
+            return avg
+        return F.coalesce(avg, F.when(F.count_if(_is(label, grp_col)) == 0, F.lit(float(absent))))
 
     return [
         F.count_if(_is(label_a, grp_col)).alias("n_a"),

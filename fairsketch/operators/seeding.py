@@ -40,10 +40,17 @@ def kmeans_parallel_centers(points: DataFrame, k: int, seed: int = 0, init_steps
 
 def kmeans_ml(points: DataFrame, k: int, max_iter: int, seed: int = 0, tol: float = 1e-4) -> list[list[float]]:
     """Standard k-means as Spark ML trains it: k-means|| seeding, at most ``max_iter``
-    Lloyd iterations, stopping early when no centre moves more than ``tol``."""
+    Lloyd iterations, stopping early when no centre moves more than ``tol``.
+
+    One cluster, which Spark ML doesn't take, has the mean of all points as its centre.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
 
+    if k == 1:
+        mean = points.select(Summarizer.mean(array_to_vector("point")).alias("mean")).first()["mean"]
+        return [[float(v) for v in mean]]
     feats = points.select(array_to_vector("point").alias("features"))
     model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol).fit(feats)
     return [[float(v) for v in c] for c in model.clusterCenters()]

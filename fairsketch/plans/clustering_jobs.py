@@ -271,7 +271,9 @@ def fairness_audit_by_file(spark: SparkSession, tables_dir: str,
     """Per point file: ``file_name, n_a, n_b, delta, phi`` under its family's centres.
 
     One pass: each point picks the centre set of its file's family inside the
-    projection, so the lines are parsed once whatever the number of families.
+    projection, so the lines are parsed once whatever the number of families. The points
+    of a file of no known family, or of another dimension than its family's centres, are
+    counted and have null costs.
     """
     family_sets = family_sets or FAMILY_CENTER_SETS
     pts = ingest_point_lines(read_table(spark, tables_dir, "point_lines")).points
@@ -280,16 +282,9 @@ def fairness_audit_by_file(spark: SparkSession, tables_dir: str,
     best = None
     for fam, sid in family_sets.items():
         centers = centers_of_set(seeds, sid)
-        match = (family == fam) & (F.size("point") == len(centers[0]))
         nearest = nearest_center(F.col("point"), centers)
-        best = F.when(match, nearest) if best is None else best.when(match, nearest)
-    # A point of no known family keeps a null label and cost, which the aggregates skip.
-    # (A filter on the chosen centre would be pushed below the parse and repeat it.)
-    assigned = pts.select("file_name", "grp", best.alias("_best")).select(
-        "file_name",
-        F.when(F.col("_best").isNotNull(), F.col("grp")).alias("grp"),
-        F.col("_best.sq_dist").alias("sq_dist"),
-    )
+        best = F.when(family == fam, nearest) if best is None else best.when(family == fam, nearest)
+    assigned = pts.select("file_name", "grp", best["sq_dist"].alias("sq_dist"))
     return obj.cost_summary(assigned, by=["file_name"]).select("file_name", "n_a", "n_b", "delta", "phi")
 
 

@@ -2,24 +2,24 @@
 
 The feed's ``batch_id`` says in which delivery batch a row arrived. A batch is admitted
 when fewer than T valid items lie in smaller batch ids, so the batch that crosses T is
-taken whole. Batch ids arrive in increasing order; a batch may straddle two
-micro-batches.
-
-The gate carries a constant-size state from one micro-batch (epoch) to the next: the
-number of valid items seen, the largest batch id seen with its items so far, and the
-threshold batch once found. Each epoch writes its state to ``<state>/epoch=<id>``; after
-a restart the state of the latest earlier epoch is read back, so a replayed epoch makes
-the same decision. No epoch reads the history of earlier epochs.
-
-Consumers receive the admitted valid items of every micro-batch with its epoch id and
-write their own per-epoch tables. Once the threshold batch is complete (a later batch
-id has arrived), ``done`` is set and the runner stops the query.
+taken whole. Batch ids may arrive in any order, and a batch may straddle micro-batches.
+
+The gate keeps the number of items of each batch id. From one micro-batch (epoch) to the
+next, the last batch to admit can only move to a smaller id, because items are only added.
+So an epoch admits what the counts so far allow, and readers of the admitted rows apply
+the final limit (``admitted``). Batches beyond the limit are forgotten, so there are never
+more than T counts. Each epoch writes them to ``<state>/sizes/epoch=<id>``; after a restart
+those of the latest earlier epoch are read back, so a replayed epoch decides the same.
+
+Consumers receive the admitted valid items of every micro-batch with its epoch id, write
+their own per-epoch tables and keep the batch id in them. When the source is known to
+deliver batch ids in ascending order, ``done`` is set as soon as an id beyond the limit has
+arrived, and the runner stops the query.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,93 +32,47 @@ from fairsketch.streaming.sinks import EpochTable
 
 Consumer = Callable[[DataFrame, int], None]
 
-# Sorts before every batch id: stands for all items of batch ids before the last one seen.
-_BEFORE = -(2**63)
 
-
-@dataclass
-class GateState:
-    epoch: int
-    seen: int
-    last_id: int | None
-    last_count: int
-    cut: int | None
+def _up_to(rows: DataFrame, last: int | None) -> DataFrame:
+    return rows if last is None else rows.where(F.col("batch_id") <= last)
 
 
 class ThresholdGate:
-    def __init__(self, spark: SparkSession, state_dir: str, threshold: int, consumers: Sequence[Consumer]):
+    def __init__(self, spark: SparkSession, state_dir: str, threshold: int, consumers: Sequence[Consumer],
+                 ordered: bool = False):
         if threshold < 1:
             raise ValueError("threshold must be at least 1")
         self.spark = spark
         self.threshold = threshold
         self.consumers = list(consumers)
-        self.state_table = EpochTable(spark, f"{state_dir}/state")
+        self.ordered = ordered
+        self.sizes = EpochTable(spark, f"{state_dir}/sizes")
         self.skipped = EpochTable(spark, f"{state_dir}/skipped_lines", "n bigint")
-        self.state: GateState | None = None
         self.done = False
 
-    def _previous(self, epoch_id: int) -> GateState:
-        if self.state is not None and self.state.epoch == epoch_id - 1:
-            return self.state
-        earlier = [e for e in self.state_table.epochs() if e < epoch_id]
-        if not earlier:
-            return GateState(-1, 0, None, 0, None)
-        r = self.state_table.read_epoch(max(earlier)).first()
-        return GateState(max(earlier), r["seen"], r["last_id"], r["last_count"], r["cut"])
-
-    def _cut(self, sizes: DataFrame, prev: GateState) -> int | None:
-        """The threshold batch, given the items before this epoch, or None."""
-        carried = [(_BEFORE, prev.seen - prev.last_count)]
-        if prev.last_id is not None:
-            carried.append((prev.last_id, prev.last_count))
-        before = literal_frame(self.spark, carried, ["batch_id", "n"], ["bigint", "bigint"])
-        merged = sizes.unionByName(before).groupBy("batch_id").agg(F.sum("n").alias("n"))
-        return threshold_batch_id(merged, self.threshold)
+    def admitted(self, rows: DataFrame) -> DataFrame:
+        """The rows, of those that consumers have written, whose batch the whole stream admits."""
+        epochs = self.sizes.epochs()
+        if not epochs:
+            return rows
+        return _up_to(rows, threshold_batch_id(self.sizes.read_epoch(epochs[-1]), self.threshold))
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        prev = self._previous(epoch_id)
         batch = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        valid = F.col("item").isNotNull()
+        sizes = batch.where(valid).groupBy("batch_id").agg(F.count("*").alias("n"))
+        earlier = [e for e in self.sizes.epochs() if e < epoch_id]
+        if earlier:
+            sizes = sizes.unionByName(self.sizes.read_epoch(earlier[-1])).groupBy("batch_id").agg(F.sum("n").alias("n"))
+        sizes = sizes.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            valid = batch.where(F.col("item").isNotNull())
-            # Valid and skipped items per batch id: one small table for all bookkeeping.
-            per_batch = batch.groupBy("batch_id").agg(
-                F.count_if(F.col("item").isNotNull()).alias("n"), F.count_if(F.col("item").isNull()).alias("bad")
-            ).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                sizes = per_batch.where(F.col("n") > 0).select("batch_id", "n")
-                stats = per_batch.agg(
-                    F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
-                    F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"),
-                    F.max(F.when(F.col("n") > 0, F.col("batch_id"))).alias("top"),
-                    F.max_by(F.col("n"), F.when(F.col("n") > 0, F.col("batch_id"))).alias("top_n"),
-                ).first()
-                cut = prev.cut
-                if cut is None:
-                    cut = self._cut(sizes, prev)
-            finally:
-                per_batch.unpersist()
-            self.skipped.write(literal_frame(self.spark, [(stats["bad"],)], ["n"], ["bigint"]), epoch_id)
-            admitted = valid if cut is None else valid.where(F.col("batch_id") <= cut)
+            last = threshold_batch_id(sizes, self.threshold)
+            seen = batch.agg(F.count_if(~valid).alias("bad"), F.max("batch_id").alias("top")).first()
+            self.skipped.write(literal_frame(self.spark, [(seen["bad"],)], ["n"], ["bigint"]), epoch_id)
             for consume in self.consumers:
-                consume(admitted, epoch_id)
-            top = stats["top"]
-            last_id, last_count = prev.last_id, prev.last_count
-            if top is not None and (last_id is None or top > last_id):
-                last_id, last_count = top, stats["top_n"]
-            elif top is not None and top == last_id:
-                last_count += stats["top_n"]
-            state = GateState(epoch_id, prev.seen + stats["n"], last_id, last_count, cut)
-            self.state_table.write(
-                literal_frame(
-                    self.spark,
-                    [(state.seen, state.last_id, state.last_count, state.cut)],
-                    ["seen", "last_id", "last_count", "cut"],
-                    ["bigint", "bigint", "bigint", "bigint"],
-                ),
-                epoch_id,
-            )
-            self.state = state
-            # The threshold batch is complete once a later batch id has arrived.
-            self.done = cut is not None and last_id is not None and last_id > cut
+                consume(_up_to(batch.where(valid), last), epoch_id)
+            self.sizes.write(_up_to(sizes, last), epoch_id)
+            self.done = self.ordered and None not in (last, seen["top"]) and seen["top"] > last
         finally:
+            sizes.unpersist()
             batch.unpersist()

@@ -53,6 +53,21 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def committed(spark: SparkSession, path: str, prefix: str, marker: str = "_SUCCESS") -> list[int]:
+    """The numbers n, ascending, of the folders ``<path>/<prefix>n`` whose Spark job has committed."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    folders = [status.getPath() for status in fs.listStatus(root)]
+    return sorted(
+        int(folder.getName().removeprefix(prefix))
+        for folder in folders
+        if folder.getName().startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(folder, marker))
+    )
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as a Parquet table in the shared folder, and read back.
 

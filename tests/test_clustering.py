@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fairsketch.operators import kmeans as km
+from fairsketch.operators.assignment import assign_clusters
+from fairsketch.operators.audit import kmeans
+from fairsketch.operators.summaries import _partition_summaries
 from fairsketch.plans import clustering_jobs as cj
 from fairsketch.sources.params import centers_of_set
 from fairsketch.sources.tables import read_table
@@ -85,10 +89,10 @@ def test_fair_kmeans_resumes_from_saved_step(spark, tables, scratch):
     full = km.fair_kmeans(pts, start, 5, km.StepStore(spark, f"{scratch}/a"))
     store = km.StepStore(spark, f"{scratch}/b")
     km.fair_kmeans(pts, start, 2, store)  # an interrupted run: two steps saved
-    assert store.latest()[0] == 2
+    assert store.resume(start, 5)[0] == 2
     resumed = km.fair_kmeans(pts, start, 5, store)
     assert resumed == full
-    assert store.latest()[0] == 5
+    assert store.resume(start, 5)[0] == 5
 
 
 def test_fair_vs_standard(spark, tables, pickup_arrays):
@@ -144,3 +148,39 @@ def test_fair_kmeans_from_kmeans_parallel_seeds(spark, tables, pickup_arrays):
     rows = sorted(cj.fair_kmeans_default_seeding(spark, tables).collect(), key=lambda r: r["cluster"])
     final = brute.fair(x, grp == "A", start, 5)
     assert close([r["center"] for r in rows], final, rel=1e-5)
+
+
+def test_a_used_folder_of_steps_gives_the_step_asked_for_and_refuses_other_seeds(spark, scratch):
+    points = spark.createDataFrame(
+        [([float(x), float(x * x % 7)], "AB"[x % 2]) for x in range(20)], "point array<double>, grp string"
+    )
+    seeds = [[0.0, 0.0], [19.0, 3.0]]
+    store = km.StepStore(spark, f"{scratch}/steps")
+    km.fair_kmeans(points, seeds, 3, store)
+    assert km.fair_kmeans(points, seeds, 1, store) == km.fair_kmeans(points, seeds, 1)
+    assert km.fair_kmeans(points, seeds, 0, store) == seeds
+    with pytest.raises(ValueError, match="other seeds"):
+        km.fair_kmeans(points, [[1.0, 0.0], [19.0, 3.0]], 3, store)
+
+
+@pytest.mark.parametrize("k", [2, 200])
+def test_points_of_another_dimension_have_no_cluster(spark, k):
+    points = spark.createDataFrame([([1.0, 0.0, 0.0],), ([1.0, 0.0],), ([1.0, 0.0, 0.0, 5.0],), (None,)], "point array<double>")
+    got = assign_clusters(points, [[float(i), 0.0, 0.0] for i in range(k)]).collect()
+    assert [(r["cluster"], r["sq_dist"]) for r in got] == [(1, 0.0), (None, None), (None, None), (None, None)]
+
+
+def test_one_cluster_has_the_mean_as_its_centre(spark):
+    points = spark.createDataFrame([([1.0, 2.0],), ([3.0, 6.0],)], "point array<double>")
+    assert kmeans(points, 1, 5) == [[2.0, 4.0]]
+
+
+def test_a_task_summary_stays_within_its_counters():
+    rng = np.random.default_rng(0)
+    batches = [pd.DataFrame({"item": rng.zipf(1.3, 500)}) for _ in range(40)]
+    (summary,) = _partition_summaries(20)(iter(batches))
+    counts = pd.concat(batches)["item"].value_counts()
+    assert len(summary) <= 20
+    for item, true in counts.items():
+        est = summary.set_index("item")["c"].get(item, 0)
+        assert true - counts.sum() / 21 <= est <= true

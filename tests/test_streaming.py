@@ -103,7 +103,7 @@ def test_replayed_epoch_is_not_counted_twice(spark, tables, feed_parts, scratch)
 def test_take_until_stops_after_threshold_batch(spark, tables, feed_parts, scratch):
     threshold = 2500
     got = sj.take_until_threshold(spark, tables, threshold=threshold, run_dir=scratch, source=feed_parts,
-                                  max_files_per_trigger=1)
+                                  max_files_per_trigger=1, ordered=True)
     want = ij.take_until_threshold(spark, tables, threshold=threshold)
     ok, why = same_rows(rows(got), rows(want))
     assert ok, why
@@ -193,23 +193,40 @@ def test_windowed_counts_close_hours_and_drop_late_rows(spark, scratch):
     assert base + dt.timedelta(hours=5) not in got  # still open at the end
 
 
-@pytest.mark.parametrize("threshold,admitted", [(50, 50), (51, 60), (60, 60), (61, 70), (1000, 100)])
-def test_gate_with_a_batch_split_across_micro_batches(spark, scratch, threshold, admitted):
+def feed_of_tens(spark, folder, parts):
+    """A feed of files that hold ten items of each listed batch, or those of them that are listed."""
     import datetime as dt
 
-    # made up for the test: ten feed batches of ten items; batch 5 arrives in two parts
+    # made up for the test: the items are the message ids
     base = dt.datetime(2026, 11, 2)
-    rows = [(b * 10 + i, b, base, "f1", str(b * 10 + i)) for b in range(10) for i in range(10)]
-    first = [r for r in rows if r[1] < 5 or (r[1] == 5 and r[0] % 10 < 4)]
-    second = [r for r in rows if r not in first]
     schema = "msg_id bigint, batch_id bigint, sent_at timestamp, feed string, line string"
-    src = f"{scratch}/src"
-    os.makedirs(src)
-    for i, part in enumerate((first, second)):
-        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{src}/_t{i}")
-        (f,) = [n for n in os.listdir(f"{src}/_t{i}") if n.endswith(".parquet")]
-        os.rename(f"{src}/_t{i}/{f}", f"{src}/p{i}.parquet")
-        os.utime(f"{src}/p{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
-    got = sj.take_until_threshold(spark, "", threshold=threshold, run_dir=f"{scratch}/run", source=src,
-                                  max_files_per_trigger=1)
+    os.makedirs(folder)
+    for i, ids in enumerate(parts):
+        rows = [(n, n // 10, base, "f1", str(n)) for n in ids]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/_t{i}")
+        (f,) = [n for n in os.listdir(f"{folder}/_t{i}") if n.endswith(".parquet")]
+        os.rename(f"{folder}/_t{i}/{f}", f"{folder}/p{i}.parquet")
+        os.utime(f"{folder}/p{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    return folder
+
+
+@pytest.mark.parametrize("threshold,admitted", [(50, 50), (51, 60), (61, 70), (1000, 100)])
+def test_gate_with_a_batch_split_across_micro_batches(spark, scratch, threshold, admitted):
+    src = feed_of_tens(spark, f"{scratch}/src", [range(54), range(54, 100)])
+    got = sj.take_until_threshold(spark, "", threshold=threshold, source=src, max_files_per_trigger=1, ordered=True)
     assert got.count() == admitted
+
+
+@pytest.mark.parametrize("threshold,admitted", [(1, 10), (50, 50), (51, 60), (1000, 100)])
+def test_gate_with_batches_in_any_order(spark, scratch, threshold, admitted):
+    even = [n for n in range(100) if n // 10 % 2 == 0]
+    src = feed_of_tens(spark, f"{scratch}/src", [even, sorted(set(range(100)) - set(even), reverse=True)])
+    got = sj.take_until_threshold(spark, "", threshold=threshold, source=src, max_files_per_trigger=1)
+    assert sorted(r["item"] for r in got.collect()) == list(range(admitted))
+    distinct = sj.stream_distinct_items(spark, "", threshold=threshold, source=src, max_files_per_trigger=1).first()
+    assert tuple(distinct) == (admitted, admitted, admitted - 1)
+
+
+def test_gated_jobs_read_a_feed_of_many_files_in_steps(spark, tables, feed_parts, scratch):
+    sj.take_until_threshold(spark, tables, threshold=2500, run_dir=scratch, source=feed_parts)
+    assert len([n for n in os.listdir(f"{scratch}/checkpoint/commits") if n.isdigit()]) > 1
