@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fairsketch.functions.geometry import nearest_center
@@ -43,21 +43,27 @@ def clustering_audit(points: DataFrame, k: int, max_iter: int, init: Centers | N
     return obj.cluster_audit(points, centers).select("cluster", "center", "n_a", "n_b", "n", "delta", "phi")
 
 
+def scores(points: DataFrame, candidates: dict[str, Centers]) -> dict[str, Row]:
+    """The costs of ``points`` under each named set of centres, worked out in one pass."""
+    costs = [
+        F.struct(F.lit(name).alias("name"), nearest_center(F.col("point"), centers)["sq_dist"].alias("sq_dist"))
+        for name, centers in candidates.items()
+    ]
+    found = obj.cost_summary(points.select("grp", F.inline(F.array(*costs))), by=["name"]).collect()
+    return {r["name"]: r for r in found}
+
+
 def compare_clusterings(points: DataFrame, start: Centers, iterations: int) -> DataFrame:
     """Two rows, ``standard`` and ``fair``: ``method, n_a, n_b, cost_a, cost_b, phi``.
 
     Both runs start from the same centres and take exactly ``iterations`` steps.
     """
     with km.persisted(points) as cached:
-        standard = km.kmeans_lloyd(cached, start, iterations)
-        fair = km.fair_kmeans(cached, start, iterations)
-        # Each point once for each method, with its cost under that method's centres.
-        costs = [
-            F.struct(F.lit(method).alias("method"), nearest_center(F.col("point"), centers)["sq_dist"].alias("sq_dist"))
-            for method, centers in (("standard", standard), ("fair", fair))
-        ]
-        scores = obj.cost_summary(cached.select("grp", F.inline(F.array(*costs))), by=["method"]).collect()
-    names = ["method", "n_a", "n_b", "cost_a", "cost_b", "phi"]
-    found = {r["method"]: tuple(r[c] for c in names) for r in scores}
-    rows = [found.get(method, (method, 0, 0, 0.0, 0.0, 0.0)) for method in ("standard", "fair")]
-    return literal_frame(points.sparkSession, rows, names, ["string", "bigint", "bigint", "double", "double", "double"])
+        found = scores(cached, {
+            "standard": km.kmeans_lloyd(cached, start, iterations),
+            "fair": km.fair_kmeans(cached, start, iterations),
+        })
+    names = ["n_a", "n_b", "cost_a", "cost_b", "phi"]
+    none = dict(zip(names, (0, 0, 0.0, 0.0, 0.0), strict=True))
+    rows = [(method, *(found.get(method, none)[c] for c in names)) for method in ("standard", "fair")]
+    return literal_frame(points.sparkSession, rows, ["method", *names], ["string", "bigint", "bigint", "double", "double", "double"])

@@ -1,10 +1,9 @@
 """Keyed merges of successive loads into a stored table.
 
-A stored table lives in a folder of versions ``v=<n>``. Each merge reads the current
-version and a load, computes the merged table with one keyed aggregation, and writes
-it as the next version. A version counts only once its Spark job has committed (its
-folder holds ``_SUCCESS``), so a load that fails half-way leaves the previous version
-current and the table valid.
+A stored table is split into buckets by a hash of its key. A merge writes a new version that
+holds only the buckets its load touches, and a list of where each bucket's latest rows are.
+The list is written last and marks the version as committed, so a load that fails half-way
+leaves the previous version current and the table valid. Earlier versions stay readable.
 
 Item counts: each load is a set of feed batches; the ids of applied batches are stored
 with the counts, and a batch id applied before is skipped, so replaying a load does
@@ -14,72 +13,101 @@ so late and repeated rows are absorbed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Collection
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from fairsketch.workspace import committed
+from fairsketch.workspace import committed, written
 
 
 class VersionedTable:
-    """A folder of committed table versions; the highest committed one is current."""
+    """A folder of committed versions of a table in ``buckets`` buckets; the highest is current.
+
+    A merge rewrites a bucket in one task, so choose their number by the table's size.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
 
     def versions(self) -> list[int]:
-        return committed(self.spark, self.path, "v=", "data/_SUCCESS")
+        return committed(self.spark, self.path, "v=", "buckets/_SUCCESS")
 
     def current(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
-    def read(self, part: str = "data", version: int | None = None) -> DataFrame | None:
+    def places(self, version: int | None = None) -> dict[int, int]:
+        """The version that holds the rows of each bucket, as of ``version`` (default: current)."""
         version = self.current() if version is None else version
         if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={version}/{part}")
-
-    def write(self, tables: dict[str, DataFrame]) -> int:
-        """Write the next version; ``data`` is written last and marks the commit."""
-        nxt = (self.current() or 0) + 1
-        for name, df in tables.items():
-            if name != "data":
-                df.write.mode("overwrite").parquet(f"{self.path}/v={nxt}/{name}")
-        tables["data"].write.mode("overwrite").parquet(f"{self.path}/v={nxt}/data")
-        return nxt
-
-
-def merge_item_counts(store: VersionedTable, items: DataFrame) -> int:
+            return {}
+        rows = self.spark.read.parquet(f"{self.path}/v={version}/buckets").collect()
+        if any(r["buckets"] != self.buckets for r in rows):
+            raise ValueError(f"{self.path} is stored in {rows[0]['buckets']} buckets, not {self.buckets}")
+        return {r["bucket"]: r["version"] for r in rows}
+
+    def read(self, version: int | None = None, only: Collection[int] | None = None) -> DataFrame | None:
+        """The table (or some of its buckets), or None while it has no rows there."""
+        places = self.places(version)
+        folders = [f"{self.path}/v={v}/data/bucket={b}" for b, v in places.items() if only is None or b in only]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def read_log(self) -> DataFrame | None:
+        """The rows logged with all committed merges."""
+        folders = [f"{self.path}/v={v}/log" for v in self.versions()]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def merge(self, load: DataFrame, key: str, combine: Callable[[GroupedData], DataFrame], log: DataFrame) -> int | None:
+        """Combine the stored rows with those of ``load``, which has the table's columns.
+
+        ``combine`` aggregates the rows of each bucket and key. ``log`` is stored with the
+        version. Returns the current version; a load without rows adds none.
+        """
+        bucket = F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int").alias("bucket")
+        load = written(load.select(bucket, "*"), "load")
+        touched = {r["bucket"] for r in load.select("bucket").distinct().collect()}
+        last = self.current()
+        if not touched:
+            return last
+        stored = self.read(last, touched)
+        rows = load if stored is None else load.unionByName(stored.select(bucket, "*"))
+        new = (last or 0) + 1
+        folder = f"{self.path}/v={new}"
+        merged = combine(rows.repartition("bucket").groupBy("bucket", key))
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/data")
+        log.write.mode("overwrite").parquet(f"{folder}/log")
+        places = self.places(last) | dict.fromkeys(touched, new)
+        listed = [(b, v, self.buckets) for b, v in sorted(places.items())]
+        listed = self.spark.createDataFrame(listed, "bucket int, version int, buckets int")
+        listed.coalesce(1).write.mode("overwrite").parquet(f"{folder}/buckets")
+        return new
+
+
+def merge_item_counts(store: VersionedTable, items: DataFrame) -> int | None:
     """Merge a load of feed items (``batch_id, item``) into the stored counts.
 
-    The stored table is ``item, freq, last_batch``; applied batch ids are stored beside
-    it. Batches applied before are skipped. Returns the new version.
+    The stored table is ``item, freq, last_batch``; applied batch ids are logged with
+    it. Batches applied before are skipped. Returns the current version.
     """
-    spark = store.spark
-    counts = store.read("data")
-    applied = store.read("applied")
-    if counts is None:
-        counts = spark.createDataFrame([], "item bigint, freq bigint, last_batch bigint")
-        applied = spark.createDataFrame([], "batch_id bigint")
-    fresh = items.join(applied, "batch_id", "left_anti")
+    applied = store.read_log()
+    fresh = items if applied is None else items.join(applied, "batch_id", "left_anti")
     load = fresh.groupBy("item").agg(F.count("*").alias("freq"), F.max("batch_id").alias("last_batch"))
-    merged = counts.unionByName(load).groupBy("item").agg(
-        F.sum("freq").cast("bigint").alias("freq"), F.max("last_batch").alias("last_batch")
+    total = F.sum("freq").cast("bigint").alias("freq")
+    return store.merge(
+        load, "item", lambda rows: rows.agg(total, F.max("last_batch").alias("last_batch")),
+        log=fresh.select("batch_id").distinct(),
     )
-    new_applied = applied.unionByName(fresh.select("batch_id").distinct()).distinct()
-    return store.write({"applied": new_applied, "data": merged})
 
 
 PICKUP_COLUMNS = ["pickup_id", "picked_at", "loaded_at", "lat", "lon", "grp", "zone"]
 
 
-def merge_pickups(store: VersionedTable, load: DataFrame) -> int:
+def merge_pickups(store: VersionedTable, load: DataFrame) -> int | None:
     """Merge a load of raw pickups: per pickup id the row with the latest ``loaded_at`` wins."""
-    current = store.read("data")
-    rows = load.select(*PICKUP_COLUMNS)
-    if current is not None:
-        rows = current.select(*PICKUP_COLUMNS).unionByName(rows)
     latest = F.max_by(F.struct(*PICKUP_COLUMNS), F.col("loaded_at")).alias("_row")
-    merged = rows.groupBy("pickup_id").agg(latest).select("_row.*")
-    return store.write({"data": merged})
+    once = load.groupBy("pickup_id").agg(latest).select("_row.*")
+    span = once.agg(F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded"))
+    return store.merge(once, "pickup_id", lambda rows: rows.agg(latest).select("bucket", "_row.*"), log=span)

@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.operators.assignment import assign_clusters
+from fairsketch.operators.point_stats import point_stats
 from fairsketch.sources.literals import literal_frame
+from fairsketch.workspace import written
 
 Centers = Sequence[Sequence[float]]
 
@@ -117,33 +119,14 @@ def cluster_composition(points: DataFrame, centers: Centers, label_a: str = "A",
     )
 
 
-def _stat_columns(dim: int) -> list[Column]:
-    cols = [F.count("*").alias("n")]
-    for t in range(dim):
-        cols.append(F.avg(F.col("point")[t]).alias(f"_m{t}"))
-        cols.append(F.var_pop(F.col("point")[t]).alias(f"_v{t}"))
-    return cols
-
-
-def _mean_and_sse(dim: int) -> list[Column]:
-    mean = F.array(*[F.col(f"_m{t}") for t in range(dim)]).alias("mean")
-    sse = F.col("n") * sum((F.col(f"_v{t}") for t in range(1, dim)), F.col("_v0"))
-    return [mean, sse.alias("sse")]
-
-
 def cluster_group_stats(points: DataFrame, centers: Centers, grp_col: str = "grp") -> DataFrame:
     """``cluster, grp, n, mean, sse`` per (cluster, label) pair with points.
 
-    ``sse`` is the sum of squared distances to the pair's mean, computed as
-    ``n * sum_t var_pop(x_t)`` so tight data far from the origin keeps its digits.
+    ``sse`` is the sum of squared distances to the pair's mean. Points that have no cluster
+    are left out.
     """
-    dim = len(centers[0])
-    return (
-        assign_clusters(points, centers)
-        .groupBy("cluster", grp_col)
-        .agg(*_stat_columns(dim))
-        .select("cluster", grp_col, "n", *_mean_and_sse(dim))
-    )
+    assigned = assign_clusters(points, centers).where(F.col("cluster").isNotNull())
+    return point_stats(assigned, ["cluster", grp_col], len(centers[0]))
 
 
 def cluster_fairness_profile(points: DataFrame, centers: Centers, label_a: str = "A", label_b: str = "B") -> DataFrame:
@@ -155,7 +138,6 @@ def cluster_fairness_profile(points: DataFrame, centers: Centers, label_a: str =
     its mean. Only A and B points are used. The heavy work is one aggregation to at
     most 2K rows; the shares and the per-cluster pivot run on those rows.
     """
-    dim = len(centers[0])
     stats = cluster_group_stats(points.where(F.col("grp").isin(label_a, label_b)), centers)
     by_cluster = stats.groupBy("cluster").agg(
         *[
@@ -194,12 +176,12 @@ def _everything():
 def farthest_points(points: DataFrame, centers: Centers, k: int, keep: Sequence[str] = ("pickup_id", "grp")) -> DataFrame:
     """Points whose cost is at least the k-th largest cost (ties can give more rows).
 
-    The threshold is a scalar subquery over a bounded top-k, so no task ever holds
-    more than k costs of another task.
+    The costs are written once. The threshold is a scalar subquery over a bounded top-k of
+    them, so no task ever holds more than k costs of another task.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    assigned = assign_clusters(points, centers).select(*keep, "cluster", "sq_dist")
+    assigned = written(assign_clusters(points, centers).select(*keep, "cluster", "sq_dist"), "point_costs")
     kth = assigned.select("sq_dist").orderBy(F.desc("sq_dist")).limit(k).agg(F.min("sq_dist"))
     return assigned.where(F.col("sq_dist") >= kth.scalar())
 

@@ -17,6 +17,7 @@ before it is broadcast; beyond the limit the join is left to the planner.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,23 +148,24 @@ def _maybe_broadcast(df: DataFrame, rows_bound: int) -> DataFrame:
     return F.broadcast(df) if rows_bound <= BROADCAST_CELL_LIMIT else df
 
 
-def residue_estimates(residues: DataFrame, sketch: DataFrame, specs: Sequence[SketchSpec]) -> DataFrame:
-    """``spec_id, r, est_cm, est_cs`` for each distinct residue ``r`` (all specs share one prime)."""
-    return cell_estimates(residues, "r", ["r"], sketch, specs)
+def residue_estimates(residues: DataFrame, sketch: DataFrame, specs: Sequence[SketchSpec],
+                      roles: Sequence[str] = ("cm", "cs")) -> DataFrame:
+    """``spec_id, r, est_<role>`` for each distinct residue ``r`` (all specs share one prime)."""
+    return cell_estimates(residues, "r", ["r"], sketch, specs, roles)
 
 
 def cell_estimates(df: DataFrame, value_col: str, keys: Sequence[str], sketch: DataFrame,
-                   specs: Sequence[SketchSpec]) -> DataFrame:
-    """``spec_id, *keys, est_cm, est_cs``: estimates of ``value_col`` for each row of ``df``.
+                   specs: Sequence[SketchSpec], roles: Sequence[str] = ("cm", "cs")) -> DataFrame:
+    """``spec_id, *keys, est_<role>``: estimates of ``value_col`` for each row of ``df``.
 
-    Each row is expanded into its D cells per spec and role and joined once to the
-    sketch, whose size is bounded by the specs' 2 x D x W cells.
+    Each row is expanded into its D cells per spec and wanted role and joined once to the
+    sketch, whose size is bounded by the specs' D x W cells per role.
     """
     hashed = hashed_rows(df, specs, value_col, list(keys))
-    cells = _role_cells(hashed, ("cm", "cs"), keys, None).withColumnRenamed("v", "sign")
+    cells = _role_cells(hashed, roles, keys, None).withColumnRenamed("v", "sign")
     table = sketch.select("spec_id", "role", "row_id", "bucket", "counter")
     joined = cells.join(
-        _maybe_broadcast(table, 2 * sum(s.cells for s in specs)), ["spec_id", "row_id", "role", "bucket"], "left"
+        _maybe_broadcast(table, len(roles) * sum(s.cells for s in specs)), ["spec_id", "row_id", "role", "bucket"], "left"
     )
     counter = F.coalesce(F.col("counter"), F.lit(0))
     is_cm = F.col("role") == "cm"
@@ -173,10 +175,11 @@ def cell_estimates(df: DataFrame, value_col: str, keys: Sequence[str], sketch: D
     per_row = [
         F.max(F.when(~is_cm & (F.col("row_id") == i), F.col("sign") * counter)).alias(f"_v{i}") for i in range(depth)
     ]
-    agg = joined.groupBy("spec_id", *keys).agg(F.min(F.when(is_cm, counter)).cast("bigint").alias("est_cm"), *per_row)
-    return agg.select(
-        "spec_id", *keys, "est_cm", median_of(F.array(*[F.col(f"_v{i}") for i in range(depth)])).alias("est_cs")
-    )
+    least = F.min(F.when(is_cm, counter)).cast("bigint").alias("est_cm")
+    agg = joined.groupBy("spec_id", *keys).agg(*([least] if "cm" in roles else []), *(per_row if "cs" in roles else []))
+    estimates = {"cm": lambda: F.col("est_cm"),
+                 "cs": lambda: median_of(F.array(*[F.col(f"_v{i}") for i in range(depth)])).alias("est_cs")}
+    return agg.select("spec_id", *keys, *[estimates[role]() for role in roles])
 
 
 def median_of(values: Column) -> Column:
@@ -191,12 +194,12 @@ def median_of(values: Column) -> Column:
 
 def estimate_frequencies(freqs: DataFrame, sketch: DataFrame, specs: Sequence[SketchSpec],
                          item_col: str = "item", keep: Sequence[str] = ("freq",),
-                         by_residue: bool = True) -> DataFrame:
-    """``item, spec_id, *keep, est_cm, est_cs`` for every row of ``freqs`` and spec.
+                         by_residue: bool = True, roles: Sequence[str] = ("cm", "cs")) -> DataFrame:
+    """``item, spec_id, *keep, est_<role>`` for every row of ``freqs`` and spec.
 
     ``est_cm`` is the least Count-Min counter over the D rows; ``est_cs`` the median over
     rows of sign times Count Sketch counter (the mean of the middle two for even D).
-    ``sketch`` is a table from :func:`build_sketches` holding both roles.
+    ``sketch`` is a table from :func:`build_sketches` holding the wanted ``roles``.
 
     Items congruent modulo p share their cells. With ``by_residue`` (for large key sets)
     estimates are computed once per distinct residue (at most p of them) and joined
@@ -207,20 +210,38 @@ def estimate_frequencies(freqs: DataFrame, sketch: DataFrame, specs: Sequence[Sk
     keep = list(keep)
     keys = freqs.select(F.col(item_col).alias("item"), *keep)
     if not by_residue:
-        return cell_estimates(keys, "item", ["item", *keep], sketch, specs).select(
-            "item", "spec_id", *keep, "est_cm", "est_cs"
+        return cell_estimates(keys, "item", ["item", *keep], sketch, specs, roles).select(
+            "item", "spec_id", *keep, *[f"est_{role}" for role in roles]
         )
     parts = []
     for p in _primes(specs):
         group = [s for s in specs if s.prime == p]
         keyed = keys.withColumn("r", residue(F.col("item"), p))
-        est = residue_estimates(keyed.select("r").distinct(), sketch, group)
+        est = residue_estimates(keyed.select("r").distinct(), sketch, group, roles)
         joined = keyed.join(_maybe_broadcast(est, p * len(group)), "r")
-        parts.append(joined.select("item", "spec_id", *keep, "est_cm", "est_cs"))
-    out = parts[0]
-    for extra in parts[1:]:
-        out = out.unionByName(extra)
-    return out
+        parts.append(joined.select("item", "spec_id", *keep, *[f"est_{role}" for role in roles]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def errors_over_all_items(freqs: DataFrame, sketch: DataFrame, specs: Sequence[SketchSpec]) -> DataFrame:
+    """Per spec: ``n, avg_rel_err_cm, avg_rel_err_cs`` over every row of ``item, freq``.
+
+    Items with the same residue and count have the same error. They are counted together
+    before anything is expanded by spec.
+    """
+    parts = []
+    for p in _primes(specs):
+        group = [s for s in specs if s.prime == p]
+        alike = freqs.groupBy(residue(F.col("item"), p).alias("r"), "freq").agg(F.count("*").alias("alike"))
+        est = residue_estimates(alike.select("r").distinct(), sketch, group)
+        parts.append(alike.join(_maybe_broadcast(est, p * len(group)), "r").drop("r"))
+
+    def mean_error(role: str) -> Column:
+        error = F.abs(F.col("freq") - F.col(f"est_{role}")) / F.col("freq")
+        return (F.sum(F.col("alike") * error) / F.sum("alike")).alias(f"avg_rel_err_{role}")
+
+    errors = reduce(DataFrame.unionByName, parts).groupBy("spec_id")
+    return errors.agg(F.sum("alike").alias("n"), mean_error("cm"), mean_error("cs"))
 
 
 def _tagged(sketch: DataFrame, spec: SketchSpec, role: str) -> DataFrame:
@@ -229,13 +250,13 @@ def _tagged(sketch: DataFrame, spec: SketchSpec, role: str) -> DataFrame:
 
 def count_min_estimate(freqs: DataFrame, sketch: DataFrame, spec: SketchSpec) -> DataFrame:
     """``item, estimate``: least Count-Min counter of each item (never below its count)."""
-    est = estimate_frequencies(freqs, _tagged(sketch, spec, "cm"), [spec], keep=())
+    est = estimate_frequencies(freqs, _tagged(sketch, spec, "cm"), [spec], keep=(), roles=("cm",))
     return est.select("item", F.col("est_cm").alias("estimate"))
 
 
 def count_sketch_estimate(freqs: DataFrame, sketch: DataFrame, spec: SketchSpec) -> DataFrame:
     """``item, estimate``: median over rows of sign times Count Sketch counter."""
-    est = estimate_frequencies(freqs, _tagged(sketch, spec, "cs"), [spec], keep=())
+    est = estimate_frequencies(freqs, _tagged(sketch, spec, "cs"), [spec], keep=(), roles=("cs",))
     return est.select("item", F.col("est_cs").alias("estimate"))
 
 

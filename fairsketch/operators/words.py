@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairsketch.functions.words import split_words
@@ -73,6 +73,17 @@ def corpus_stats(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def word_document_frequency(docs: DataFrame) -> DataFrame:
-    """``word, n_docs, freq``: documents containing each word and its total count."""
-    per_doc = document_word_counts(docs)
-    return per_doc.groupBy("word").agg(F.count("*").alias("n_docs"), F.sum("freq").cast("bigint").alias("freq"))
+    """``word, n_docs, freq``: documents containing each word and its total count.
+
+    ``docs`` has one row per document. Each gives its words and, apart, its distinct words,
+    so one aggregation by word with map-side combining counts both.
+    """
+    words = split_words(F.col("text"))
+
+    def marked(words: Column, first: bool) -> Column:
+        return F.transform(words, lambda word: F.struct(word.alias("word"), F.lit(first).alias("first")))
+
+    seen = docs.select(F.inline(F.concat(marked(words, False), marked(F.array_distinct(words), True))))
+    return seen.groupBy("word").agg(
+        F.count_if(F.col("first")).alias("n_docs"), F.count_if(~F.col("first")).alias("freq")
+    )

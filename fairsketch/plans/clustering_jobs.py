@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from fairsketch.functions.geometry import nearest_center
 from fairsketch.functions.timeparts import utc_date
 from fairsketch.operators import kmeans as km
-from fairsketch.operators.audit import compare_clusterings
+from fairsketch.operators.audit import compare_clusterings, scores
 from fairsketch.operators import objectives as obj
 from fairsketch.operators.assignment import assign_clusters
 from fairsketch.operators.seeding import first_k_centers, kmeans_ml, kmeans_parallel_centers
+from fairsketch.sources.literals import literal_frame
 from fairsketch.sources.params import centers_of_set
 from fairsketch.sources.pickups import clean_pickups, labelled_ab, pickup_drop_counts
 from fairsketch.sources.point_csv import points_as_csv_lines, write_csv_lines
@@ -219,20 +220,13 @@ def kmeans_k_sweep(spark: SparkSession, tables_dir: str, set_ids: tuple[int, ...
                    iterations: int = 5) -> DataFrame:
     """Per number of clusters: ``k, delta, cost_a, cost_b, phi`` after Lloyd k-means."""
     pts = labelled_ab(clean_points(spark, tables_dir)).select("point", "grp")
-    rows = []
+    starts = {str(sid): _centers(spark, tables_dir, sid) for sid in set_ids}
     with km.persisted(pts) as cached:
-        for sid in set_ids:
-            start = _centers(spark, tables_dir, sid)
-            final = km.kmeans_lloyd(cached, start, iterations)
-            rows.append(
-                obj.cost_summary(assign_clusters(pts, final)).select(
-                    F.lit(len(start)).alias("k"), "delta", "cost_a", "cost_b", "phi"
-                )
-            )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        found = scores(cached, {sid: km.kmeans_lloyd(cached, start, iterations) for sid, start in starts.items()})
+    names = ["delta", "cost_a", "cost_b", "phi"]
+    none = {"delta": None, "cost_a": 0.0, "cost_b": 0.0, "phi": 0.0}
+    rows = [(len(start), *(found.get(sid, none)[c] for c in names)) for sid, start in starts.items()]
+    return literal_frame(spark, rows, ["k", *names], ["int", *["double"] * 4])
 
 
 # ---------------------------------------------------------------- point files

@@ -2,7 +2,7 @@
 
 Loads are contiguous ranges of the feed's batch ids (for item counts) or of the
 pickups' load times (for points), applied in order. Each merge is one keyed
-aggregation of the stored table and the load, written as a new committed version.
+aggregation of the load and the buckets it touches, written as a new committed version.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def item_counts_upsert(spark: SparkSession, tables_dir: str, store_dir: str | No
     its = feed_items(spark, tables_dir).select("batch_id", "item")
     for lo, hi in _bounds(its, "batch_id", loads):
         merge_item_counts(store, its.where((F.col("batch_id") >= lo) & (F.col("batch_id") < hi)))
-    out = store.read("data")
+    out = store.read()
     return out if out is not None else spark.createDataFrame([], "item bigint, freq bigint, last_batch bigint")
 
 
@@ -50,7 +50,7 @@ def pickup_points_upsert(spark: SparkSession, tables_dir: str, store_dir: str |
     micros = F.unix_micros(F.col("loaded_at"))
     for lo, hi in _bounds(raw, micros, loads):
         merge_pickups(store, raw.where((micros >= lo) & (micros < hi)))
-    out = store.read("data")
+    out = store.read()
     if out is None:
         return raw.limit(0)
     return out

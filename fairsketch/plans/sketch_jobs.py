@@ -16,6 +16,7 @@ from fairsketch.plans.item_jobs import items
 from fairsketch.sources.literals import literal_frame
 from fairsketch.sources.params import SketchSpec, load_sketch_specs
 from fairsketch.sources.tables import read_table
+from fairsketch.workspace import written
 
 
 def specs(spark: SparkSession, tables_dir: str, spec_ids: list[int]) -> list[SketchSpec]:
@@ -24,6 +25,11 @@ def specs(spark: SparkSession, tables_dir: str, spec_ids: list[int]) -> list[Ske
     )
 
 
+def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``item, freq`` of the feed, written once: the jobs below build a sketch from it and query the sketch with it."""
+    return written(fq.item_frequencies(items(spark, tables_dir)), "item_histogram")
+
+
 def count_min_build(spark: SparkSession, tables_dir: str, spec_id: int = 11) -> DataFrame:
     """``row_id, bucket, counter``: the Count-Min sketch of the feed."""
     (spec,) = specs(spark, tables_dir, [spec_id])
@@ -45,7 +51,7 @@ def count_min_by_feed(spark: SparkSession, tables_dir: str, spec_id: int = 11) -
 def count_min_estimate(spark: SparkSession, tables_dir: str, spec_id: int = 11) -> DataFrame:
     """``item, estimate``: the Count-Min estimate of every distinct item."""
     (spec,) = specs(spark, tables_dir, [spec_id])
-    freqs = fq.item_frequencies(items(spark, tables_dir))
+    freqs = histogram(spark, tables_dir)
     sketch = sk.count_min_build(freqs, spec, weight_col="freq")
     return sk.count_min_estimate(freqs, sketch, spec)
 
@@ -53,14 +59,14 @@ def count_min_estimate(spark: SparkSession, tables_dir: str, spec_id: int = 11)
 def count_sketch_estimate(spark: SparkSession, tables_dir: str, spec_id: int = 4) -> DataFrame:
     """``item, estimate``: the Count Sketch estimate of every distinct item."""
     (spec,) = specs(spark, tables_dir, [spec_id])
-    freqs = fq.item_frequencies(items(spark, tables_dir))
+    freqs = histogram(spark, tables_dir)
     sketch = sk.count_sketch_build(freqs, spec, weight_col="freq")
     return sk.count_sketch_estimate(freqs, sketch, spec)
 
 
 def _histogram_and_sketch(spark, tables_dir, sp: list[SketchSpec], roles=("cm", "cs")):
     """The exact histogram and the sketches built from it, so the feed is parsed once."""
-    freqs = fq.item_frequencies(items(spark, tables_dir))
+    freqs = histogram(spark, tables_dir)
     return freqs, sk.build_sketches(freqs, sp, roles=roles, weight_col="freq")
 
 
@@ -95,8 +101,7 @@ def sketch_error_all_items(spark: SparkSession, tables_dir: str,
     over every distinct item."""
     sp = specs(spark, tables_dir, list(spec_ids))
     freqs, sketch = _histogram_and_sketch(spark, tables_dir, sp)
-    est = sk.estimate_frequencies(freqs, sketch, sp)
-    return sk.relative_errors(est).join(_shape(spark, sp), "spec_id").select(
+    return sk.errors_over_all_items(freqs, sketch, sp).join(_shape(spark, sp), "spec_id").select(
         "spec_id", "width", "depth", F.col("n").alias("n_distinct"), "avg_rel_err_cm", "avg_rel_err_cs"
     )
 
@@ -124,6 +129,6 @@ def sketch_frequent_items(spark: SparkSession, tables_dir: str, spec_id: int = 1
     """``item, est_cm, freq`` of items whose Count-Min estimate reaches ``share`` of the feed."""
     sp = specs(spark, tables_dir, [spec_id])
     freqs, sketch = _histogram_and_sketch(spark, tables_dir, sp, roles=("cm",))
-    est = sk.estimate_frequencies(freqs, sketch, sp)
+    est = sk.estimate_frequencies(freqs, sketch, sp, roles=("cm",))
     n = freqs.agg(F.sum("freq")).scalar()
     return est.where(F.col("est_cm") >= F.lit(share) * n).select("item", "est_cm", "freq")

@@ -13,6 +13,8 @@ from fairsketch.operators import kmeans as km
 from fairsketch.operators import objectives as obj
 from fairsketch.operators import sketches as sk
 from fairsketch.operators import words as wd
+from fairsketch.operators.point_stats import COLUMN_DIMENSIONS, point_stats
+from fairsketch.operators.topk import rank_desc
 from fairsketch.sources.params import SketchSpec
 from fairsketch.sources.synthetic import generate_points
 
@@ -219,3 +221,28 @@ def test_lines_of_any_width(spark):
     out = ingest_point_lines(spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string"))
     assert [(r.line_id, len(r.point), r.grp) for r in out.points.collect()] == [(1, 10_000, "A")]
     assert {r.line_id: r.reason for r in out.rejected.collect()} == {2: "non_numeric_coordinate", 3: "dimension_mismatch"}
+
+
+def test_ranks_count_tied_rows(spark):
+    df = spark.createDataFrame([("a", 9), ("b", 7), ("c", 7), ("d", 5), ("e", 5), ("f", None)], "item string, freq int")
+    assert {(r["item"], r["rank"]) for r in rank_desc(df, "freq", 3).collect()} == {("a", 1), ("b", 2), ("c", 2)}
+    assert {(r["item"], r["rank"]) for r in rank_desc(df, "freq", 9).collect()} == {
+        ("a", 1), ("b", 2), ("c", 2), ("d", 4), ("e", 4)
+    }
+
+
+def test_document_frequency_counts_a_document_once_per_word(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (2, "a"), (3, ""), (4, None)], "doc_id int, text string")
+    got = {tuple(r) for r in wd.word_document_frequency(docs).collect()}
+    assert {r for r in got if r[0]} == {("a", 2, 3), ("b", 1, 1)}
+
+
+@pytest.mark.parametrize("dim", [2, COLUMN_DIMENSIONS, COLUMN_DIMENSIONS + 1, 300])
+def test_point_stats_at_any_dimension(spark, dim):
+    # x and x + 2 in every coordinate: mean x + 1, each point at squared distance dim from it
+    rows = [("g", [1e6 + t for t in range(dim)]), ("g", [1e6 + t + 2.0 for t in range(dim)]), ("h", [5.0] * dim)]
+    df = spark.createDataFrame(rows, "grp string, point array<double>")
+    got = {r["grp"]: r for r in point_stats(df, ["grp"], dim).collect()}
+    assert got["g"]["n"] == 2 and got["g"]["mean"] == pytest.approx([1e6 + t + 1 for t in range(dim)])
+    assert got["g"]["sse"] == pytest.approx(2 * dim) and got["h"]["sse"] == 0
+    assert point_stats(df, ["grp"], dim, scatter=False).columns == ["grp", "n", "mean"]

@@ -118,15 +118,30 @@ def test_item_counts_merge_ignores_replayed_batches(spark, tables, scratch):
     first = items.where(F.col("batch_id") < 4000)
     merge_item_counts(store, first)
     merge_item_counts(store, items.where(F.col("batch_id") >= 4000))
-    before = store.read("data").collect()
+    before = store.read().collect()
     merge_item_counts(store, first)  # a replayed load
-    ok, why = same_rows(store.read("data").collect(), before)
+    ok, why = same_rows(store.read().collect(), before)
     assert ok, why
     want = duck.rows(duck.connect(tables), "WITH " + _items_cte() + " SELECT item, count(*), max(batch_id) FROM items GROUP BY item")
     ok, why = same_rows(before, want)
     assert ok, why
 
 
+def test_a_small_load_rewrites_only_its_buckets(spark, scratch):
+    store = VersionedTable(spark, f"{scratch}/counts")
+    merge_item_counts(store, spark.range(1000).select(F.lit(1).cast("bigint").alias("batch_id"), F.col("id").alias("item")))
+    load = spark.createDataFrame([(2, 7), (2, 7), (2, 5000)], "batch_id bigint, item bigint")
+    assert merge_item_counts(store, load) == 2
+    places = store.places()
+    assert len(places) == 64 and 1 <= sum(v == 2 for v in places.values()) <= 2
+    got = {r["item"]: (r["freq"], r["last_batch"]) for r in store.read().collect()}
+    assert len(got) == 1001 and got[7] == (3, 2) and got[5000] == (1, 2) and got[8] == (1, 1)
+    assert merge_item_counts(store, load) == 2
+    assert store.read(version=1).count() == 1000
+    with pytest.raises(ValueError, match="buckets"):
+        VersionedTable(spark, store.path, buckets=8).read()
+
+
 def _items_cte():
     from fairsketch.plans.oracle_sql import sql_text
 
@@ -138,16 +153,16 @@ def test_pickup_merge_survives_a_failed_load(spark, tables, scratch):
     raw = read_table(spark, tables, "pickups")
     store = VersionedTable(spark, f"{scratch}/pickups")
     merge_pickups(store, raw.where(F.dayofmonth("loaded_at") < 5))
-    good = store.read("data").collect()
+    good = store.read().collect()
     bad = raw.select("*", F.lit(None).alias("_x")).where(F.dayofmonth("loaded_at") >= 5).withColumn(
         "lat", F.when(F.col("pickup_id") % 7 == 0, F.raise_error("load failed")).otherwise(F.col("lat"))
     )
     with pytest.raises(Exception):
         merge_pickups(store, bad)
-    ok, why = same_rows(store.read("data").collect(), good)
+    ok, why = same_rows(store.read().collect(), good)
     assert ok, why
     merge_pickups(store, raw.where(F.dayofmonth("loaded_at") >= 5))
-    ok, why = same_rows(store.read("data").collect(), mj.pickup_points_upsert(spark, tables).collect())
+    ok, why = same_rows(store.read().collect(), mj.pickup_points_upsert(spark, tables).collect())
     assert ok, why
 
 

@@ -12,7 +12,9 @@ from fairsketch.plans import item_jobs as ij
 from fairsketch.plans import sketch_jobs as kj
 from fairsketch.plans import stream_jobs as sj
 from fairsketch.plans import clustering_jobs as cj
+from fairsketch.sources.documents import read_documents
 from fairsketch.sources.tables import read_table
+from fairsketch.streaming.sources import read_item_lines
 from tests.compare import same_rows
 
 SCALE = "sf0.001"
@@ -230,3 +232,20 @@ def test_gate_with_batches_in_any_order(spark, scratch, threshold, admitted):
 def test_gated_jobs_read_a_feed_of_many_files_in_steps(spark, tables, feed_parts, scratch):
     sj.take_until_threshold(spark, tables, threshold=2500, run_dir=scratch, source=feed_parts)
     assert len([n for n in os.listdir(f"{scratch}/checkpoint/commits") if n.isdigit()]) > 1
+
+
+def test_stream_of_text_lines(spark, scratch):
+    for name, text in (("a.txt", "7\n-3\nnone\n"), ("b.txt", "7\n\n")):
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(text)
+    lines = read_item_lines(spark, "text", path=scratch, maxFilesPerTrigger=1)
+    query = lines.writeStream.format("memory").queryName("text_lines").trigger(availableNow=True).start()
+    query.awaitTermination()
+    got = [tuple(r) for r in spark.table("text_lines").collect()]
+    assert sorted(got) == [("", None), ("-3", -3), ("7", 7), ("7", 7), ("none", None)]
+
+
+def test_text_files_as_documents(spark, scratch):
+    with open(f"{scratch}/docs.txt", "w") as file:
+        file.write("one two\n\nthree\n")
+    assert sorted(r["text"] for r in read_documents(spark, scratch, partitions=2).collect()) == ["", "one two", "three"]
