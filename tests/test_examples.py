@@ -246,3 +246,14 @@ def test_point_stats_at_any_dimension(spark, dim):
     assert got["g"]["n"] == 2 and got["g"]["mean"] == pytest.approx([1e6 + t + 1 for t in range(dim)])
     assert got["g"]["sse"] == pytest.approx(2 * dim) and got["h"]["sse"] == 0
     assert point_stats(df, ["grp"], dim, scatter=False).columns == ["grp", "n", "mean"]
+
+
+def test_error_over_all_items_is_the_mean_of_their_errors(spark, sketch_items):
+    freqs = fq.item_frequencies(sketch_items)
+    sketch = sk.build_sketches(freqs, [SPEC], weight_col="freq")
+    rows = sk.estimate_frequencies(freqs, sketch, [SPEC]).collect()
+    got = sk.errors_over_all_items(freqs, sketch, [SPEC]).first()
+    assert got["n"] == len(rows)
+    for role in ("cm", "cs"):
+        want = sum(abs(r["freq"] - r[f"est_{role}"]) / r["freq"] for r in rows) / len(rows)
+        assert got[f"avg_rel_err_{role}"] == pytest.approx(want)
