@@ -8,14 +8,15 @@ of their similarity from all registers, then, if that comes near, on the full se
 
 Equal sets become one node before anything is compared. Within a bucket of nodes that share
 a band, all are compared with one leader, the node that meets most others over all bands,
-which in a large group of edited copies is the text they come from. A second turn takes other
-leaders, different ones for each band, and compares only nodes that no link connects to them
-yet. So a bucket of any size costs a comparison for each member and turn, not one for each pair.
+which in a large group of edited copies is the text they come from. Further turns take other
+leaders, different ones for each band, and compare only nodes that no link connects to them
+yet, until a turn finds no link. So a bucket of any size costs a comparison for each member and turn, not one for each pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,6 @@ BASE, RATE, LARGEST = 1.001, 20.0, 65535
 #: Pairs whose estimate lies this far below the wanted similarity aren't compared in full:
 #: about five standard errors of the estimate.
 SLACK = 0.2
-TURNS = 2
 _SEEDS = mixed(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64)).reshape(2, REGISTERS) | np.uint64(1)
 
 
@@ -213,26 +213,30 @@ def _search(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
     """Links found between nodes, as each node's component (see ``connected``)."""
     open_members = members.withColumn("root", F.col("node"))
     links = None
-    for turn in range(TURNS):
+    for turn in count():
         # Later turns favour other nodes that meet many, and other ones in each bucket.
         chance = 1 + F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), F.lit(1024)) / 2048 if turn else F.lit(1.0)
         led = open_members.groupBy("bucket").agg(
             F.max_by(F.struct("node", "root"), F.struct(F.col("met") * chance, "node")).alias("leader"),
             F.min("root").alias("low"), F.max("root").alias("high"),
         ).where("low < high")
+        led = led.select(F.negate("bucket").alias("key"), "leader")
+        open_members = open_members.withColumn("key", F.negate("bucket")).join(led, "key").drop("key")
+        if turn:  # few buckets are left, and one whose nodes are all connected stays so
+            open_members = written(open_members, "open_buckets")
+            members = open_members.select("bucket", "node", "met")
         pairs = (
-            open_members.withColumn("key", F.negate("bucket"))
-            .join(led.select(F.negate("bucket").alias("key"), "leader"), "key")
-            .where("root != leader.root")
+            open_members.where("root != leader.root")
             .select(F.col("leader.node").alias("a"), F.col("node").alias("b"))
             .distinct()
         )
         likely = _with_both(pairs, nodes, {"n": "n", "registers": "r"}).mapInArrow(_likely(percent), "a long, b long")
         near = written(_with_both(likely, sets, {"shingles": "s"}).mapInArrow(_linked(percent), "a long, b long"), "links")
+        if turn and near.isEmpty():
+            return links
         links = connected(near if links is None else links.union(near))
         roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         open_members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    return links
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
