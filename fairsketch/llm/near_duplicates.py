@@ -10,7 +10,12 @@ Equal sets become one node before anything is compared. Within a bucket of nodes
 a band, all are compared with one leader, the node that meets most others over all bands,
 which in a large group of edited copies is the text they come from. Further turns take other
 leaders, different ones for each band, and compare only nodes that no link connects to them
-yet, until a turn finds no link. So a bucket of any size costs a comparison for each member and turn, not one for each pair.
+yet, until a turn finds few links. So large groups are connected at a comparison for each member and turn, not one for each pair.
+
+The nodes of buckets that still hold pairs never compared are then searched completely: two
+sets that overlap enough share one of their rarest shingles, so all such pairs are compared
+unless links connect them already. Texts on a common template, each just below the wanted
+similarity to the others, share only the template's shingles, which aren't rare, and cost no comparison.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +42,11 @@ BASE, RATE, LARGEST = 1.001, 20.0, 65535
 #: Pairs whose estimate lies this far below the wanted similarity aren't compared in full:
 #: about five standard errors of the estimate.
 SLACK = 0.2
+#: Shingles are counted in 2**PLACES places to tell rare ones; shared places only make a shingle seem less rare.
+PLACES = 20
+#: The complete search starts after a turn that found no more links than this. Nearly as many links as
+#: that, times the size of a group, may be left, so the number doesn't grow with the input.
+FEW_LINKS = 100
 _SEEDS = mixed(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64)).reshape(2, REGISTERS) | np.uint64(1)
 
 
@@ -154,6 +165,72 @@ def _linked(percent: int):
     return run
 
 
+def _places(shingles: np.ndarray) -> np.ndarray:
+    return (mixed(shingles) >> np.uint64(64 - PLACES)).astype(np.int64)
+
+
+def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tally = np.zeros(1 << PLACES, dtype=np.int64)
+    for batch in batches:
+        for x in batch["shingles"]:
+            np.add.at(tally, _places(np.frombuffer(x.as_buffer(), dtype=np.uint64)), 1)
+    filled = np.flatnonzero(tally)
+    yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(tally[filled])], ["place", "n"])
+
+
+def _rarest(tally: Broadcast, percent: int):
+    """The shingles of each set of which a similar set must share one, rarest first.
+
+    ``left`` counts the shingles from this one on. Shingles that no other set has are left out.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, rows, left, sizes = [np.zeros(0, dtype=np.uint64)], [], [], []
+            for x in batch["shingles"]:
+                x = np.frombuffer(x.as_buffer(), dtype=np.uint64)
+                seen = tally.value[_places(x)]
+                first = np.lexsort((x, seen))[: len(x) - -(-percent * len(x) // 100) + 1]
+                shared = np.flatnonzero(seen[first] > 1)
+                shingles.append(x[first[shared]])
+                left.append(len(x) - shared)
+                rows.append(len(shared))
+                sizes.append(len(x))
+            if rows:
+                columns = [pa.array(np.repeat(batch[c].to_numpy(), rows)) for c in ("node", "root")]
+                columns += [pa.array(np.repeat(np.array(sizes), rows)), pa.array(np.concatenate(left))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(shingles).view(np.int64)), *columns], ["shingle", "node", "root", "n", "left"]
+                )
+
+    return run
+
+
+def _sharing_rare(open_nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of nodes with different roots that may be similar, by their rarest shingles."""
+    held = written(sets.join(open_nodes, "node").select("node", "root", "shingles"), "open_sets")
+    tally = np.zeros(1 << PLACES, dtype=np.int64)
+    for place, n in held.select("shingles").mapInArrow(_tallies, "place long, n long").groupBy("place").agg(F.sum("n")).toLocalIterator():
+        tally[place] = n
+    tally = held.sparkSession.sparkContext.broadcast(tally)
+    rare = held.mapInArrow(_rarest(tally, percent), "shingle long, node long, root long, n long, left long")
+    # The smaller set of a pair shares one of its very first shingles.
+    rare = written(rare.withColumn("early", F.expr(f"left * {100 + percent} >= {2 * percent} * n")), "rare_shingles")
+    roots = rare.groupBy("shingle", "root").agg(F.count("*").alias("size"), F.max("early").alias("early"))
+    main = roots.groupBy("shingle").agg(
+        F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("n_roots"), F.max("early").alias("early")
+    ).where("n_roots > 1 and early")
+    # A shingle's most frequent root may hold very many nodes; they meet only nodes of other roots.
+    rare = rare.withColumn("key", F.negate("shingle")).join(main.select(F.negate("shingle").alias("key"), "main"), "key")
+    rare = written(rare.select("shingle", "node", "root", "n", "left", "early", (F.col("root") == F.col("main")).alias("in_main")), "rare_shingles")
+    sides = F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    small = rare.where("early").select("shingle", F.col("in_main").alias("side"), *(F.col(c).alias("a_" + c) for c in ("node", "root", "n", "left")))
+    large = rare.select("shingle", F.explode(sides).alias("side"), *(F.col(c).alias("b_" + c) for c in ("node", "root", "n", "left")))
+    enough = F.expr(f"least(a_left, b_left) * {100 + percent} >= {percent} * (a_n + b_n)")
+    met = small.join(large, ["shingle", "side"]).where("a_root != b_root and a_n <= b_n").where(enough)
+    return met.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
+
+
 def _with_both(pairs: DataFrame, nodes: DataFrame, columns: dict[str, str]) -> DataFrame:
     for end, mark in (("a", "x"), ("b", "y")):
         pairs = pairs.join(nodes.select(F.col("node").alias(end), *(F.col(c).alias(mark + s) for c, s in columns.items())), end)
@@ -209,34 +286,48 @@ def near_duplicates(
     )
 
 
+def _near(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs that are similar enough."""
+    likely = _with_both(pairs, nodes, {"n": "n", "registers": "r"}).mapInArrow(_likely(percent), "a long, b long")
+    return written(_with_both(likely, sets, {"shingles": "s"}).mapInArrow(_linked(percent), "a long, b long"), "links")
+
+
 def _search(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links found between nodes, as each node's component (see ``connected``)."""
     open_members = members.withColumn("root", F.col("node"))
     links = None
     for turn in count():
         # Later turns favour other nodes that meet many, and other ones in each bucket.
-        chance = 1 + F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), F.lit(1024)) / 2048 if turn else F.lit(1.0)
+        chance = F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), F.lit(1024)) + 1 if turn else F.lit(1)
         led = open_members.groupBy("bucket").agg(
             F.max_by(F.struct("node", "root"), F.struct(F.col("met") * chance, "node")).alias("leader"),
-            F.min("root").alias("low"), F.max("root").alias("high"),
+            F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"),
         ).where("low < high")
+        if turn == 1:  # the first turn compared the only pair of these
+            led = led.where("size > 2")
         led = led.select(F.negate("bucket").alias("key"), "leader")
         open_members = open_members.withColumn("key", F.negate("bucket")).join(led, "key").drop("key")
         if turn:  # few buckets are left, and one whose nodes are all connected stays so
             open_members = written(open_members, "open_buckets")
-            members = open_members.select("bucket", "node", "met")
+            # A leader meets all others of its bucket in this turn, so it is done there.
+            members = open_members.where("node != leader.node").select("bucket", "node", "met")
         pairs = (
             open_members.where("root != leader.root")
             .select(F.col("leader.node").alias("a"), F.col("node").alias("b"))
             .distinct()
         )
-        likely = _with_both(pairs, nodes, {"n": "n", "registers": "r"}).mapInArrow(_likely(percent), "a long, b long")
-        near = written(_with_both(likely, sets, {"shingles": "s"}).mapInArrow(_linked(percent), "a long, b long"), "links")
-        if turn and near.isEmpty():
-            return links
+        near = _near(pairs, nodes, sets, percent)
+        if turn and near.count() <= FEW_LINKS:
+            break
         links = connected(near if links is None else links.union(near))
         roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         open_members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rest = open_members.where("node != leader.node")
+    uncompared = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    open_nodes = rest.join(uncompared, "bucket", "left_semi").select("node", "root").distinct()
+    if open_nodes.isEmpty():
+        return connected(links.union(near))
+    return connected(links.union(near).union(_near(_sharing_rare(open_nodes, sets, percent), nodes, sets, percent)))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,6 +53,22 @@ def test_matches_all_pairs(spark):
         assert sorted(tuple(r) for r in near_duplicates(df, k, percent).collect()) == brute(rows, k, percent)
 
 
+def test_copies_among_texts_on_a_template(spark):
+    """Made-up forms, each just below the limit to the others, and one edited copy of each."""
+    template = [f"form{k}" for k in range(220)]
+    rows = []
+    for k in range(200):
+        words = template + [f"own{k}x{j}" for j in range(21)]
+        rows.append((len(rows), " ".join(words)))
+        for at in range(222, 241, 4):
+            words[at] = f"edit{k}x{at}"
+        rows.append((len(rows), " ".join(words)))
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    want = brute(rows, 3, 85)
+    assert sum(not r[3] for r in want) == 200
+    assert sorted(tuple(r) for r in near_duplicates(df, 3, 85).collect()) == want
+
+
 def test_estimate_is_close():
     rng = np.random.default_rng(5)
     for share in (0.3, 0.6, 0.9):
