@@ -2,8 +2,10 @@
 
 Fixed limits suit one kind of text and fail another. Here every measure of a text is held
 against the quantiles of its own language and source, taken from mergeable KLL sketches:
-a text fails if a measure lies far above the middle half of its group. All work is done by
-Spark's own functions; a group of any size is sketched where its rows lie.
+a text fails if a measure lies far above the lower half of its group, which junk doesn't move
+until it makes up half of the group. Beyond that the other sources of the language hold: no
+source's limit exceeds theirs by more than a fixed amount. All work is done by Spark's own
+functions; a group of any size is sketched where its rows lie.
 """
 
 from __future__ import annotations
@@ -17,9 +19,12 @@ from fairsketch.workspace import written
 SPACE = r"[\x20\x09-\x0D]"
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of the words
-#: Measures, and by how much at least a text must exceed its group's upper quartile to fail.
+#: Measures, and by how much at least a text must exceed its group's usual range to fail.
 MEASURES = {"symbol_share": 0.02, "capital_share": 0.2, "repeat_share": 0.3, "dup_line_share": 0.5, "mark_share": 0.04}
-#: Widths of the middle half that a measure may lie above the upper quartile.
+#: By how much a source's limit may exceed the middle one of its language's sources.
+MOST_ABOVE = {"symbol_share": 0.12, "capital_share": 0.25, "repeat_share": 0.3, "dup_line_share": 0.25, "mark_share": 0.15}
+#: Widths of the usual range that a measure may lie above it. The range reaches as far above
+#: the median as the lower quartile lies below it.
 SPREAD = 6.0
 SKETCH_K = 400
 
@@ -67,8 +72,11 @@ def limits(measures: DataFrame) -> DataFrame:
     """The largest allowed value of each measure for each language and source."""
     sketches = measures.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(m, SKETCH_K).alias(m) for m in MEASURES))
     at = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
-    upper = {m: at(m, 0.75) + F.greatest(F.lit(least), SPREAD * (at(m, 0.75) - at(m, 0.25))) for m, least in MEASURES.items()}
-    return sketches.select("lang", "source", *(limit.alias(f"most_{m}") for m, limit in upper.items()))
+    half = {m: at(m, 0.5) - at(m, 0.25) for m in MEASURES}
+    own = {m: at(m, 0.5) + half[m] + F.greatest(F.lit(least), 2 * SPREAD * half[m]) for m, least in MEASURES.items()}
+    sources = sketches.select("lang", "source", *(limit.alias(m) for m, limit in own.items()))
+    usual = sources.groupBy("lang").agg(*((F.percentile_approx(m, 0.5) + more).alias(f"top_{m}") for m, more in MOST_ABOVE.items()))
+    return sources.join(usual, "lang").select("lang", "source", *(F.least(m, f"top_{m}").alias(f"most_{m}") for m in MEASURES))
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:

@@ -44,3 +44,15 @@ def test_limits_follow_the_group(spark):
     rows.append((200, text("|", 0.9), "en", "prose"))
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     assert {r.doc_id for r in judge_quality(df).collect() if not r.kept} == {200}
+
+
+def test_common_junk_stays_out(spark):
+    """Made-up junk is a third of one source and most of another."""
+    rng = random.Random(12)
+    rows = []
+    for source, junk in (("books", 0), ("news", 0), ("forum", 40), ("dump", 84)):
+        for k in range(120):
+            mark = "####" if k < junk else ""
+            rows.append((len(rows), " ".join(f"w{rng.randrange(9**6)}{mark}" for _ in range(80)), "en", source, k >= junk))
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, good boolean")
+    assert {r.doc_id: r.kept for r in judge_quality(df).collect()} == {r[0]: r[4] for r in rows}
