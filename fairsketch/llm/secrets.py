@@ -1,9 +1,10 @@
 """Find and mask secrets: known forms by rule, other random strings by a character model.
 
 Rules find assigned passwords and tokens, access keys and long hexadecimal strings. What
-they miss is judged by two first-order Markov models of characters, one of random strings and
-one of ordinary identifiers: a long string without white space is a secret if the first
-explains it better by ``MARGIN``. All work is done by Spark's own functions.
+they miss is judged by two models of characters: random strings draw each one evenly from an
+alphabet, ordinary identifiers follow a first-order Markov model learned from the texts. A long
+string without white space is a secret if the first explains it better by ``MARGIN``, however
+many keys and hashes the texts hold. All work is done by Spark's own functions.
 """
 
 from __future__ import annotations
@@ -67,43 +68,40 @@ def long_strings(found: DataFrame) -> DataFrame:
     return found.withColumn("others", others)
 
 
-def labelled_strings(found: DataFrame) -> DataFrame:
-    """Labelled samples from scanned texts: columns value and random.
-
-    Access keys and hexadecimal strings stand for random strings, long strings of letters
-    alone for ordinary identifiers.
-    """
+def ordinary_strings(found: DataFrame) -> DataFrame:
+    """Samples of ordinary identifiers from scanned texts: long strings of letters, each once."""
     words = F.filter("others", lambda o: o["value"].rlike("^[A-Za-z_-]+$"))
-    random = found.select(F.explode("keys").alias("value"), F.lit(True).alias("random"))
-    return random.union(found.select(F.explode(F.transform(words, lambda o: o["value"])), F.lit(False)))
+    return found.select(F.explode(F.transform(words, lambda o: o["value"])).alias("value"), F.lit(False).alias("random")).distinct()
 
 
 def character_model(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratios of each pair of neighbouring characters, from labelled samples.
+    """How unlikely each pair of neighbouring characters is in ordinary identifiers.
 
-    ``samples`` has columns value and random. Only the table of pair counts, at most
-    80 x 80 for each label, reaches the driver. A pair that a label never showed counts as one
-    seen half a time, so without samples every ratio is 0.
+    ``samples`` has columns value and random; random strings need no samples and are left
+    out. The result holds the negative logarithm of each second character's chance after the
+    first. Only the table of pair counts, at most 80 x 80, reaches the driver. A pair never
+    seen counts as one seen half a time.
     """
     places = F.sequence(F.lit(1), F.length("value") - 1)
-    pairs = samples.where(F.length("value") > 1).select("random", F.explode(F.transform(places, lambda i: F.substring("value", i, F.lit(2)))).alias("pair"))
-    seen = {True: {}, False: {}}
-    for r in pairs.where(F.col("pair").rlike("^[+-z]{2}$")).groupBy("random", "pair").count().collect():
-        seen[r["random"]][tuple(ord(c) - _FIRST for c in r["pair"])] = r["count"]
-    ratios = []
+    pairs = samples.where(~F.col("random") & (F.length("value") > 1)).select(F.explode(F.transform(places, lambda i: F.substring("value", i, F.lit(2)))).alias("pair"))
+    seen = {tuple(ord(c) - _FIRST for c in r["pair"]): r["count"] for r in pairs.where(F.col("pair").rlike("^[+-z]{2}$")).groupBy("pair").count().collect()}
+    model = []
     for a in range(_CODES):
-        whole = {kind: sum(pairs.get((a, b), 0) for b in range(_CODES)) + _CODES / 2 for kind, pairs in seen.items()}
-        for b in range(_CODES):
-            chance = {kind: (pairs.get((a, b), 0) + 0.5) / whole[kind] for kind, pairs in seen.items()}
-            ratios.append(log(chance[True] / chance[False]))
-    return ratios
+        whole = sum(seen.get((a, b), 0) for b in range(_CODES)) + _CODES / 2
+        model += [-log((seen.get((a, b), 0) + 0.5) / whole) for b in range(_CODES)]
+    return model
 
 
 def randomness(value: Column, model: list[float]) -> Column:
-    """How much likelier a string is random than an identifier (natural logarithm)."""
+    """How much likelier a string is random than an identifier (natural logarithm).
+
+    A random string draws every character evenly from the smallest usual alphabet that fits it.
+    """
     table = F.split(F.lit(",".join(f"{x:.4f}" for x in model)), ",").cast("array<double>")
     code = lambda i: F.ascii(F.substring(value, i, F.lit(1))) - _FIRST
-    return F.aggregate(F.sequence(F.lit(2), F.length(value)), F.lit(0.0), lambda total, i: total + table[code(i - 1) * _CODES + code(i)])
+    digits = value.rlike("[0-9]")
+    each = F.when(digits & value.rlike("^[0-9a-f]+$"), log(16)).when(digits & value.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), log(36)).otherwise(log(64))
+    return F.aggregate(F.sequence(F.lit(2), F.length(value)), F.lit(0.0), lambda total, i: total + table[code(i - 1) * _CODES + code(i)]) - each * (F.length(value) - 1)
 
 
 def scanned(docs: DataFrame) -> DataFrame:
@@ -121,11 +119,10 @@ def find_secrets(docs: DataFrame, model: list[float] | None = None, id_col: str
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     found = scanned(docs).select(
         "doc_id", "base", F.transform("others", lambda s: F.struct(s.alias("span"), _value(F.col("text"), s).alias("value"))).alias("others"),
-        F.transform(F.filter("base", lambda s: s["rank"] > 0), lambda s: _value(F.col("text"), s)).alias("keys"),
     )
     found = written(found, "strings")
     if model is None:
-        model = character_model(labelled_strings(found))
+        model = character_model(ordinary_strings(found))
     random = F.filter("others", lambda o: randomness(o["value"], model) >= MARGIN)
     return found.select("doc_id", "base", F.array_sort(F.concat("base", F.transform(random, lambda o: o["span"]))).alias("spans"))
 

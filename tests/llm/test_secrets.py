@@ -44,3 +44,17 @@ def test_random_strings_and_masks(spark):
     got = {r.doc_id: (r.n, r.m) for r in found.collect()}
     assert sum((got[k][0] == 1) == (k % 2 == 1) for k in got) >= 196
     assert sum(got[k][1] == "é see [SECRET] here" for k in got) >= 97
+
+
+def test_hashes_do_not_hide_other_keys(spark):
+    """Made-up mixed-case keys are found among many made-up hashes, by the documents' own model."""
+    rng = random.Random(10)
+    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    names = ["connection", "manager", "factory", "handler", "request", "service", "internal", "configuration"]
+    keys = ["see " + "".join(rng.choices(alphabet, k=32)) for _ in range(200)]
+    ordinary = ["call " + "".join(rng.choices(names, k=3)) for _ in range(400)]
+    hashes = [" ".join("".join(rng.choices("0123456789abcdef", k=40)) for _ in range(20)) for _ in range(300)]
+    df = spark.createDataFrame(list(enumerate(keys + ordinary + hashes)), "doc_id long, text string")
+    found = {r.doc_id for r in find_secrets(df).where("size(spans) > size(base)").collect()}
+    assert len(found & set(range(200))) >= 190
+    assert not found - set(range(200))
