@@ -29,8 +29,10 @@ from fairsketch.workspace import written
 
 CAPACITY = 4096
 END = 1
-#: Words whose ids a Python worker keeps; beyond it the store is emptied and filled anew.
-KNOWN_WORDS = 1_000_000
+#: Bytes of words and their ids that a task keeps; beyond it the store is emptied and filled anew.
+KNOWN_BYTES = 48 << 20
+#: What a word and its ids take besides their own bytes.
+_ENTRY_BYTES = 166
 #: Byte-level BPE names bytes that don't print by the characters from 256 on, in order.
 _BYTE_NAMES = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, token_ids binary, task int, task_rank long"
@@ -46,17 +48,25 @@ class WordTokens:
     def __init__(self, tokenizer: str):
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._ids: dict[bytes, bytes] = {}
+        self._bytes = 0
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         texts = [(t if b"<|" in t else t.lower()).split() for t in texts]
         words = set().union(*texts)
         new = [w for w in words if w not in self._ids]
-        if len(self._ids) + len(new) > KNOWN_WORDS:
-            self._ids, new = {}, list(words)
+        if self._bytes > KNOWN_BYTES:
+            self.forget()
+            new = list(words)
+        known = len(self._ids)
         self._learn(new)
+        self._bytes += (len(self._ids) - known) * _ENTRY_BYTES + sum(len(w) + len(self._ids[w]) for w in new)
         return [b"".join(map(self._ids.__getitem__, t)) for t in texts]
 
+    def forget(self) -> None:
+        """Empty the store, so that an idle worker keeps the tokenizer alone."""
+        self._ids, self._bytes = {}, 0
+
     def _learn(self, words: list[bytes]) -> None:
         stopped = [w for w in words if w[-1] in b".," and w[-2:-1].isalpha() and w[:-1].islower()]
         model, rest = self._tokenizer.model, []
@@ -79,7 +89,7 @@ class WordTokens:
 
 @cache
 def word_tokens(tokenizer: str) -> WordTokens:
-    """One store of known words for each Python worker."""
+    """One tokenizer for each Python worker."""
     return WordTokens(tokenizer)
 
 
@@ -100,6 +110,7 @@ def _cut(tokenizer, capacity: int, end: int):
                         rows.append((doc, k // width, k // 4, n, zlib.crc32(piece), piece, task, seen[n]))
                         seen[n] += 1
                 yield _batch(rows)
+        tokens.forget()
 
     return run
 
