@@ -52,21 +52,16 @@ def nearest_center(point: Column, centers: Sequence[Sequence[float]]) -> Column:
             for i, c in enumerate(centers)
         ]
         return F.when(F.size(point) == dim, pairs[0] if len(pairs) == 1 else F.least(*pairs))
-    table = F.array(
-        *[
-            F.struct(F.lit(i).alias("cluster"), F.array(*[F.lit(float(v)) for v in c]).alias("c"))
-            for i, c in enumerate(centers)
-        ]
-    )
-    dists = F.transform(
-        table,
-        lambda e: F.struct(
-            F.aggregate(
-                F.zip_with(point, e["c"], lambda x, y: (x - y) * (x - y)),
-                F.lit(0.0),
-                lambda acc, v: acc + v,
-            ).alias("sq_dist"),
-            e["cluster"].alias("cluster"),
-        ),
-    )
-    return F.when(F.size(point) == dim, F.array_min(dists))
+    table = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centers])
+    return F.when(F.size(point) == dim, nearest_in(point, table))
+
+
+def nearest_in(point: Column, centers: Column) -> Column:
+    """``struct<sq_dist double, cluster int>`` of the nearest centre in a column of centres.
+
+    ``centers`` is an array of points with as many coordinates as ``point``; the lowest place in
+    it wins ties.
+    """
+    squares = lambda c: F.zip_with(point, c, lambda x, y: (x - y) * (x - y))
+    distance = lambda c: F.aggregate(squares(c), F.lit(0.0), lambda total, v: total + v)
+    return F.array_min(F.transform(centers, lambda c, i: F.struct(distance(c).alias("sq_dist"), i.alias("cluster"))))

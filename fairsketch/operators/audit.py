@@ -39,8 +39,17 @@ def kmeans(points: DataFrame, k: int, max_iter: int, init: Centers | None = None
 def clustering_audit(points: DataFrame, k: int, max_iter: int, init: Centers | None = None,
                      seed: int = 0) -> DataFrame:
     """Train k-means and report ``cluster, center, n_a, n_b, n, delta, phi``."""
-    centers = kmeans(points, k, max_iter, init, seed)
-    return obj.cluster_audit(points, centers).select("cluster", "center", "n_a", "n_b", "n", "delta", "phi")
+    with km.persisted(points) as cached:
+        return settled_audit(cached, kmeans(cached, k, max_iter, init, seed)).select("cluster", "center", "n_a", "n_b", "n", "delta", "phi")
+
+
+def settled_audit(points: DataFrame, centers: Centers) -> DataFrame:
+    """The audit of each cluster (see ``cluster_audit``), worked out now while the points are at hand.
+
+    It has a row per centre.
+    """
+    audit = obj.cluster_audit(points, centers)
+    return points.sparkSession.createDataFrame(audit.collect(), audit.schema)
 
 
 def scores(points: DataFrame, candidates: dict[str, Centers]) -> dict[str, Row]:

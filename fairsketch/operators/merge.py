@@ -1,113 +1,82 @@
 """Keyed merges of successive loads into a stored table.
 
-A stored table is split into buckets by a hash of its key. A merge writes a new version that
-holds only the buckets its load touches, and a list of where each bucket's latest rows are.
-The list is written last and marks the version as committed, so a load that fails half-way
-leaves the previous version current and the table valid. Earlier versions stay readable.
-
-Item counts: each load is a set of feed batches; the ids of applied batches are stored
-with the counts, and a batch id applied before is skipped, so replaying a load does
-not double count. Pickups: the row with the latest ``loaded_at`` wins per pickup id,
-so late and repeated rows are absorbed.
+A stored table is a Parquet folder partitioned by a hash of its key. A merge combines the
+partitions that a load touches with the load, writes the result as an intermediate table, and
+puts it in their place by Spark's dynamic partition overwrite. Rows are shuffled by key, so a
+merge has as many tasks as its data need. A load that fails leaves the stored partitions alone.
+
+Item counts: every partition notes the last batch id merged into it, and batches up to there are
+skipped. Merging a load again changes nothing, also after a failure between two partitions.
+Pickups: the row with the latest ``loaded_at`` wins, so late and repeated rows are absorbed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsketch.workspace import committed, written
+from fairsketch.workspace import exists, written
 
+#: Partitions of a stored table. A load rewrites only those that hold one of its keys.
+BUCKETS = 64
+#: Rows of a partition that go into one file.
+FILE_ROWS = 5_000_000
 
-class VersionedTable:
-    """A folder of committed versions of a table in ``buckets`` buckets; the highest is current.
 
-    A merge rewrites a bucket in one task, so choose their number by the table's size.
-    """
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored rows with their ``bucket``, or None while there are none."""
+    return spark.read.parquet(path) if exists(spark, path) else None
+
+
+def _touched(stored: DataFrame | None, load: DataFrame) -> DataFrame | None:
+    """The stored rows of the partitions that ``load`` has rows for."""
+    if stored is None:
+        return None
+    return stored.where(F.col("bucket").isin([r["bucket"] for r in load.select("bucket").distinct().collect()]))
+
+
+def _replace(path: str, merged: DataFrame, key: str) -> None:
+    """Put ``merged`` in the place of the partitions that it has rows for."""
+    merged = written(merged, "merged")
+    files = -(-merged.count() // (BUCKETS * FILE_ROWS)) or 1
+    dealt = merged.repartition("bucket", F.pmod(F.hash(key), F.lit(files)))
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+
+
+def merge_item_counts(spark: SparkSession, path: str, items: DataFrame) -> None:
+    """Merge a load of feed items (``batch_id, item``) into the counts stored under ``path``.
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.buckets = buckets
-
-    def versions(self) -> list[int]:
-        return committed(self.spark, self.path, "v=", "buckets/_SUCCESS")
-
-    def current(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
-
-    def places(self, version: int | None = None) -> dict[int, int]:
-        """The version that holds the rows of each bucket, as of ``version`` (default: current)."""
-        version = self.current() if version is None else version
-        if version is None:
-            return {}
-        rows = self.spark.read.parquet(f"{self.path}/v={version}/buckets").collect()
-        if any(r["buckets"] != self.buckets for r in rows):
-            raise ValueError(f"{self.path} is stored in {rows[0]['buckets']} buckets, not {self.buckets}")
-        return {r["bucket"]: r["version"] for r in rows}
-
-    def read(self, version: int | None = None, only: Collection[int] | None = None) -> DataFrame | None:
-        """The table (or some of its buckets), or None while it has no rows there."""
-        places = self.places(version)
-        folders = [f"{self.path}/v={v}/data/bucket={b}" for b, v in places.items() if only is None or b in only]
-        return self.spark.read.parquet(*folders) if folders else None
-
-    def read_log(self) -> DataFrame | None:
-        """The rows logged with all committed merges."""
-        folders = [f"{self.path}/v={v}/log" for v in self.versions()]
-        return self.spark.read.parquet(*folders) if folders else None
-
-    def merge(self, load: DataFrame, key: str, combine: Callable[[GroupedData], DataFrame], log: DataFrame) -> int | None:
-        """Combine the stored rows with those of ``load``, which has the table's columns.
-
-        ``combine`` aggregates the rows of each bucket and key. ``log`` is stored with the
-        version. Returns the current version; a load without rows adds none.
-        """
-        bucket = F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int").alias("bucket")
-        load = written(load.select(bucket, "*"), "load")
-        touched = {r["bucket"] for r in load.select("bucket").distinct().collect()}
-        last = self.current()
-        if not touched:
-            return last
-        stored = self.read(last, touched)
-        rows = load if stored is None else load.unionByName(stored.select(bucket, "*"))
-        new = (last or 0) + 1
-        folder = f"{self.path}/v={new}"
-        merged = combine(rows.repartition("bucket").groupBy("bucket", key))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/data")
-        log.write.mode("overwrite").parquet(f"{folder}/log")
-        places = self.places(last) | dict.fromkeys(touched, new)
-        listed = [(b, v, self.buckets) for b, v in sorted(places.items())]
-        listed = self.spark.createDataFrame(listed, "bucket int, version int, buckets int")
-        listed.coalesce(1).write.mode("overwrite").parquet(f"{folder}/buckets")
-        return new
-
-
-def merge_item_counts(store: VersionedTable, items: DataFrame) -> int | None:
-    """Merge a load of feed items (``batch_id, item``) into the stored counts.
-
-    The stored table is ``item, freq, last_batch``; applied batch ids are logged with
-    it. Batches applied before are skipped. Returns the current version.
+    The stored table is ``item, freq, last_batch`` with ``merged_to``, the last batch id merged into
+    the partition. Loads come in ascending order of batch ids.
     """
-    applied = store.read_log()
-    fresh = items if applied is None else items.join(applied, "batch_id", "left_anti")
-    load = fresh.groupBy("item").agg(F.count("*").alias("freq"), F.max("batch_id").alias("last_batch"))
-    total = F.sum("freq").cast("bigint").alias("freq")
-    return store.merge(
-        load, "item", lambda rows: rows.agg(total, F.max("last_batch").alias("last_batch")),
-        log=fresh.select("batch_id").distinct(),
-    )
+    counts = items.groupBy("batch_id", "item").agg(F.count("*").alias("freq")).select(_bucket("item"), "*")
+    stored = stored_table(spark, path)
+    if stored is not None:
+        marks = stored.groupBy("bucket").agg(F.max("merged_to").alias("merged_to"))  # a row per partition
+        counts = counts.join(F.broadcast(marks), "bucket", "left").where("merged_to is null or batch_id > merged_to")
+    load = written(counts.select("bucket", "item", "freq", F.col("batch_id").alias("last_batch")), "load")
+    top = load.agg(F.max("last_batch")).first()[0]
+    if top is None:
+        return
+    old = _touched(stored, load)
+    rows = load if old is None else load.unionByName(old.select(load.columns))
+    merged = rows.groupBy("bucket", "item").agg(F.sum("freq").cast("bigint").alias("freq"), F.max("last_batch").alias("last_batch"))
+    _replace(path, merged.withColumn("merged_to", F.lit(top).cast("bigint")), "item")
 
 
 PICKUP_COLUMNS = ["pickup_id", "picked_at", "loaded_at", "lat", "lon", "grp", "zone"]
 
 
-def merge_pickups(store: VersionedTable, load: DataFrame) -> int | None:
+def merge_pickups(spark: SparkSession, path: str, load: DataFrame) -> None:
     """Merge a load of raw pickups: per pickup id the row with the latest ``loaded_at`` wins."""
+    load = written(load.select(_bucket("pickup_id"), *PICKUP_COLUMNS), "load")
+    if load.isEmpty():
+        return
+    old = _touched(stored_table(spark, path), load)
+    rows = load if old is None else load.unionByName(old)
     latest = F.max_by(F.struct(*PICKUP_COLUMNS), F.col("loaded_at")).alias("_row")
-    once = load.groupBy("pickup_id").agg(latest).select("_row.*")
-    span = once.agg(F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded"))
-    return store.merge(once, "pickup_id", lambda rows: rows.agg(latest).select("bucket", "_row.*"), log=span)
+    _replace(path, rows.groupBy("bucket", "pickup_id").agg(latest).select("bucket", "_row.*"), "pickup_id")

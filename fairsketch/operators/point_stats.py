@@ -18,15 +18,17 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, v: total + v)
 
 
-def point_stats(points: DataFrame, keys: Sequence[str], dim: int, scatter: bool = True) -> DataFrame:
+def point_stats(points: DataFrame, keys: Sequence[str], dim: int | None, scatter: bool = True) -> DataFrame:
     """``*keys, n, mean`` and, with ``scatter``, ``sse`` of each group of points of ``dim`` coordinates.
 
+    Without ``dim``, each group may have a number of its own.
+
     ``sse`` is the sum of squared distances to the mean, from the coordinates' variances, so
     tight data far from the origin keeps its digits.
     """
     groups = points.groupBy(*keys)
     n = F.count("*").alias("n")
-    if dim > COLUMN_DIMENSIONS:
+    if dim is None or dim > COLUMN_DIMENSIONS:
         metrics = ["mean", "variance"] if scatter else ["mean"]
         found = groups.agg(n, Summarizer.metrics(*metrics).summary(array_to_vector(F.col("point"))).alias("_s"))
         mean = vector_to_array(F.col("_s.mean"))

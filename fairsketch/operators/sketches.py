@@ -167,19 +167,32 @@ def cell_estimates(df: DataFrame, value_col: str, keys: Sequence[str], sketch: D
     joined = cells.join(
         _maybe_broadcast(table, len(roles) * sum(s.cells for s in specs)), ["spec_id", "row_id", "role", "bucket"], "left"
     )
-    counter = F.coalesce(F.col("counter"), F.lit(0))
+    joined = joined.withColumn("counter", F.coalesce(F.col("counter"), F.lit(0)))
+    return estimates_from_cells(joined, ["spec_id", *keys], max(s.depth for s in specs), roles)
+
+
+def sketch_cells(df: DataFrame, spec: SketchSpec, keep: Sequence[str], weight_col: str | None = None) -> DataFrame:
+    """``*keep, role, row_id, bucket, v``: the cells of both sketches that each row's ``item`` falls in.
+
+    ``v`` is what the row adds there: its weight (1 without ``weight_col``), in a Count Sketch with a sign.
+    """
+    columns = [*keep, *([weight_col] if weight_col else [])]
+    return _role_cells(hashed_rows(df, [spec], "item", columns), ("cm", "cs"), keep, weight_col).drop("spec_id")
+
+
+def estimates_from_cells(cells: DataFrame, keys: Sequence[str], depth: int, roles: Sequence[str] = ("cm", "cs")) -> DataFrame:
+    """``*keys, est_<role>`` from the counters (and signs) of the cells that each key falls in."""
     is_cm = F.col("role") == "cm"
-    depth = max(s.depth for s in specs)
     # The D signed Count Sketch counters become D columns of one hash aggregation; the
     # median is then taken from that short array, row by row.
     per_row = [
-        F.max(F.when(~is_cm & (F.col("row_id") == i), F.col("sign") * counter)).alias(f"_v{i}") for i in range(depth)
+        F.max(F.when(~is_cm & (F.col("row_id") == i), F.col("sign") * F.col("counter"))).alias(f"_v{i}") for i in range(depth)
     ]
-    least = F.min(F.when(is_cm, counter)).cast("bigint").alias("est_cm")
-    agg = joined.groupBy("spec_id", *keys).agg(*([least] if "cm" in roles else []), *(per_row if "cs" in roles else []))
+    least = F.min(F.when(is_cm, F.col("counter"))).cast("bigint").alias("est_cm")
+    agg = cells.groupBy(*keys).agg(*([least] if "cm" in roles else []), *(per_row if "cs" in roles else []))
     estimates = {"cm": lambda: F.col("est_cm"),
                  "cs": lambda: median_of(F.array(*[F.col(f"_v{i}") for i in range(depth)])).alias("est_cs")}
-    return agg.select("spec_id", *keys, *[estimates[role]() for role in roles])
+    return agg.select(*keys, *[estimates[role]() for role in roles])
 
 
 def median_of(values: Column) -> Column:

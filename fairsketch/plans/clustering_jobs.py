@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fairsketch.functions.geometry import nearest_center
 from fairsketch.functions.timeparts import utc_date
 from fairsketch.operators import kmeans as km
-from fairsketch.operators.audit import compare_clusterings, scores
+from fairsketch.operators.audit import clustering_audit, compare_clusterings, init_centers, scores, settled_audit
 from fairsketch.operators import objectives as obj
 from fairsketch.operators.assignment import assign_clusters
 from fairsketch.operators.seeding import first_k_centers, kmeans_ml, kmeans_parallel_centers
@@ -22,6 +22,7 @@ from fairsketch.sources.params import centers_of_set
 from fairsketch.sources.pickups import clean_pickups, labelled_ab, pickup_drop_counts
 from fairsketch.sources.point_csv import points_as_csv_lines, write_csv_lines
 from fairsketch.sources.point_files import file_family, ingest_point_lines
+from fairsketch.sources.synthetic import generate_points
 from fairsketch.sources.tables import read_table
 from fairsketch.workspace import new_run_dir
 
@@ -144,8 +145,8 @@ def fairness_audit(spark: SparkSession, tables_dir: str, set_id: int = 1, iterat
     training and in ``delta``; ``n`` and ``phi`` use the A and B points.
     """
     pts = clean_points(spark, tables_dir).select("point", "grp")
-    final = km.kmeans_lloyd(pts, _centers(spark, tables_dir, set_id), iterations)
-    return obj.cluster_audit(pts, final).select("cluster", "center", "n_a", "n_b", "n", "delta", "phi")
+    start = _centers(spark, tables_dir, set_id)
+    return clustering_audit(pts, len(start), iterations, start)
 
 
 def kmeans_lloyd(spark: SparkSession, tables_dir: str, set_id: int = 3, iterations: int = 10) -> DataFrame:
@@ -183,8 +184,7 @@ def fair_step(spark: SparkSession, tables_dir: str, set_id: int = 1) -> DataFram
     return obj.centers_frame(spark, km.fair_step(pts, _centers(spark, tables_dir, set_id)))
 
 
-def _fair_rows(points: DataFrame, centers) -> DataFrame:
-    return obj.cluster_audit(points, centers).select("cluster", "center", "n_a", "n_b", "cost_a", "cost_b")
+FAIR_COLUMNS = ["cluster", "center", "n_a", "n_b", "cost_a", "cost_b"]
 
 
 def fair_kmeans(spark: SparkSession, tables_dir: str, set_id: int = 1, iterations: int = 5,
@@ -197,17 +197,18 @@ def fair_kmeans(spark: SparkSession, tables_dir: str, set_id: int = 1, iteration
     """
     pts = labelled_ab(clean_points(spark, tables_dir)).select("point", "grp")
     store = km.StepStore(spark, state_dir or new_run_dir(spark, "fair_kmeans"))
-    final = km.fair_kmeans(pts, _centers(spark, tables_dir, set_id), iterations, store)
-    return _fair_rows(pts, final)
+    start = _centers(spark, tables_dir, set_id)
+    with km.persisted(pts) as cached:
+        return settled_audit(cached, km.fair_kmeans(cached, start, iterations, store)).select(FAIR_COLUMNS)
 
 
 def fair_kmeans_default_seeding(spark: SparkSession, tables_dir: str, k: int = 4, iterations: int = 5,
                                 seed: int = 0) -> DataFrame:
     """Fair Lloyd k-means seeded by k-means||: ``cluster, center, n_a, n_b, cost_a, cost_b``."""
     pts = labelled_ab(clean_points(spark, tables_dir)).select("point", "grp")
-    seeds = kmeans_parallel_centers(pts, k, seed)
-    final = km.fair_kmeans(pts, seeds, iterations)
-    return _fair_rows(pts, final)
+    with km.persisted(pts) as cached:
+        seeds = kmeans_parallel_centers(cached, k, seed)
+        return settled_audit(cached, km.fair_kmeans(cached, seeds, iterations)).select(FAIR_COLUMNS)
 
 
 def fair_vs_standard(spark: SparkSession, tables_dir: str, set_id: int = 1, iterations: int = 5) -> DataFrame:
@@ -289,6 +290,16 @@ def fair_vs_standard_ring(spark: SparkSession, tables_dir: str, set_id: int = 5,
     return compare_clusterings(ring, _centers(spark, tables_dir, set_id), iterations)
 
 
+def fair_vs_standard_generated(spark: SparkSession, tables_dir: str, k: int = 4, iterations: int = 5) -> DataFrame:
+    """Standard against fair k-means on generated points, as many as there are clean pickups.
+
+    A benchmark at the size of the real data, on points whose groups are known to lie apart.
+    """
+    n = max(2, clean_points(spark, tables_dir).count())
+    points = generate_points(spark, n, k).withColumn("place", F.xxhash64("id"))
+    return compare_clusterings(points.select("point", "grp"), init_centers(points, k, "first", order_col="place"), iterations)
+
+
 def write_points_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Write the A and B pickup points as shuffled headerless CSV text; return the lines.
 

@@ -11,11 +11,16 @@ Labels keep their case; any non-empty label is a group.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairsketch.functions.parsing import DECIMAL_FIELD, is_finite, strip_ascii
+from fairsketch.workspace import written
+
+#: Files whose dimensions are sent to every task at once, about 100 bytes each.
+BROADCAST_FILES = 1_000_000
 
 
 @dataclass
@@ -85,15 +90,30 @@ def file_dimensions(parsed: DataFrame, file_col: str = "file_name") -> DataFrame
     )
 
 
+def _with_dimensions(parsed: DataFrame, file_col: str, most: int = BROADCAST_FILES) -> DataFrame:
+    """Add each line's ``file_dim`` (null in a file where no line parses).
+
+    The table of files is written first, so its size is known. It is sent to the lines, which
+    stay where they are: a large file would fill one task if lines were shuffled by file. More
+    than ``most`` files are sent in parts, each to the lines of its own files.
+    """
+    dims = written(file_dimensions(parsed, file_col), "file_dimensions")
+    parts = max(1, -(-dims.count() // most))
+    if parts == 1:
+        return parsed.join(F.broadcast(dims), file_col, "left")
+    of_part = lambda df, i: df.where(F.pmod(F.hash(file_col), F.lit(parts)) == i)
+    joined = [of_part(parsed, i).join(F.broadcast(of_part(dims, i)), file_col, "left") for i in range(parts)]
+    return reduce(DataFrame.unionByName, joined)
+
+
 def ingest_point_lines(lines: DataFrame, line_col: str = "line", file_col: str = "file_name") -> IngestedPoints:
     """Split point-file lines into valid points, rejected lines and per-file counts.
 
     ``lines`` needs ``line_id``, ``file_name``, ``line_no`` and ``line``.
     """
     parsed = parse_lines(lines, line_col, file_col)
-    dims = file_dimensions(parsed, file_col)
     valid = F.col("parses") & (F.col("dim") == F.col("file_dim"))
-    checked = parsed.join(dims, file_col, "left").withColumn("valid", F.coalesce(valid, F.lit(False))).withColumn(
+    checked = _with_dimensions(parsed, file_col).withColumn("valid", F.coalesce(valid, F.lit(False))).withColumn(
         "reason",
         F.when(F.col("blank") | F.col("valid"), F.lit(None))
         .when(F.col("parses"), F.lit("dimension_mismatch"))

@@ -53,6 +53,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever file system holds it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def committed(spark: SparkSession, path: str, prefix: str, marker: str = "_SUCCESS") -> list[int]:
     """The numbers n, ascending, of the folders ``<path>/<prefix>n`` whose Spark job has committed."""
     jvm = spark.sparkContext._jvm

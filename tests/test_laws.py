@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairsketch.operators import sketches as sk
-from fairsketch.operators.merge import VersionedTable, merge_item_counts, merge_pickups
+from fairsketch.operators.merge import merge_item_counts, merge_pickups, stored_table
 from fairsketch.plans import clustering_jobs as cj
 from fairsketch.plans import item_jobs as ij
 from fairsketch.plans import maintenance_jobs as mj
@@ -114,32 +114,43 @@ def test_integer_lines(spark):
 
 def test_item_counts_merge_ignores_replayed_batches(spark, tables, scratch):
     items = ij.items(spark, tables).select("batch_id", "item")
-    store = VersionedTable(spark, f"{scratch}/counts")
+    path = f"{scratch}/counts"
+    read = lambda: stored_table(spark, path).select("item", "freq", "last_batch").collect()
     first = items.where(F.col("batch_id") < 4000)
-    merge_item_counts(store, first)
-    merge_item_counts(store, items.where(F.col("batch_id") >= 4000))
-    before = store.read().collect()
-    merge_item_counts(store, first)  # a replayed load
-    ok, why = same_rows(store.read().collect(), before)
+    merge_item_counts(spark, path, first)
+    merge_item_counts(spark, path, items.where(F.col("batch_id") >= 4000))
+    before = read()
+    merge_item_counts(spark, path, first)  # a replayed load
+    merge_item_counts(spark, path, items)
+    ok, why = same_rows(read(), before)
     assert ok, why
     want = duck.rows(duck.connect(tables), "WITH " + _items_cte() + " SELECT item, count(*), max(batch_id) FROM items GROUP BY item")
     ok, why = same_rows(before, want)
     assert ok, why
 
 
-def test_a_small_load_rewrites_only_its_buckets(spark, scratch):
-    store = VersionedTable(spark, f"{scratch}/counts")
-    merge_item_counts(store, spark.range(1000).select(F.lit(1).cast("bigint").alias("batch_id"), F.col("id").alias("item")))
+def test_a_small_load_rewrites_only_its_partitions(spark, scratch):
+    path = f"{scratch}/counts"
+    merge_item_counts(spark, path, spark.range(1000).select(F.lit(1).cast("bigint").alias("batch_id"), F.col("id").alias("item")))
     load = spark.createDataFrame([(2, 7), (2, 7), (2, 5000)], "batch_id bigint, item bigint")
-    assert merge_item_counts(store, load) == 2
-    places = store.places()
-    assert len(places) == 64 and 1 <= sum(v == 2 for v in places.values()) <= 2
-    got = {r["item"]: (r["freq"], r["last_batch"]) for r in store.read().collect()}
-    assert len(got) == 1001 and got[7] == (3, 2) and got[5000] == (1, 2) and got[8] == (1, 1)
-    assert merge_item_counts(store, load) == 2
-    assert store.read(version=1).count() == 1000
-    with pytest.raises(ValueError, match="buckets"):
-        VersionedTable(spark, store.path, buckets=8).read()
+    for _ in range(2):
+        merge_item_counts(spark, path, load)
+        stored = stored_table(spark, path)
+        marks = {r["bucket"]: r["merged_to"] for r in stored.select("bucket", "merged_to").distinct().collect()}
+        assert len(marks) == 64 and 1 <= sum(v == 2 for v in marks.values()) <= 2
+        got = {r["item"]: (r["freq"], r["last_batch"]) for r in stored.collect()}
+        assert len(got) == 1001 and got[7] == (3, 2) and got[5000] == (1, 2) and got[8] == (1, 1)
+
+
+def test_a_merge_that_reached_some_partitions_only_is_made_good(spark, scratch):
+    """A load is lost half-way: some partitions are put back as they were before it."""
+    path, load = f"{scratch}/counts", lambda batch: spark.range(500).select(F.lit(batch).cast("bigint").alias("batch_id"), F.col("id").alias("item"))
+    merge_item_counts(spark, path, load(1))
+    before = spark.createDataFrame(stored_table(spark, path).where("bucket < 20").collect(), stored_table(spark, path).schema)
+    merge_item_counts(spark, path, load(2))
+    before.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    merge_item_counts(spark, path, load(2))
+    assert {(r["freq"], r["last_batch"]) for r in stored_table(spark, path).collect()} == {(2, 2)}
 
 
 def _items_cte():
@@ -151,18 +162,18 @@ def _items_cte():
 
 def test_pickup_merge_survives_a_failed_load(spark, tables, scratch):
     raw = read_table(spark, tables, "pickups")
-    store = VersionedTable(spark, f"{scratch}/pickups")
-    merge_pickups(store, raw.where(F.dayofmonth("loaded_at") < 5))
-    good = store.read().collect()
+    path = f"{scratch}/pickups"
+    merge_pickups(spark, path, raw.where(F.dayofmonth("loaded_at") < 5))
+    good = stored_table(spark, path).collect()
     bad = raw.select("*", F.lit(None).alias("_x")).where(F.dayofmonth("loaded_at") >= 5).withColumn(
         "lat", F.when(F.col("pickup_id") % 7 == 0, F.raise_error("load failed")).otherwise(F.col("lat"))
     )
     with pytest.raises(Exception):
-        merge_pickups(store, bad)
-    ok, why = same_rows(store.read().collect(), good)
+        merge_pickups(spark, path, bad)
+    ok, why = same_rows(stored_table(spark, path).collect(), good)
     assert ok, why
-    merge_pickups(store, raw.where(F.dayofmonth("loaded_at") >= 5))
-    ok, why = same_rows(store.read().collect(), mj.pickup_points_upsert(spark, tables).collect())
+    merge_pickups(spark, path, raw.where(F.dayofmonth("loaded_at") >= 5))
+    ok, why = same_rows(stored_table(spark, path).drop("bucket").collect(), mj.pickup_points_upsert(spark, tables).collect())
     assert ok, why
 
 

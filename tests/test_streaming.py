@@ -230,7 +230,7 @@ def test_gate_with_batches_in_any_order(spark, scratch, threshold, admitted):
 
 
 def test_gated_jobs_read_a_feed_of_many_files_in_steps(spark, tables, feed_parts, scratch):
-    sj.take_until_threshold(spark, tables, threshold=2500, run_dir=scratch, source=feed_parts)
+    sj.take_until_threshold(spark, tables, threshold=2500, run_dir=scratch, source=feed_parts, ordered=False)
     assert len([n for n in os.listdir(f"{scratch}/checkpoint/commits") if n.isdigit()]) > 1
 
 
