@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -36,8 +37,8 @@ def test_random_strings_and_masks(spark):
     made = lambda n: "".join(rng.choices(alphabet, k=n))
     names = ["connection", "manager", "factory", "handler", "request", "service", "internal", "configuration"]
     ordinary = lambda: "".join(w.capitalize() for w in rng.choices(names, k=3))
-    samples = [(made(30), True) for _ in range(500)] + [(ordinary(), False) for _ in range(500)]
-    model = character_model(spark.createDataFrame(samples, "value string, random boolean"))
+    samples = [("key", True, made(30)) for _ in range(500)] + [("name", False, ordinary()) for _ in range(500)]
+    model = character_model(spark.createDataFrame(samples, "kind string, random boolean, value string"))
     rows = [(k, f"é see {made(32)} here" if k % 2 else f"call {ordinary()} now") for k in range(200)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     found = find_secrets(df, model).join(df, "doc_id").select("doc_id", F.size("spans").alias("n"), masked(F.col("text"), F.col("spans")).alias("m"))
@@ -58,3 +59,32 @@ def test_hashes_do_not_hide_other_keys(spark):
     found = {r.doc_id for r in find_secrets(df).where("size(spans) > size(base)").collect()}
     assert len(found & set(range(200))) >= 190
     assert not found - set(range(200))
+
+
+def test_ordinary_strings_stay(spark):
+    """Made-up order numbers, dates, UUIDs, paths and rulers are left alone; made-up keys are found."""
+    rng = random.Random(11)
+    draw = lambda alphabet, n: "".join(rng.choices(alphabet, k=n))
+    digits, hexadecimal = "0123456789", "0123456789abcdef"
+    mixed = digits + "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    uuid = lambda: "-".join(draw(hexadecimal, n) for n in (8, 4, 4, 4, 12))
+    plain = ["order 2024010112000012 shipped", "0" * 16, "=" * 60, "-" * 80, "see /usr/local/share/package/config", "2024-01-01_12-00-00", "user_profile_settings_page"]
+    plain += [uuid() for _ in range(200)] + [f"order {draw(digits, 16)}" for _ in range(200)]
+    keys = [f"é {draw(mixed, 32)}" for _ in range(200)]
+    df = spark.createDataFrame(list(enumerate(plain + keys)), "doc_id long, text string")
+    found = {r.doc_id for r in find_secrets(df).where("size(spans) > size(base)").collect()}
+    assert not [plain[k] for k in found if k < len(plain)]
+    assert len(found) >= 190
+
+
+def test_long_texts(spark):
+    """Megabytes of made-up matches, and one long encoded string, take seconds."""
+    rng = random.Random(12)
+    many = "é token=abcdef1 0af0af0af0af0af0af0af0af0af " * 110_000
+    blob = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=1_000_000))
+    df = spark.createDataFrame([(0, many), (1, blob)], "doc_id long, text string")
+    started = time.time()
+    found = find_secrets(df).join(df, "doc_id").select("doc_id", F.size("spans").alias("n"), masked(F.col("text"), F.col("spans")).alias("m"))
+    got = {r.doc_id: (r.n, r.m) for r in found.collect()}
+    assert time.time() - started < 60
+    assert got == {0: (220_000, "é [SECRET] [SECRET] " * 110_000), 1: (1, "[SECRET]")}
