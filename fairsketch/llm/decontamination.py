@@ -5,16 +5,17 @@ marked in both, then the longest among the words left, and so on down to ``LEAST
 An item leaks if the tiles cover a large share of it, wherever they lie in the document.
 
 A tile is made of runs of ``LEAST`` words that both hold, so these runs are the seeds: a join
-on them finds the pairs to compare, and of a document only the stretches made of seeds are kept.
+on an item's rarer ones finds the pairs to compare, and of a document only the stretches made of
+seeds are kept. Items shorter than that are looked up whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairsketch.llm.keyfilter import KeyFilter
@@ -24,78 +25,110 @@ from fairsketch.workspace import written
 
 LEAST = 5
 COVERED = 0.6
-_BREAK = np.zeros(1, dtype=np.uint64)
-_PRIME, _BASE = (1 << 61) - 1, 1_000_003
-_PARTS = "id long, n long, seeds array<long>, words binary"
+_BASE = 0x9E3779B97F4A7C15
+_PARTS = "id long, n long, seeds array<long>, times array<long>, words binary"
 
 
-def _parts(known: KeyFilter | None, least: int):
-    """Each text's seeds, and the words of the stretches that they form, with breaks between.
+def _parts(known: KeyFilter | None, least: int, short: Sequence[int]):
+    """Each text's seeds, how often it has each, and the words of the stretches that they form, with breaks between.
 
-    Only seeds in ``known`` count; without it all do. Texts without seeds have no row.
+    With ``known``, seeds are the runs in it of ``least`` words or of one of the lengths in
+    ``short``. Without it, they are all runs of ``least`` words, and a shorter text is one seed.
+    Texts without seeds have no row.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy()
             for words in word_pieces(batch["text"], PLAIN):
-                starts, doc = words.runs(least)
-                seeds = words.run_hashes(least)[starts]
-                if known is not None:
-                    found = known.hits(seeds)
-                    starts, doc, seeds = starts[found], doc[found], seeds[found]
+                edges = np.zeros(len(words.hashes) + 1, dtype=np.int64)
+                docs, seeds = [], []
+                for size in (least, *short):
+                    starts, doc = words.runs(size)
+                    hashes = words.run_hashes(size)[starts]
+                    of = known.hits(hashes) if known is not None else (size == least) | (words.counts[doc] == size)
+                    np.add.at(edges, starts[of], 1)
+                    np.add.at(edges, starts[of] + size, -1)
+                    docs.append(doc[of])
+                    seeds.append(hashes[of])
+                inside, doc, seed = np.cumsum(edges[:-1]) > 0, np.concatenate(docs), np.concatenate(seeds)
                 rows = []
-                edges = np.searchsorted(doc, np.arange(len(words.counts) + 1))
-                for d in np.flatnonzero(np.diff(edges)).tolist():
-                    own = slice(edges[d], edges[d + 1])
-                    pieces = []
-                    for stretch in np.split(starts[own], np.flatnonzero(np.diff(starts[own]) > 1) + 1):
-                        pieces += [words.hashes[stretch[0] : stretch[-1] + least], _BREAK]
-                    rows.append((ids[words.rows.start + d], words.counts[d], np.unique(seeds[own]).view(np.int64), np.concatenate(pieces).tobytes()))
-                columns = list(zip(*rows, strict=True)) or [()] * 4
-                kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["id", "n", "seeds", "words"])
+                for d in np.unique(doc).tolist():
+                    own = slice(words.first[d], words.first[d + 1])
+                    stretches = np.where(inside[own], words.hashes[own], 0)
+                    # One break stands for all words between two stretches.
+                    stretches = stretches[(stretches != 0) | np.concatenate(([False], stretches[:-1] != 0))]
+                    keys, times = np.unique(seed[doc == d], return_counts=True)
+                    rows.append((ids[words.rows.start + d], words.counts[d], keys.view(np.int64), times, stretches.tobytes()))
+                columns = list(zip(*rows, strict=True)) or [()] * 5
+                kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["id", "n", "seeds", "times", "words"])
 
     return run
 
 
-def rolling_hashes(words: list[int], size: int) -> list[int]:
-    """Karp-Rabin: the hash of every run of ``size`` words, each from the one before."""
-    out, h, top = [], 0, pow(_BASE, size, _PRIME)
-    for k, w in enumerate(words):
-        h = (h * _BASE + w) % _PRIME
-        if k >= size:
-            h = (h - words[k - size] * top) % _PRIME
-        if k >= size - 1:
-            out.append(h)
-    return out
-
-
-def tiles(item: list[int], text: list[int], least: int) -> list[tuple[int, int, int]]:
-    """Tiles (place in item, place in text, length), longest first; words equal to 0 match nothing."""
-    places: dict[int, list[int]] = {}
-    for k, h in enumerate(rolling_hashes(text, least)):
-        places.setdefault(h, []).append(k)
-    seeds = [(i, j) for i, h in enumerate(rolling_hashes(item, least)) for j in places.get(h, ())]
-    free_item, free_text = [w != 0 for w in item], [w != 0 for w in text]
-    found = []
-    while seeds:
-        longest, matches, left = least, [], []
-        for i, j in seeds:
-            size = 0
-            while i + size < len(item) and j + size < len(text) and free_item[i + size] and free_text[j + size] and item[i + size] == text[j + size]:
-                size += 1
-            if size >= least:
-                left.append((i, j))
-                if size > longest:
-                    longest, matches = size, []
-                if size == longest:
-                    matches.append((i, j))
-        for i, j in matches:
-            if all(free_item[i : i + longest]) and all(free_text[j : j + longest]):
-                free_item[i : i + longest] = free_text[j : j + longest] = [False] * longest
-                found.append((i, j, longest))
-        seeds = left
+def _telling(seeds: DataFrame, parts: DataFrame, covered: float, least: int) -> DataFrame:
+    """The seeds of each item without its most common ones, as many as a leak can do without.
+
+    Tiles that cover the share ``covered`` of an item hold one of its seeds for each ``least``
+    words at least. So that many less one may be left out, and a phrase that many items and
+    documents share does not pair them all.
+    """
+    common = parts.select(F.explode("seeds").alias("seed")).groupBy("seed").agg(F.count("*").alias("found_in"))
+    so_far = F.sum("times").over(Window.partitionBy("item").orderBy(F.desc("found_in"), "seed").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    needed = F.ceil(F.col("n") * covered / least)
+    return seeds.join(common, "seed").withColumn("so_far", so_far).where((F.col("so_far") >= needed) | (F.col("n") < least)).select("seed", "item")
+
+
+def rolling_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Karp-Rabin: the hash of every run of ``size`` words, from sums that run through all of them."""
+    powers = np.cumprod(np.full(len(words) + 1, _BASE, dtype=np.uint64), dtype=np.uint64)
+    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(words * powers[:-1], dtype=np.uint64)))
+    starts = np.arange(max(len(words) - size + 1, 0))
+    # Shifted to the same power, so that equal runs have equal hashes wherever they stand.
+    return (sums[starts + size] - sums[starts]) * powers[len(words) - starts]
+
+
+def _places(item: np.ndarray, text: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each start in the item of ``size`` free words that the text has too, with their starts there."""
+    both = rolling_hashes(np.concatenate((item, text)), size)
+    if len(item) < size or len(text) < size:
+        return
+    ours, theirs = both[: len(item) - size + 1], both[len(item) :]
+    free = np.convolve(text == 0, np.ones(size, dtype=np.int64), "valid") == 0
+    order = np.argsort(theirs, kind="stable")
+    low, high = (np.searchsorted(theirs[order], ours, side=side) for side in ("left", "right"))
+    for i in np.flatnonzero((high > low) & (np.convolve(item == 0, np.ones(size, dtype=np.int64), "valid") == 0)).tolist():
+        places = order[low[i] : high[i]]
+        places = places[free[places]]
+        if len(places):
+            yield i, places
+
+
+def tiles(item: Sequence[int], text: Sequence[int], least: int) -> list[tuple[int, int, int]]:
+    """Tiles (place in item, place in text, length), longest first; words equal to 0 match nothing.
+
+    The longest length that both still share is found by halving, since any part of a match
+    matches too. All runs of that length are then marked, and the search goes on below it.
+    """
+    left, right = (np.array(words, dtype=np.uint64) for words in (item, text))
+    found, most = [], min(len(left), len(right))
+    while most >= least:
+        low, high = least - 1, most
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if next(_places(left, right, middle), None) else (low, middle - 1)
+        most = low
+        if most < least:
+            break
+        for i, places in list(_places(left, right, most)):
+            if not left[i : i + most].all():
+                continue
+            for j in places.tolist():
+                if right[j : j + most].all():
+                    left[i : i + most] = right[j : j + most] = 0
+                    found.append((i, j, most))
+                    break
     return found
 
 
@@ -104,8 +137,8 @@ def _tiled(least: int):
         for batch in batches:
             covered = []
             for item, text in zip(batch["item_words"], batch["words"], strict=True):
-                item, text = (np.frombuffer(w.as_buffer(), dtype=np.uint64).tolist() for w in (item, text))
-                covered.append(sum(size for *_, size in tiles(item, text, least)))
+                item, text = (np.frombuffer(w.as_buffer(), dtype=np.uint64) for w in (item, text))
+                covered.append(sum(size for *_, size in tiles(item, text, min(least, len(item) or 1))))
             yield pa.RecordBatch.from_arrays([batch["id"], batch["item"], batch["n"], pa.array(covered, pa.int64())], ["id", "item", "n", "covered"])
 
     return run
@@ -118,17 +151,20 @@ def find_leaks(
     """doc_id, item_id, n_words, n_covered and coverage of every benchmark item in a document.
 
     Words are compared without case and punctuation. An item counts as held if tiles of
-    ``least`` words or more cover the share ``covered`` of its words; shorter items and
-    null texts match nothing. Rows that repeat an id or a text are each compared, and equal
+    ``least`` words or more cover the share ``covered`` of its words. A shorter item must stand
+    in the text whole. Null and empty texts match nothing. Rows that repeat an id or a text are each compared, and equal
     results come once. Other columns are not read.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("id", F.xxhash64("doc_id", "text"))
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")).withColumn("id", F.xxhash64("item_id", "text"))
-    item_parts = written(items.select("id", "text").mapInArrow(_parts(None, least), _PARTS).dropDuplicates(["id"]), "items")
-    seeds = written(item_parts.select(F.explode("seeds").alias("seed"), F.col("id").alias("item")), "seeds")
+    item_parts = written(items.select("id", "text").mapInArrow(_parts(None, least, range(1, least)), _PARTS).dropDuplicates(["id"]), "items")
+    short = [r["n"] for r in item_parts.where(F.col("n") < least).select("n").distinct().collect()]
+    each = F.explode(F.arrays_zip("seeds", "times")).alias("s")
+    seeds = written(item_parts.select(F.col("id").alias("item"), "n", each).select("item", "n", F.col("s.seeds").alias("seed"), "s.times"), "seeds")
     known = KeyFilter(seeds, F.col("seed"))
-    parts = written(docs.select("id", "text").mapInArrow(_parts(known, least), _PARTS).dropDuplicates(["id"]), "parts")
-    pairs = parts.select("id", F.explode("seeds").alias("seed")).join(seeds, "seed").select("id", "item").distinct()
+    parts = written(docs.select("id", "text").mapInArrow(_parts(known, least, short), _PARTS).dropDuplicates(["id"]), "parts")
+    telling = written(_telling(seeds, parts, covered, least), "telling_seeds")
+    pairs = parts.select("id", F.explode("seeds").alias("seed")).join(telling, "seed").select("id", "item").distinct()
     both = pairs.join(parts.select("id", "words"), "id")
     both = both.join(item_parts.select(F.col("id").alias("item"), "n", F.col("words").alias("item_words")), "item")
     found = both.select("id", "item", "n", "item_words", "words").mapInArrow(_tiled(least), "id long, item long, n long, covered long")

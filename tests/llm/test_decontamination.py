@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from fairsketch.llm.decontamination import find_leaks, tiles
 
@@ -46,7 +47,23 @@ def test_leaks(spark):
     rows += [(200 + k, f"{around()} {' '.join(w[:12])} {around()}") for k, w in items]
     rows += [(300, None), (301, ""), (0, rows[0][1]), (None, " ".join(items[3][1]))]
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, id int").repartition(3)
-    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items] + [(77, "too short"), (78, None)], "item_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items] + [(77, "not there"), (78, None), (79, " ,")], "item_id long, text string")
     got = sorted(((r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()), key=str)
     assert got == sorted([(k, k) for k in range(10)] + [(100 + k, k) for k in range(10, 20)] + [(None, 3)], key=str)
     assert find_leaks(docs, benchmark.limit(0)).collect() == find_leaks(docs.limit(0), benchmark).collect() == []
+
+
+def test_repeated_words_and_short_items(spark):
+    """Made-up number grids against each other, an item that all texts share a phrase with, and items of few words."""
+    rng = random.Random(14)
+    started = time.time()
+    assert tiles([7] * 400, [7] * 4000, 5)[0] == (0, 0, 400)
+    assert time.time() - started < 1
+    word = lambda: f"w{rng.randrange(5000)}"
+    phrase = "which of the following is the best answer"
+    items = [(k, f"{phrase} {' '.join(word() for _ in range(20))}") for k in range(30)] + [(50, "0 " * 400), (51, "Paris, Texas"), (52, "xyzzy")]
+    rows = [(k, f"{phrase} {' '.join(word() for _ in range(60))}") for k in range(100)]
+    rows += [(200, "0 " * 4000), (201, "a b paris texas c"), (202, "paris in texas"), (203, "xyzzy!"), (204, f"x {items[3][1]} y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(200, 50), (201, 51), (203, 52), (204, 3)]
