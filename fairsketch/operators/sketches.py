@@ -143,6 +143,11 @@ def merge_sketches(*sketches: DataFrame) -> DataFrame:
     return allc.groupBy(*keys).agg(F.sum("counter").cast("bigint").alias("counter")).where(F.col("counter") != 0)
 
 
+def subtract_sketches(sketch: DataFrame, other: DataFrame) -> DataFrame:
+    """Cell-wise difference: the sketch of what ``sketch`` has seen more of (or, below 0, less of)."""
+    return merge_sketches(sketch, other.withColumn("counter", -F.col("counter")))
+
+
 def _maybe_broadcast(df: DataFrame, rows_bound: int) -> DataFrame:
     """Broadcast ``df`` when its row count is bounded by ``rows_bound`` under the limit."""
     return F.broadcast(df) if rows_bound <= BROADCAST_CELL_LIMIT else df

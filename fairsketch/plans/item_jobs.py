@@ -14,7 +14,7 @@ from fairsketch.operators import frequency as fq
 from fairsketch.operators import summaries
 from fairsketch.sources.item_feed import feed_items, invalid_lines, with_items
 from fairsketch.sources.tables import read_table
-from fairsketch.workspace import new_run_dir
+from fairsketch.workspace import new_run_dir, written
 
 
 def items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,3 +99,24 @@ def approx_frequent_items(spark: SparkSession, tables_dir: str, report_share: fl
     item count.
     """
     return summaries.frequent_items(items(spark, tables_dir).select("item"), report_share, error_share)
+
+
+def feed_overlap(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``feed_a, feed_b, n_union, n_common, est_union, est_common``: how many distinct items two feeds share.
+
+    Each feed has one small summary, written as a table ``summaries`` under ``out_dir``, from which
+    the pairs are estimated; the exact numbers stand beside.
+    """
+    out_dir = out_dir or new_run_dir(spark, "feed_overlap")
+    its = written(items(spark, tables_dir).select("feed", "item").distinct(), "feed_items")
+    summaries.distinct_summaries(its, "feed").write.mode("overwrite").parquet(f"{out_dir}/summaries")
+    pairs = summaries.estimated_overlaps(spark.read.parquet(f"{out_dir}/summaries"), "feed")
+    pairs = pairs.join(summaries.exact_overlaps(its, "feed"), ["feed_a", "feed_b"], "left")
+    sizes = its.groupBy("feed").agg(F.count("*").alias("n"))
+    for side in "ab":
+        pairs = pairs.join(sizes.select(F.col("feed").alias(f"feed_{side}"), F.col("n").alias(f"n_{side}")), f"feed_{side}")
+    common = F.coalesce("n_common", F.lit(0)).cast("bigint")
+    return pairs.select(
+        "feed_a", "feed_b", (F.col("n_a") + F.col("n_b") - common).alias("n_union"), common.alias("n_common"),
+        F.round("est_union").cast("bigint").alias("est_union"), F.round("est_common").cast("bigint").alias("est_common"),
+    )

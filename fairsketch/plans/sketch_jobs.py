@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from fairsketch.operators import frequency as fq
 from fairsketch.operators import sketches as sk
+from fairsketch.operators.ranges import exact_ranges, frequent_ranges, range_sketches
 from fairsketch.operators.topk import rank_desc, top_k_with_ties
 from fairsketch.plans.item_jobs import items
 from fairsketch.sources.literals import literal_frame
 from fairsketch.sources.params import SketchSpec, load_sketch_specs
 from fairsketch.sources.tables import read_table
-from fairsketch.workspace import written
+from fairsketch.workspace import new_run_dir, written
 
 
 def specs(spark: SparkSession, tables_dir: str, spec_ids: list[int]) -> list[SketchSpec]:
@@ -132,3 +133,54 @@ def sketch_frequent_items(spark: SparkSession, tables_dir: str, spec_id: int = 1
     est = sk.estimate_frequencies(freqs, sketch, sp, roles=("cm",))
     n = freqs.agg(F.sum("freq")).scalar()
     return est.where(F.col("est_cm") >= F.lit(share) * n).select("item", "est_cm", "freq")
+
+
+def merged_feed_sketch_estimate(spark: SparkSession, tables_dir: str, spec_id: int = 11, out_dir: str | None = None) -> DataFrame:
+    """``item, est_merged, est_whole``: estimates from the feeds' sketches summed up, and from one sketch of all.
+
+    Shows that sketches built where each feed arrives can replace one of the whole stream. The
+    feeds' sketches are written as a table ``feed_sketches`` under ``out_dir``.
+    """
+    (spec,) = specs(spark, tables_dir, [spec_id])
+    out_dir = out_dir or new_run_dir(spark, "merged_feed_sketch_estimate")
+    count_min_by_feed(spark, tables_dir, spec_id).write.mode("overwrite").parquet(f"{out_dir}/feed_sketches")
+    merged = sk.merge_sketches(spark.read.parquet(f"{out_dir}/feed_sketches").drop("feed"))
+    freqs = histogram(spark, tables_dir)
+    whole = sk.count_min_build(freqs, spec, weight_col="freq")
+    estimate = lambda sketch, name: sk.count_min_estimate(freqs, sketch, spec).withColumnRenamed("estimate", name)
+    return estimate(merged, "est_merged").join(estimate(whole, "est_whole"), "item")
+
+
+def item_changes(spark: SparkSession, tables_dir: str, spec_id: int = 11, k: int = 20) -> DataFrame:
+    """``item, freq_before, freq_after, change, est_change``: the items that changed most from morning to afternoon.
+
+    Both halves of the day (UTC, by sending time) have a Count Sketch. Their difference is a
+    sketch of the change, from which each item's change is estimated.
+    """
+    (spec,) = specs(spark, tables_dir, [spec_id])
+    late = F.pmod(F.unix_micros("sent_at"), F.lit(86_400_000_000)) >= 43_200_000_000
+    halves = items(spark, tables_dir).groupBy("item").agg(F.count_if(~late).alias("freq_before"), F.count_if(late).alias("freq_after"))
+    halves = written(halves.withColumn("change", F.col("freq_after") - F.col("freq_before")), "half_days")
+    before, after = (sk.count_sketch_build(halves, spec, weight_col=c) for c in ("freq_before", "freq_after"))
+    most = top_k_with_ties(halves.withColumn("size", F.abs("change")), "size", k)
+    keep = ["freq_before", "freq_after", "change"]
+    difference = sk.subtract_sketches(after, before).select(F.lit(spec.spec_id).alias("spec_id"), F.lit("cs").alias("role"), "*")
+    est = sk.estimate_frequencies(most, difference, [spec], keep=keep, by_residue=False, roles=("cs",))
+    return est.select("item", *keep, F.col("est_cs").alias("est_change"))
+
+
+def frequent_item_ranges(spark: SparkSession, tables_dir: str, spec_id: int = 16, percent: int = 1,
+                         out_dir: str | None = None) -> DataFrame:
+    """``level, first_item, est, freq``: items and ranges of values that hold ``percent`` % of the feed.
+
+    A range of level v starts at ``first_item`` and holds 2**v values. The ranges come from the
+    sketches alone, which are written as a table ``range_sketches`` under ``out_dir``; ``freq`` is
+    their exact count beside the estimate.
+    """
+    (spec,) = specs(spark, tables_dir, [spec_id])
+    freqs = histogram(spark, tables_dir)
+    out_dir = out_dir or new_run_dir(spark, "frequent_item_ranges")
+    range_sketches(freqs, spec).write.mode("overwrite").parquet(f"{out_dir}/range_sketches")
+    found = frequent_ranges(spark.read.parquet(f"{out_dir}/range_sketches"), spec, percent)
+    rows = spark.createDataFrame([(level, x, x << level, est) for level, x, est in found], "level int, range bigint, first_item bigint, est bigint")
+    return exact_ranges(freqs, rows).select("level", "first_item", "est", "freq")
