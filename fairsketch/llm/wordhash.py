@@ -15,7 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 21
+#: Text worked on at once. Arrays take up to forty times that, in each of a machine's Python workers.
+PIECE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 2
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -39,12 +40,17 @@ _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
 def _powers_to(n: int) -> list[np.ndarray]:
-    if len(_powers[0]) < n:
-        for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(max(n, PIECE_BYTES), base, dtype=np.uint64)
-            steps[0] = 1
-            _powers[i] = np.cumprod(steps, dtype=np.uint64)
-    return _powers
+    """Powers of the base and of its inverse, at least ``n`` of each; only those for a usual piece are kept."""
+    if len(_powers[0]) >= n:
+        return _powers
+    found = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        steps = np.full(max(n, PIECE_BYTES), base, dtype=np.uint64)
+        steps[0] = 1
+        found.append(np.cumprod(steps, dtype=np.uint64))
+    if n <= PIECE_BYTES:
+        _powers[:] = found
+    return found
 
 
 @dataclass
