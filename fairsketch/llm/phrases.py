@@ -4,7 +4,8 @@ Phrases are found by partitioning (the SON scheme). Documents are dealt into a f
 phrase that occurs ``least`` times in all occurs at least its share of that in one shard, so
 each shard is mined completely at the lowered support: first pairs of words, then runs of
 three and four whose pairs are all frequent there. The union of what the shards find holds
-every frequent phrase; a last pass counts these candidates over all documents, by their text.
+every frequent phrase. These candidates are counted over all documents: by keys of 64 bits
+first, then those that reach ``least`` by their text.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ LONGEST = 4
 #: Shards that are mined apart. More of them need less room each, but lower the support more.
 SHARDS = 6
 #: Keys of counts, and phrases, that a task holds before it passes them on.
-HELD_KEYS, HELD_PHRASES = 1 << 21, 200_000
+HELD_KEYS, HELD_PHRASES = 1 << 19, 50_000
 _SPACE, _BREAK = 32, 10
 _TABLE = LOWER.copy()
 _TABLE[9] = _SPACE
@@ -55,6 +56,10 @@ class Pieces:
         n = max(len(self.starts) - k + 1, 0)
         return np.flatnonzero(self.piece[:n] == self.piece[k - 1 : k - 1 + n])
 
+    def keys(self, starts: np.ndarray, k: int, langs: np.ndarray) -> np.ndarray:
+        """A key for the k words from each start, in the language of their document."""
+        return self.words.run_hashes(k)[starts] ^ langs[self.doc[starts]]
+
     def phrase(self, word: int, k: int) -> str:
         return b" ".join(self.data[self.starts[word] : self.ends[word + k - 1]].tobytes().split()).decode()
 
@@ -75,15 +80,18 @@ def _shard_key() -> Column:
     return F.col("key").bitwiseXOR(F.shiftleft(F.col("shard").cast("long"), 20))
 
 
-def _summed(keys: np.ndarray, shards: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    order = np.lexsort((shards, keys))
-    keys, shards, counts = keys[order], shards[order], counts[order]
-    new = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]) | (shards[1:] != shards[:-1])))) if len(keys) else np.zeros(0, int)
-    return keys[new], shards[new], np.add.reduceat(counts, new) if len(new) else counts
+def _summed(keys: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key of each shard once, with its number."""
+    _, firsts, counts = np.unique(_in_shard(keys, shards), return_index=True, return_counts=True)
+    return keys[firsts], shards[firsts], counts
+
 
+def _mined(sizes: tuple[int, ...], pairs: KeyFilter | None = None, known: KeyFilter | None = None) -> Callable:
+    """Count the runs of the given sizes by shard.
 
-def _mined(sizes: tuple[int, ...], pairs: KeyFilter | None) -> Callable:
-    """Count the runs of the given sizes by shard; with ``pairs``, those whose pairs are all in it."""
+    With ``pairs``, only runs whose pairs are all frequent in the shard count; with ``known``,
+    single words and the longer runs in it, and all shards are one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -94,18 +102,22 @@ def _mined(sizes: tuple[int, ...], pairs: KeyFilter | None) -> Callable:
 
         for batch, pieces, langs in _pieces(batches):
             shards = batch["shard"].to_numpy()[pieces.words.rows.start : pieces.words.rows.stop]
-            key = lambda starts, k: pieces.words.run_hashes(k)[starts] ^ langs[pieces.doc[starts]]
-            frequent = None
+            if known is not None:
+                shards = np.zeros_like(shards)
             if pairs is not None:
                 starts = pieces.runs(2)
                 frequent = np.zeros(len(pieces.starts) + LONGEST, dtype=bool)
-                frequent[starts] = pairs.hits(_in_shard(key(starts, 2), shards[pieces.doc[starts]]))
+                frequent[starts] = pairs.hits(_in_shard(pieces.keys(starts, 2, langs), shards[pieces.doc[starts]]))
             for k in sizes:
                 starts = pieces.runs(k)
-                for j in range(k - 1 if frequent is not None else 0):
+                for j in range(k - 1 if pairs is not None else 0):
                     starts = starts[frequent[starts + j]]
-                held.append(_summed(key(starts, k), shards[pieces.doc[starts]], np.ones(len(starts), dtype=np.int64)))
-                size += len(held[-1][0])
+                keys = pieces.keys(starts, k, langs)
+                if known is not None and k > 1:
+                    found = known.hits(keys)
+                    starts, keys = starts[found], keys[found]
+                held.append((keys, shards[pieces.doc[starts]]))
+                size += len(keys)
             if size > HELD_KEYS:
                 yield flush()
                 held, size = [], 0
@@ -115,56 +127,62 @@ def _mined(sizes: tuple[int, ...], pairs: KeyFilter | None) -> Callable:
     return run
 
 
-def _counted(known: KeyFilter) -> Callable:
-    """Count all words, and the longer runs that are in ``known``, by language and text."""
+def _named(known: KeyFilter) -> Callable:
+    """Count the runs that are in ``known`` by language and text, and all words of a language as size 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: dict[int, tuple[str, str, int]] = {}
         counts: Counter[int] = Counter()
+        totals: Counter[str] = Counter()
 
         def flush() -> pa.RecordBatch:
-            langs, phrases, sizes = zip(*names.values(), strict=True)
-            columns = [pa.array(langs), pa.array(phrases), pa.array(sizes, pa.int32()), pa.array([counts[k] for k in names], pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
+            rows = [(*name, counts[key]) for key, name in names.items()] + [(lang, "", 0, n) for lang, n in totals.items()]
+            kinds = (pa.string(), pa.string(), pa.int32(), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["lang", "phrase", "words", "n"])
 
         for batch, pieces, langs in _pieces(batches):
+            of = batch["lang"].slice(pieces.words.rows.start, len(pieces.words.rows)).to_pylist()
+            for lang, n in zip(of, pieces.words.counts.tolist(), strict=True):
+                totals[lang] += n
             for k in range(1, LONGEST + 1):
                 starts = pieces.runs(k)
-                keys = pieces.words.run_hashes(k)[starts] ^ langs[pieces.doc[starts]]
-                if k > 1:
-                    found = known.hits(keys)
-                    starts, keys = starts[found], keys[found]
-                keys, firsts, numbers = np.unique(keys, return_index=True, return_counts=True)
-                for key, word, n in zip(keys.tolist(), starts[firsts].tolist(), numbers.tolist(), strict=True):
+                keys = pieces.keys(starts, k, langs)
+                found = known.hits(keys)
+                keys, firsts, numbers = np.unique(keys[found], return_index=True, return_counts=True)
+                for key, word, n in zip(keys.tolist(), starts[found][firsts].tolist(), numbers.tolist(), strict=True):
                     if key not in names:
-                        names[key] = (batch["lang"][pieces.words.rows.start + int(pieces.doc[word])].as_py(), pieces.phrase(word, k), k)
+                        names[key] = (of[int(pieces.doc[word])], pieces.phrase(word, k), k)
                     counts[key] += n
             if len(names) > HELD_PHRASES:
                 yield flush()
-                names.clear()
-                counts.clear()
-        if names:
+                for held in (names, counts, totals):
+                    held.clear()
+        if totals:
             yield flush()
 
     return run
 
 
 def phrase_counts(docs: DataFrame, least: int, shards: int = SHARDS) -> DataFrame:
-    """lang, phrase, words and n of all words, and of all phrases that occur ``least`` times in a language.
+    """lang, phrase, words and n of every word and phrase that occurs ``least`` times in a language.
 
-    ``docs`` has lang (not null) and text. Some rarer phrases come with their counts too.
+    ``docs`` has lang (not null) and text. The empty phrase counts all words of its language.
     """
     texts = docs.select("lang", "text", F.xxhash64("lang").alias("lang_key"), F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int").alias("shard"))
-    support = -(-least // shards)
 
-    def frequent(sizes: tuple[int, ...], pairs: KeyFilter | None) -> DataFrame:
-        counts = texts.mapInArrow(_mined(sizes, pairs), "key long, shard int, n long")
-        return written(counts.groupBy("key", "shard").agg(F.sum("n").alias("n")).where(F.col("n") >= support).select("key", "shard"), "frequent")
+    def frequent(support: int, task: Callable) -> DataFrame:
+        counts = texts.mapInArrow(task, "key long, shard int, n long").groupBy("key", "shard").agg(F.sum("n").alias("n"))
+        return written(counts.where(F.col("n") >= support).select("key", "shard"), "frequent")
 
-    pairs = frequent((2,), None)
-    longer = frequent(tuple(range(3, LONGEST + 1)), KeyFilter(pairs, _shard_key()))
-    found = texts.mapInArrow(_counted(KeyFilter(pairs.union(longer), F.col("key"))), "lang string, phrase string, words int, n long")
-    return written(found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")), "phrases")
+    local = -(-least // shards)
+    pairs = frequent(local, _mined((2,)))
+    longer = frequent(local, _mined(tuple(range(3, LONGEST + 1)), pairs=KeyFilter(pairs, _shard_key())))
+    candidates = KeyFilter(pairs.union(longer), F.col("key"))
+    # Keys can only count too much, so a last count by text decides on few phrases.
+    likely = frequent(least, _mined(tuple(range(1, LONGEST + 1)), known=candidates))
+    found = texts.mapInArrow(_named(KeyFilter(likely, F.col("key"))), "lang string, phrase string, words int, n long")
+    found = found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return written(found.where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
 
 
 def _part(first: Column | int, size: Column | int) -> Column:
@@ -197,14 +215,14 @@ def collocations(
     """
     docs = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     counts = phrase_counts(docs, least, shards)
-    frequent = written(counts.where(F.col("n") >= least), "frequent_phrases")
+    frequent = counts.where("words > 0")
     places = F.expr("explode(flatten(transform(sequence(2, words - 1), k -> transform(sequence(1, words - k + 1), i -> struct(i, k))))) as part")
     inner = frequent.where("words > 2").select("lang", "phrase", "n", places)
     inner = inner.groupBy("lang", _part(F.col("part.i"), F.col("part.k")).alias("phrase")).agg(F.max("n").alias("longer"))
     kept = _scored(frequent).join(inner, ["lang", "phrase"], "left").where("longer is null or 100 * longer < 80 * a")
     kept = written(kept, "collocations")
     best = kept.selectExpr("*", "row_number() over (partition by lang order by score desc, a desc, phrase) as rank").where(F.col("rank") <= top)
-    words = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    words = counts.where("words = 0").select("lang", "n")
     return best.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
