@@ -4,8 +4,8 @@ Phrases are found by partitioning (the SON scheme). Documents are dealt into a f
 phrase that occurs ``least`` times in all occurs at least its share of that in one shard, so
 each shard is mined completely at the lowered support: first pairs of words, then runs of
 three and four whose pairs are all frequent there. The union of what the shards find holds
-every frequent phrase. These candidates are counted over all documents: by keys of 64 bits
-first, then those that reach ``least`` by their text.
+every frequent phrase. These candidates are counted over all documents by keys of 64 bits, and
+those that reach ``least`` are named: each task gives the text of a phrase once.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from fairsketch.workspace import written
 LONGEST = 4
 #: Shards that are mined apart. More of them need less room each, but lower the support more.
 SHARDS = 6
-#: Keys of counts, and phrases, that a task holds before it passes them on.
-HELD_KEYS, HELD_PHRASES = 1 << 19, 50_000
+#: Keys that a task holds before it passes their counts on, and of phrases that it has named.
+HELD_KEYS, HELD_NAMES = 1 << 19, 1 << 22
 _SPACE, _BREAK = 32, 10
 _TABLE = LOWER.copy()
 _TABLE[9] = _SPACE
@@ -128,37 +128,36 @@ def _mined(sizes: tuple[int, ...], pairs: KeyFilter | None = None, known: KeyFil
 
 
 def _named(known: KeyFilter) -> Callable:
-    """Count the runs that are in ``known`` by language and text, and all words of a language as size 0."""
+    """The text of each run in ``known`` where a task first meets it, and all words of a language as size 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: dict[int, tuple[str, str, int]] = {}
-        counts: Counter[int] = Counter()
         totals: Counter[str] = Counter()
+        met = np.zeros(0, dtype=np.uint64)
 
-        def flush() -> pa.RecordBatch:
-            rows = [(*name, counts[key]) for key, name in names.items()] + [(lang, "", 0, n) for lang, n in totals.items()]
-            kinds = (pa.string(), pa.string(), pa.int32(), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["lang", "phrase", "words", "n"])
+        def table(rows: list[tuple]) -> pa.RecordBatch:
+            kinds = (pa.int64(), pa.string(), pa.string(), pa.int32(), pa.int64())
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)]
+            return pa.RecordBatch.from_arrays(columns, ["key", "lang", "phrase", "words", "n"])
 
         for batch, pieces, langs in _pieces(batches):
             of = batch["lang"].slice(pieces.words.rows.start, len(pieces.words.rows)).to_pylist()
             for lang, n in zip(of, pieces.words.counts.tolist(), strict=True):
                 totals[lang] += n
+            rows, fresh = [], [met]
             for k in range(1, LONGEST + 1):
                 starts = pieces.runs(k)
                 keys = pieces.keys(starts, k, langs)
                 found = known.hits(keys)
-                keys, firsts, numbers = np.unique(keys[found], return_index=True, return_counts=True)
-                for key, word, n in zip(keys.tolist(), starts[found][firsts].tolist(), numbers.tolist(), strict=True):
-                    if key not in names:
-                        names[key] = (of[int(pieces.doc[word])], pieces.phrase(word, k), k)
-                    counts[key] += n
-            if len(names) > HELD_PHRASES:
-                yield flush()
-                for held in (names, counts, totals):
-                    held.clear()
+                keys, firsts = np.unique(keys[found], return_index=True)
+                new = np.searchsorted(met, keys, side="left") == np.searchsorted(met, keys, side="right")
+                fresh.append(keys[new])
+                for key, word in zip(keys[new].view(np.int64).tolist(), starts[found][firsts][new].tolist(), strict=True):
+                    rows.append((key, of[int(pieces.doc[word])], pieces.phrase(word, k), k, None))
+            if rows:
+                yield table(rows)
+                met = np.sort(np.concatenate(fresh)) if len(met) < HELD_NAMES else np.zeros(0, dtype=np.uint64)
         if totals:
-            yield flush()
+            yield table([(None, lang, "", 0, n) for lang, n in totals.items()])
 
     return run
 
@@ -172,17 +171,17 @@ def phrase_counts(docs: DataFrame, least: int, shards: int = SHARDS) -> DataFram
 
     def frequent(support: int, task: Callable) -> DataFrame:
         counts = texts.mapInArrow(task, "key long, shard int, n long").groupBy("key", "shard").agg(F.sum("n").alias("n"))
-        return written(counts.where(F.col("n") >= support).select("key", "shard"), "frequent")
+        return written(counts.where(F.col("n") >= support), "frequent")
 
     local = -(-least // shards)
     pairs = frequent(local, _mined((2,)))
     longer = frequent(local, _mined(tuple(range(3, LONGEST + 1)), pairs=KeyFilter(pairs, _shard_key())))
     candidates = KeyFilter(pairs.union(longer), F.col("key"))
-    # Keys can only count too much, so a last count by text decides on few phrases.
-    likely = frequent(least, _mined(tuple(range(1, LONGEST + 1)), known=candidates))
-    found = texts.mapInArrow(_named(KeyFilter(likely, F.col("key"))), "lang string, phrase string, words int, n long")
-    found = found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    return written(found.where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
+    counts = frequent(least, _mined(tuple(range(1, LONGEST + 1)), known=candidates)).select("key", "n")
+    found = written(texts.mapInArrow(_named(KeyFilter(counts, F.col("key"))), "key long, lang string, phrase string, words int, n long"), "names")
+    names = found.where("words > 0").groupBy("key").agg(F.min(F.struct("lang", "phrase", "words")).alias("name"))
+    totals = found.where("words = 0").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return written(names.join(counts, "key").select("name.*", "n").union(totals), "phrases")
 
 
 def _part(first: Column | int, size: Column | int) -> Column:
