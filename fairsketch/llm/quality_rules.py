@@ -1,11 +1,13 @@
 """Quality rules whose limits follow each language and source.
 
 Fixed limits suit one kind of text and fail another. Here every measure of a text is held
-against the quantiles of its own language and source, taken from mergeable KLL sketches:
-a text fails if a measure lies far above the lower half of its group, which junk doesn't move
-until it makes up half of the group. Beyond that the other sources of the language hold: no
-source's limit exceeds theirs by more than a fixed amount. All work is done by Spark's own
-functions; a group of any size is sketched where its rows lie.
+against the quantiles of its own language and source, taken from mergeable KLL sketches.
+Junk stands apart from the other texts of its group, so the quantiles of a measure leap where
+it begins: the limit lies there, whatever share of the group is junk, up to a half. A group
+whose quantiles rise without a leap keeps all its texts. Where junk makes up most of a source,
+the other sources of the language hold: no source's limit exceeds theirs by more than a fixed
+amount. All work is done by Spark's own functions; a group of any size is sketched where its
+rows lie.
 """
 
 from __future__ import annotations
@@ -19,13 +21,14 @@ from fairsketch.workspace import written
 SPACE = r"[\x20\x09-\x0D]"
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of the words
-#: Measures, and by how much at least a text must exceed its group's usual range to fail.
-MEASURES = {"symbol_share": 0.02, "capital_share": 0.2, "repeat_share": 0.3, "dup_line_share": 0.5, "mark_share": 0.04}
+#: Measures, and how far their quantiles must leap at once to part junk from other texts.
+LEAPS = {"symbol_share": 0.05, "capital_share": 0.15, "repeat_share": 0.35, "dup_line_share": 0.4, "mark_share": 0.05}
+MEASURES = list(LEAPS)
 #: By how much a source's limit may exceed the middle one of its language's sources.
 MOST_ABOVE = {"symbol_share": 0.12, "capital_share": 0.25, "repeat_share": 0.3, "dup_line_share": 0.25, "mark_share": 0.15}
-#: Widths of the usual range that a measure may lie above it. The range reaches as far above
-#: the median as the lower quartile lies below it.
-SPREAD = 6.0
+#: The quantiles looked at, from the median to the largest value, and where in the leap the limit lies.
+RANKS = [0.5 + k / 200 for k in range(101)]
+INTO_LEAP = 0.2
 SKETCH_K = 400
 
 
@@ -68,13 +71,18 @@ def measured(docs: DataFrame) -> DataFrame:
     })
 
 
+def _limit(sketch: str, leap: float) -> Column:
+    """A little above the value from which the quantiles first leap; without a leap, the largest value."""
+    values = F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, RANKS)))
+    steps = F.zip_with(F.slice(values, 1, len(RANKS) - 1), F.slice(values, 2, len(RANKS) - 1), lambda a, b: F.struct(a.alias("low"), (b - a).alias("rise")))
+    first = F.get(F.filter(steps, lambda s: s["rise"] >= leap), F.lit(0))
+    return F.coalesce(first["low"] + INTO_LEAP * first["rise"], F.element_at(values, -1))
+
+
 def limits(measures: DataFrame) -> DataFrame:
     """The largest allowed value of each measure for each language and source."""
     sketches = measures.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(m, SKETCH_K).alias(m) for m in MEASURES))
-    at = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
-    half = {m: at(m, 0.5) - at(m, 0.25) for m in MEASURES}
-    own = {m: at(m, 0.5) + half[m] + F.greatest(F.lit(least), 2 * SPREAD * half[m]) for m, least in MEASURES.items()}
-    sources = sketches.select("lang", "source", *(limit.alias(m) for m, limit in own.items()))
+    sources = sketches.select("lang", "source", *(_limit(m, leap).alias(m) for m, leap in LEAPS.items()))
     usual = sources.groupBy("lang").agg(*((F.percentile_approx(m, 0.5) + more).alias(f"top_{m}") for m, more in MOST_ABOVE.items()))
     return sources.join(usual, "lang").select("lang", "source", *(F.least(m, f"top_{m}").alias(f"most_{m}") for m in MEASURES))
 

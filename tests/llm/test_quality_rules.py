@@ -56,3 +56,12 @@ def test_common_junk_stays_out(spark):
             rows.append((len(rows), " ".join(f"w{rng.randrange(9**6)}{mark}" for _ in range(80)), "en", source, k >= junk))
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, good boolean")
     assert {r.doc_id: r.kept for r in judge_quality(df).collect()} == {r[0]: r[4] for r in rows}
+
+
+def test_groups_without_junk_stay_whole(spark):
+    """Symbols rise evenly over the texts; repeated rows and a group of one are judged alike."""
+    rows = [(k, " ".join(f"w{k}v{j}" + ("|" if j < k // 8 else "") for j in range(100)), "en", "notes") for k in range(160)]
+    rows += [rows[-1], (900, rows[0][1], None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = judge_quality(df).collect()
+    assert len(got) == len(rows) and all(r.kept for r in got)
