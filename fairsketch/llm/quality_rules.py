@@ -80,7 +80,7 @@ def _limit(sketch: str, leap: float) -> Column:
 
 
 def limits(measures: DataFrame) -> DataFrame:
-    """The largest allowed value of each measure for each language and source."""
+    """The largest allowed value of each measure for each language and source, from texts that pass the fixed rules."""
     sketches = measures.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(m, SKETCH_K).alias(m) for m in MEASURES))
     sources = sketches.select("lang", "source", *(_limit(m, leap).alias(m) for m, leap in LEAPS.items()))
     usual = sources.groupBy("lang").agg(*((F.percentile_approx(m, 0.5) + more).alias(f"top_{m}") for m, more in MOST_ABOVE.items()))
@@ -100,11 +100,11 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         *(F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(name) for c, name in ((lang_col, "lang"), (source_col, "source"))),
     )
     rows = written(measured(docs).drop("text"), "measures")
-    # Written, so that the join can split a source that holds a large share of all rows.
-    allowed = written(limits(rows), "limits")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    # Written, so that the join can split a source that holds a large share of all rows.
+    allowed = written(limits(rows.where(~failed)), "limits")
     within = _all(F.col(m) <= F.col(f"most_{m}") for m in MEASURES)
-    return rows.join(allowed, ["lang", "source"]).select(
+    return rows.join(allowed, ["lang", "source"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & within).alias("kept"), *MEASURES,
     )
