@@ -4,7 +4,8 @@ Records are sorted by id over all shards. A task rolls to a new file when the co
 size of the current one reaches ``roll_bytes``. Every try of a task writes files under names
 of its own; the rows that Spark accepts from the tasks are the manifest, and only the files
 it lists are renamed to their final names. Tries that failed or came second leave files
-that no manifest lists. Equal input rows in equal ranges give equal bytes.
+that no manifest lists. Equal input rows in equal ranges give equal bytes. The number of
+ranges follows the number of records alone, whatever the session's shuffle settings are.
 
 Copies of a payload become revisit records, which have its digest and not the payload.
 """
@@ -26,6 +27,8 @@ from fairsketch.sources.tables import read_table
 from fairsketch.workspace import new_run_dir, written
 
 ROLL_BYTES = 256 << 20
+#: Records in each range of ids: about 0.5 GB of web pages of usual length.
+SHARD_RECORDS = 5000
 SMALLEST_COPY = 1000
 DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -114,16 +117,26 @@ def _commit(folder: str):
     return run
 
 
-def write_archive(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES) -> DataFrame:
+def located(spark: SparkSession, folder: str) -> str:
+    """The folder's URI in Arrow's terms: a bare path lies in Spark's default file system, and s3a is s3."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    scheme, _, rest = full.partition(":")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}"
+
+
+def write_archive(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES, shard_records: int = SHARD_RECORDS) -> DataFrame:
     """Write a record for each row (page_id, url, html) under ``folder``; return the manifest.
 
     Of the records with equal payloads of ``SMALLEST_COPY`` bytes or more, the one with the
     largest page_id is the response and the others revisit it; a row without an id counts
     as smaller than all. Null html is an empty payload. Rows that repeat an id and a
     payload revisit the first of them. The manifest lists file, records, bytes and sha256.
+    There is a range of ids, with files of its own, for about every ``shard_records`` rows.
     """
     spark = pages.sparkSession
-    store, path = fs.FileSystem.from_uri(folder)
+    place = located(spark, folder)
+    store, path = fs.FileSystem.from_uri(place)
     store.create_dir(f"{path}/parts", recursive=True)
     html = F.coalesce("html", F.lit(""))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.col("html"), F.sha1(html.cast("binary")).alias("sha1"), F.octet_length(html).cast("long").alias("size"))
@@ -133,10 +146,11 @@ def write_archive(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES) -
     revisit = (F.col("size") >= SMALLEST_COPY) & ~F.col("page_id").eqNullSafe(F.col("newest"))
     records = pages.join(copies, "sha1", "left").withColumn("refers_to", F.when(revisit, F.col("newest")))
     records = records.withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html")))
-    shards = records.repartitionByRange("page_id", "sha1").sortWithinPartitions("page_id", "sha1", "url")
+    ranges = max(1, -(-pages.count() // shard_records))
+    shards = records.repartitionByRange(ranges, "page_id", "sha1").sortWithinPartitions("page_id", "sha1", "url")
     shards = shards.select("page_id", "url", "html", "sha1", "size", "refers_to", F.spark_partition_id().alias("shard"))
-    manifest = written(shards.mapInArrow(_write(folder, roll_bytes), _MANIFEST), "manifest")
-    done = written(manifest.mapInArrow(_commit(folder), _MANIFEST), "manifest").drop("written")
+    manifest = written(shards.mapInArrow(_write(place, roll_bytes), _MANIFEST), "manifest")
+    done = written(manifest.mapInArrow(_commit(place), _MANIFEST), "manifest").drop("written")
     done.write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
@@ -198,7 +212,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """A row per record of the files that the archive's manifest lists, with file and offset."""
     files = spark.read.parquet(f"{folder}/manifest").select("file")
     cores = spark.sparkContext.defaultParallelism
-    return files.repartition(max(cores, files.rdd.getNumPartitions())).mapInArrow(_read(folder), _RECORD)
+    return files.repartition(max(cores, files.rdd.getNumPartitions())).mapInArrow(_read(located(spark, folder)), _RECORD)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

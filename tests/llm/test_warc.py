@@ -36,3 +36,18 @@ def test_repeated_rows_and_empty_table(spark, scratch):
     assert got == [("revisit", 1)] * 2
     write_archive(df.limit(0), f"file:{scratch}/c")
     assert read_archive(spark, f"file:{scratch}/c").collect() == []
+
+
+def test_ranges_follow_the_records(spark, scratch):
+    """Other shuffle settings give as many files; a folder without a scheme lies where Spark looks for it."""
+    rows = [(k, f"u{k}", f"{k} " * (400_000 if k == 7 else 5)) for k in range(95)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            manifest = write_archive(df, f"{scratch}/r{n}", shard_records=10)
+            assert {r.file[:6] for r in manifest.collect()} == {f"{k:06d}" for k in range(10)}
+            assert {(r.page_id, r.payload_bytes) for r in read_archive(spark, f"{scratch}/r{n}").collect()} == {(k, len(h)) for k, _, h in rows}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
