@@ -92,18 +92,31 @@ def joint_stats(points: DataFrame, sets: dict[str, Centers]) -> dict[str, Stats]
     return found
 
 
-def train_together(points: DataFrame, starts: dict[str, tuple[Centers, Callable[[Stats, Centers], Centers]]],
+Rule = Callable[[Stats, Centers], Centers]
+
+
+def take_steps(points: DataFrame, centers: dict[str, Centers], rules: dict[str, Rule], iterations: int) -> dict[str, Centers]:
+    """Take exactly ``iterations`` steps with each named set of centres by its own rule.
+
+    Every step reads ``points`` once, so they should be persisted.
+    """
+    current = {name: [[float(v) for v in c] for c in found] for name, found in centers.items()}
+    for _ in range(iterations):
+        stats = joint_stats(points, current)
+        current = {name: rules[name](stats[name], found) for name, found in current.items()}
+    return current
+
+
+def train_together(points: DataFrame, starts: dict[str, tuple[Centers, Rule]],
                    iterations: int) -> tuple[dict[str, Centers], dict[str, Stats]]:
     """Take exactly ``iterations`` steps from each start by its own rule (``lloyd`` or ``fair``).
 
     Returns the final centres, and the statistics of the clusters that they make.
     """
-    current = {name: [[float(v) for v in c] for c in centers] for name, (centers, _) in starts.items()}
+    centers, rules = ({name: start[i] for name, start in starts.items()} for i in (0, 1))
     with persisted(points) as cached:
-        for _ in range(iterations):
-            stats = joint_stats(cached, current)
-            current = {name: starts[name][1](stats[name], centers) for name, centers in current.items()}
-        return current, joint_stats(cached, current)
+        final = take_steps(cached, centers, rules, iterations)
+        return final, joint_stats(cached, final)
 
 
 def label_costs(stats: Stats, centers: Centers, label: str) -> tuple[int, float]:

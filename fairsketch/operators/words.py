@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsketch.functions.words import split_words
 from fairsketch.operators.topk import top_k_with_ties
+from fairsketch.workspace import written
 
 
 def words_of(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -87,3 +88,27 @@ def word_document_frequency(docs: DataFrame) -> DataFrame:
     return seen.groupBy("word").agg(
         F.count_if(F.col("first")).alias("n_docs"), F.count_if(~F.col("first")).alias("freq")
     )
+
+
+def group_keywords(docs: DataFrame, by: str, k: int) -> DataFrame:
+    """``by, word, freq, freq_elsewhere, score``: the words that set each group of documents apart.
+
+    ``score`` is the log-likelihood ratio of a word being as frequent in the group as elsewhere
+    (Dunning, "Accurate Methods for the Statistics of Surprise and Coincidence", 1993). Only
+    words that are more frequent in the group count; each group keeps its ``k`` best, ties
+    included. A single group has no such words.
+    """
+    counts = written(words_of(docs, [by]).groupBy(by, "word").agg(F.count("*").alias("freq")), "group_words")
+    sizes = written(counts.groupBy(by).agg(F.sum("freq").alias("size")), "group_sizes")
+    total = sizes.agg(F.sum("size")).scalar()
+    # A word has at most one row for each group, so the groups' counts of a word fit one task.
+    everywhere = F.sum("freq").over(Window.partitionBy("word"))
+    seen = counts.withColumn("freq_elsewhere", everywhere - F.col("freq")).join(sizes, by).withColumn("others", total - F.col("size"))
+    whole = lambda column: F.col(column).cast("decimal(19,0)")  # products may pass 64 bits
+    more_frequent = whole("freq") * whole("others") > whole("freq_elsewhere") * whole("size")
+    freq, elsewhere, size, others = (F.col(c).cast("double") for c in ("freq", "freq_elsewhere", "size", "others"))
+    share = (freq + elsewhere) / (size + others)
+    outside = F.when(elsewhere > 0, elsewhere * F.log(elsewhere / (others * share))).otherwise(0.0)
+    score = 2 * (freq * F.log(freq / (size * share)) + outside)
+    scored = seen.where(more_frequent).select(by, "word", "freq", "freq_elsewhere", score.alias("score"))
+    return top_k_with_ties(scored, "score", k, by=[by])

@@ -40,6 +40,11 @@ def corpus_stats_by_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wd.corpus_stats(load_documents(spark, tables_dir), by=["corpus"])
 
 
+def corpus_keywords(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """``corpus, word, freq, freq_elsewhere, score``: the words that set each corpus apart from the others."""
+    return wd.group_keywords(load_documents(spark, tables_dir), "corpus", k)
+
+
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, n_docs, freq``: documents holding each word and its total count."""
     return wd.word_document_frequency(load_documents(spark, tables_dir))
