@@ -5,7 +5,9 @@ phrase that occurs ``least`` times in all occurs at least its share of that in o
 each shard is mined completely at the lowered support: first pairs of words, then runs of
 three and four whose pairs are all frequent there. The union of what the shards find holds
 every frequent phrase. These candidates are counted over all documents by keys of 64 bits, and
-those that reach ``least`` are named: each task gives the text of a phrase once.
+those that reach ``least`` are named. Counting notes for each phrase the mark of one text that
+has it, and only texts with that mark give its words, so that naming makes few more rows than
+there are phrases, however many tasks meet them.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsketch.llm.keyfilter import KeyFilter
+from fairsketch.llm.keyfilter import BITS, KeyFilter
 from fairsketch.llm.wordhash import LOWER, Words, utf8, word_pieces
 from fairsketch.sources.tables import read_table
 from fairsketch.workspace import written
@@ -28,6 +30,8 @@ LONGEST = 4
 SHARDS = 6
 #: Keys that a task holds before it passes their counts on, and of phrases that it has named.
 HELD_KEYS, HELD_NAMES = 1 << 19, 1 << 22
+#: Texts are told apart by marks of this many bits when phrases are named.
+MARK_BITS = 16
 _SPACE, _BREAK = 32, 10
 _TABLE = LOWER.copy()
 _TABLE[9] = _SPACE
@@ -80,34 +84,47 @@ def _shard_key() -> Column:
     return F.col("key").bitwiseXOR(F.shiftleft(F.col("shard").cast("long"), 20))
 
 
-def _summed(keys: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each key of each shard once, with its number."""
-    _, firsts, counts = np.unique(_in_shard(keys, shards), return_index=True, return_counts=True)
-    return keys[firsts], shards[firsts], counts
+class Witnesses:
+    """Tells which texts name a phrase: those with the mark noted for its key.
+
+    Two bitmaps over different bits of the keys let hardly any other text through.
+    """
+
+    _SHIFTS = (0, 30)
+
+    def __init__(self, counts: DataFrame):
+        mark = F.shiftleft(F.col("mark").cast("long"), BITS - MARK_BITS)
+        self._filters = [KeyFilter(counts, F.shiftright("key", shift).bitwiseXOR(mark)) for shift in self._SHIFTS]
+
+    def hits(self, keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        mark = marks.astype(np.uint64) << np.uint64(BITS - MARK_BITS)
+        first, second = (f.hits((keys >> np.uint64(s)) ^ mark) for f, s in zip(self._filters, self._SHIFTS, strict=True))
+        return first & second
 
 
 def _mined(sizes: tuple[int, ...], pairs: KeyFilter | None = None, known: KeyFilter | None = None) -> Callable:
     """Count the runs of the given sizes by shard.
 
-    With ``pairs``, only runs whose pairs are all frequent in the shard count; with ``known``,
-    single words and the longer runs in it, and all shards are one.
+    With ``pairs``, only runs whose pairs are all frequent in the shard count. With ``known``,
+    single words and the longer runs in it count, over all shards, each with the mark of a text that has it.
     """
+    label = "shard" if known is None else "mark"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def flush() -> pa.RecordBatch:
-            keys, shards, counts = _summed(*(np.concatenate(c) for c in zip(*held, strict=True)))
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(shards), pa.array(counts)], ["key", "shard", "n"])
+            keys, labels = (np.concatenate(c) for c in zip(*held, strict=True))
+            _, firsts, counts = np.unique(_in_shard(keys, labels) if known is None else keys, return_index=True, return_counts=True)
+            columns = [pa.array(keys[firsts].view(np.int64)), pa.array(labels[firsts]), pa.array(counts)]
+            return pa.RecordBatch.from_arrays(columns, ["key", label, "n"])
 
         for batch, pieces, langs in _pieces(batches):
-            shards = batch["shard"].to_numpy()[pieces.words.rows.start : pieces.words.rows.stop]
-            if known is not None:
-                shards = np.zeros_like(shards)
+            labels = batch[label].to_numpy()[pieces.words.rows.start : pieces.words.rows.stop]
             if pairs is not None:
                 starts = pieces.runs(2)
                 frequent = np.zeros(len(pieces.starts) + LONGEST, dtype=bool)
-                frequent[starts] = pairs.hits(_in_shard(pieces.keys(starts, 2, langs), shards[pieces.doc[starts]]))
+                frequent[starts] = pairs.hits(_in_shard(pieces.keys(starts, 2, langs), labels[pieces.doc[starts]]))
             for k in sizes:
                 starts = pieces.runs(k)
                 for j in range(k - 1 if pairs is not None else 0):
@@ -116,7 +133,7 @@ def _mined(sizes: tuple[int, ...], pairs: KeyFilter | None = None, known: KeyFil
                 if known is not None and k > 1:
                     found = known.hits(keys)
                     starts, keys = starts[found], keys[found]
-                held.append((keys, shards[pieces.doc[starts]]))
+                held.append((keys, labels[pieces.doc[starts]]))
                 size += len(keys)
             if size > HELD_KEYS:
                 yield flush()
@@ -127,8 +144,8 @@ def _mined(sizes: tuple[int, ...], pairs: KeyFilter | None = None, known: KeyFil
     return run
 
 
-def _named(known: KeyFilter) -> Callable:
-    """The text of each run in ``known`` where a task first meets it, and all words of a language as size 0."""
+def _named(witnesses: Witnesses) -> Callable:
+    """The text of each run where a task first meets a witness of it, and all words of a language as size 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: Counter[str] = Counter()
@@ -140,6 +157,7 @@ def _named(known: KeyFilter) -> Callable:
             return pa.RecordBatch.from_arrays(columns, ["key", "lang", "phrase", "words", "n"])
 
         for batch, pieces, langs in _pieces(batches):
+            marks = batch["mark"].to_numpy()[pieces.words.rows.start : pieces.words.rows.stop]
             of = batch["lang"].slice(pieces.words.rows.start, len(pieces.words.rows)).to_pylist()
             for lang, n in zip(of, pieces.words.counts.tolist(), strict=True):
                 totals[lang] += n
@@ -147,7 +165,7 @@ def _named(known: KeyFilter) -> Callable:
             for k in range(1, LONGEST + 1):
                 starts = pieces.runs(k)
                 keys = pieces.keys(starts, k, langs)
-                found = known.hits(keys)
+                found = witnesses.hits(keys, marks[pieces.doc[starts]])
                 keys, firsts = np.unique(keys[found], return_index=True)
                 new = np.searchsorted(met, keys, side="left") == np.searchsorted(met, keys, side="right")
                 fresh.append(keys[new])
@@ -167,7 +185,8 @@ def phrase_counts(docs: DataFrame, least: int, shards: int = SHARDS) -> DataFram
 
     ``docs`` has lang (not null) and text. The empty phrase counts all words of its language.
     """
-    texts = docs.select("lang", "text", F.xxhash64("lang").alias("lang_key"), F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int").alias("shard"))
+    part = lambda parts: F.pmod(F.xxhash64("text"), F.lit(parts)).cast("int")
+    texts = docs.select("lang", "text", F.xxhash64("lang").alias("lang_key"), part(shards).alias("shard"), part(1 << MARK_BITS).alias("mark"))
 
     def frequent(support: int, task: Callable) -> DataFrame:
         counts = texts.mapInArrow(task, "key long, shard int, n long").groupBy("key", "shard").agg(F.sum("n").alias("n"))
@@ -177,11 +196,13 @@ def phrase_counts(docs: DataFrame, least: int, shards: int = SHARDS) -> DataFram
     pairs = frequent(local, _mined((2,)))
     longer = frequent(local, _mined(tuple(range(3, LONGEST + 1)), pairs=KeyFilter(pairs, _shard_key())))
     candidates = KeyFilter(pairs.union(longer), F.col("key"))
-    counts = frequent(least, _mined(tuple(range(1, LONGEST + 1)), known=candidates)).select("key", "n")
-    found = written(texts.mapInArrow(_named(KeyFilter(counts, F.col("key"))), "key long, lang string, phrase string, words int, n long"), "names")
+    counts = texts.mapInArrow(_mined(tuple(range(1, LONGEST + 1)), known=candidates), "key long, mark int, n long")
+    counts = counts.groupBy("key").agg(F.sum("n").alias("n"), F.min("mark").alias("mark"))
+    counts = written(counts.where(F.col("n") >= least), "phrase_keys")
+    found = written(texts.mapInArrow(_named(Witnesses(counts)), "key long, lang string, phrase string, words int, n long"), "names")
     names = found.where("words > 0").groupBy("key").agg(F.min(F.struct("lang", "phrase", "words")).alias("name"))
     totals = found.where("words = 0").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    return written(names.join(counts, "key").select("name.*", "n").union(totals), "phrases")
+    return written(names.join(counts.select("key", "n"), "key").select("name.*", "n").union(totals), "phrases")
 
 
 def _part(first: Column | int, size: Column | int) -> Column:
