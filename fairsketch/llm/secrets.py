@@ -217,5 +217,7 @@ def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of all documents: counts and a digest of the rules' spans, and all spans."""
     found = find_secrets(read_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(RULES)]
+    # Spark hands a second parameter the element's index, so the lambda must have one alone.
+    number = lambda rank: F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("long")
+    counts = [number(rank).alias(f"n_{kind}") for rank, kind in enumerate(RULES)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import time
 
 from pyspark.sql import functions as F
 
-from fairsketch.llm.secrets import character_model, find_secrets, listed, masked
+from fairsketch.llm.secrets import character_model, document_secrets, find_secrets, listed, masked
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 
@@ -31,6 +32,17 @@ def test_base_spans(spark):
     assert find_secrets(df.limit(0)).collect() == []
 
 
+def test_counts_by_kind(spark, scratch):
+    """Each kind is counted by itself, wherever its spans stand among the others."""
+    key, number = "AKIA" + "Q7" * 9, "0af" * 9
+    texts = [f'token = "{number}"', f"{key} {key}", f"{number} {key} secret=abcdef {number}", "token=abcdef " * 3, "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: (r.n_assign, r.n_access, r.n_hex, r.base_sha256) for r in document_secrets(spark, scratch).collect()}
+    kinds = lambda text: [span.split(":")[0] for span in brute(text).split(",")]
+    digest = lambda text: hashlib.sha256(brute(text).encode()).hexdigest()
+    assert got == {i: (*(kinds(t).count(k) for k in ("assign", "access", "hex")), digest(t)) for i, t in enumerate(texts)}
+
+
 def test_random_strings_and_masks(spark):
     rng = random.Random(9)
     alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
