@@ -64,7 +64,8 @@ class ThresholdGate:
         earlier = [e for e in self.sizes.epochs() if e < epoch_id]
         if earlier:
             sizes = sizes.unionByName(self.sizes.read_epoch(earlier[-1])).groupBy("batch_id").agg(F.sum("n").alias("n"))
-        sizes = sizes.persist(StorageLevel.MEMORY_AND_DISK)
+        # There are few counts, and streams do not merge small partitions by themselves.
+        sizes = sizes.coalesce(self.spark.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             last = threshold_batch_id(sizes, self.threshold)
             seen = batch.agg(F.count_if(~valid).alias("bad"), F.max("batch_id").alias("top")).first()

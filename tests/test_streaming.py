@@ -234,6 +234,16 @@ def test_gated_jobs_read_a_feed_of_many_files_in_steps(spark, tables, feed_parts
     assert len([n for n in os.listdir(f"{scratch}/checkpoint/commits") if n.isdigit()]) > 1
 
 
+def test_gated_jobs_read_an_unordered_feed_in_a_bounded_number_of_steps(spark, scratch):
+    """Many small files in no order: the number of micro-batches does not grow with them."""
+    # made up for the test: ten items in each batch
+    feed = spark.range(900).selectExpr("id as msg_id", "id div 10 as batch_id", "timestamp '2026-11-02' as sent_at", "'f1' as feed", "string(id) as line")
+    feed.repartition(90).write.parquet(f"{scratch}/src")
+    got = sj.take_until_threshold(spark, "", threshold=495, run_dir=f"{scratch}/run", source=f"{scratch}/src", ordered=False)
+    assert sorted(r["item"] for r in got.collect()) == list(range(500))
+    assert len([n for n in os.listdir(f"{scratch}/run/checkpoint/commits") if n.isdigit()]) <= 16
+
+
 def test_stream_of_text_lines(spark, scratch):
     for name, text in (("a.txt", "7\n-3\nnone\n"), ("b.txt", "7\n\n")):
         with open(f"{scratch}/{name}", "w") as file:
