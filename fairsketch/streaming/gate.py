@@ -64,7 +64,7 @@ class ThresholdGate:
         earlier = [e for e in self.sizes.epochs() if e < epoch_id]
         if earlier:
             sizes = sizes.unionByName(self.sizes.read_epoch(earlier[-1])).groupBy("batch_id").agg(F.sum("n").alias("n"))
-        # There are few counts, and streams do not merge small partitions by themselves.
+        # There are few counts, and Spark does not merge the small partitions of a persisted table.
         sizes = sizes.coalesce(self.spark.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             last = threshold_batch_id(sizes, self.threshold)

@@ -234,14 +234,29 @@ def test_gated_jobs_read_a_feed_of_many_files_in_steps(spark, tables, feed_parts
     assert len([n for n in os.listdir(f"{scratch}/checkpoint/commits") if n.isdigit()]) > 1
 
 
+def feed_in_no_order(spark, folder, line="string(id)"):
+    """900 messages in batches of ten, made up for the test, dealt over 90 files."""
+    feed = spark.range(900).selectExpr("id as msg_id", "id div 10 as batch_id", "timestamp '2026-11-02' as sent_at", "'f1' as feed", f"{line} as line")
+    feed.repartition(90).write.parquet(folder)
+    return folder
+
+
+def micro_batches(run_dir):
+    return len([n for n in os.listdir(f"{run_dir}/checkpoint/commits") if n.isdigit()])
+
+
 def test_gated_jobs_read_an_unordered_feed_in_a_bounded_number_of_steps(spark, scratch):
-    """Many small files in no order: the number of micro-batches does not grow with them."""
-    # made up for the test: ten items in each batch
-    feed = spark.range(900).selectExpr("id as msg_id", "id div 10 as batch_id", "timestamp '2026-11-02' as sent_at", "'f1' as feed", "string(id) as line")
-    feed.repartition(90).write.parquet(f"{scratch}/src")
-    got = sj.take_until_threshold(spark, "", threshold=495, run_dir=f"{scratch}/run", source=f"{scratch}/src", ordered=False)
+    src = feed_in_no_order(spark, f"{scratch}/src")
+    got = sj.take_until_threshold(spark, "", threshold=495, run_dir=f"{scratch}/run", source=src, ordered=False)
     assert sorted(r["item"] for r in got.collect()) == list(range(500))
-    assert len([n for n in os.listdir(f"{scratch}/run/checkpoint/commits") if n.isdigit()]) <= 16
+    assert micro_batches(f"{scratch}/run") <= 16
+
+
+def test_distinct_items_of_an_unordered_feed_of_many_files(spark, scratch):
+    src = feed_in_no_order(spark, f"{scratch}/src", "string(id div 2)")
+    got = sj.stream_distinct_items(spark, "", threshold=495, run_dir=f"{scratch}/run", source=src, ordered=False)
+    assert tuple(got.first()) == (500, 250, 249)
+    assert micro_batches(f"{scratch}/run") <= 16
 
 
 def test_stream_of_text_lines(spark, scratch):
