@@ -259,6 +259,14 @@ def test_distinct_items_of_an_unordered_feed_of_many_files(spark, scratch):
     assert micro_batches(f"{scratch}/run") <= 16
 
 
+def test_heavy_hitters_of_an_unordered_feed_of_many_files(spark, tables, scratch):
+    """Of the first 500 made-up messages 250 say 1, 125 say 2 and the others differ."""
+    src = feed_in_no_order(spark, f"{scratch}/src", "string(case when id % 2 = 0 then 1 when id % 4 = 1 then 2 else id + 10 end)")
+    got = sj.stream_heavy_hitters(spark, tables, threshold=495, k=2, run_dir=f"{scratch}/run", source=src, ordered=False).collect()
+    assert sorted((r["item"], r["freq"], r["n_items"], r["n_distinct"], r["n_heavy"]) for r in got) == [(1, 250, 500, 127, 2), (2, 125, 500, 127, 2)]
+    assert micro_batches(f"{scratch}/run") <= 16
+
+
 def test_stream_of_text_lines(spark, scratch):
     for name, text in (("a.txt", "7\n-3\nnone\n"), ("b.txt", "7\n\n")):
         with open(f"{scratch}/{name}", "w") as file:
