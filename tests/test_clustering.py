@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from fairsketch.operators import kmeans as km
-from fairsketch.operators.assignment import assign_clusters
+from fairsketch.operators.assignment import assign_clusters, nearest_cluster
 from fairsketch.operators.audit import kmeans
 from fairsketch.operators.summaries import _partition_summaries
 from fairsketch.plans import clustering_jobs as cj
@@ -184,3 +186,24 @@ def test_a_task_summary_stays_within_its_counters():
     for item, true in counts.items():
         est = summary.set_index("item")["c"].get(item, 0)
         assert true - counts.sum() / 21 <= est <= true
+
+
+def test_steps_assign_points_like_the_assignment(spark):
+    """Ties go to the lowest cluster; points that are null or of another dimension get none."""
+    points = [[0.0, 0.0], [1.0, 0.0], [2.0, 0.0], [9.0, 9.0], [1.0], [], None, [1.0, 2.0, 3.0], [None, 1.0], [float("nan"), 1.0]]
+    df = spark.createDataFrame([(p,) for p in points], "point array<double>").coalesce(1)
+    centers = [[2.0, 0.0], [0.0, 0.0], [2.0, 0.0], [8.0, 8.0]]
+    got = assign_clusters(df, centers).withColumn("step", nearest_cluster(F.col("point"), centers)).collect()
+    assert [r.step for r in got] == [r.cluster for r in got] == [1, 0, 0, 3, None, None, None, None, 0, 0]
+
+
+def test_a_step_over_millions_of_points_takes_seconds(spark):
+    rows = spark.range(3_000_000).select(F.array(F.rand(1), F.rand(2)).alias("point")).persist()
+    centers = [[i / 4, j / 4] for i in range(4) for j in range(4)]
+    try:
+        assert rows.count() == sum(km.lloyd_step(rows, centers)[1])
+        started = time.time()
+        km.lloyd_step(rows, centers)
+        assert time.time() - started < 5
+    finally:
+        rows.unpersist()
