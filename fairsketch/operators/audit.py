@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fairsketch.functions.geometry import nearest_center
 from fairsketch.operators import kmeans as km
 from fairsketch.operators import objectives as obj
+from fairsketch.operators.assignment import nearest_sq_dist
 from fairsketch.operators.seeding import first_k_centers, kmeans_ml, kmeans_parallel_centers
 from fairsketch.sources.literals import literal_frame
 
@@ -55,7 +55,7 @@ def settled_audit(points: DataFrame, centers: Centers) -> DataFrame:
 def scores(points: DataFrame, candidates: dict[str, Centers]) -> dict[str, Row]:
     """The costs of ``points`` under each named set of centres, worked out in one pass."""
     costs = [
-        F.struct(F.lit(name).alias("name"), nearest_center(F.col("point"), centers)["sq_dist"].alias("sq_dist"))
+        F.struct(F.lit(name).alias("name"), nearest_sq_dist(F.col("point"), centers).alias("sq_dist"))
         for name, centers in candidates.items()
     ]
     found = obj.cost_summary(points.select("grp", F.inline(F.array(*costs))), by=["name"]).collect()

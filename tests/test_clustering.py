@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairsketch.operators import kmeans as km
-from fairsketch.operators.assignment import assign_clusters, nearest_cluster
-from fairsketch.operators.audit import kmeans
+from fairsketch.operators.assignment import assign_clusters, nearest_cluster, nearest_sq_dist
+from fairsketch.operators.audit import kmeans, scores
 from fairsketch.operators.summaries import _partition_summaries
 from fairsketch.plans import clustering_jobs as cj
 from fairsketch.sources.params import centers_of_set
@@ -195,6 +195,8 @@ def test_steps_assign_points_like_the_assignment(spark):
     centers = [[2.0, 0.0], [0.0, 0.0], [2.0, 0.0], [8.0, 8.0]]
     got = assign_clusters(df, centers).withColumn("step", nearest_cluster(F.col("point"), centers)).collect()
     assert [r.step for r in got] == [r.cluster for r in got] == [1, 0, 0, 3, None, None, None, None, 0, 0]
+    costs = df.select(nearest_sq_dist(F.col("point"), centers).alias("c")).collect()
+    assert [str(r.c) for r in costs] == [str(r.sq_dist) for r in got]
 
 
 def test_a_step_over_millions_of_points_takes_seconds(spark):
@@ -207,3 +209,15 @@ def test_a_step_over_millions_of_points_takes_seconds(spark):
         assert time.time() - started < 5
     finally:
         rows.unpersist()
+
+
+def test_scoring_millions_of_points_takes_seconds(spark):
+    rows = spark.range(3_000_000).select(F.array(F.rand(1), F.rand(2)).alias("point"), F.lit("A").alias("grp")).persist()
+    centers = [[i / 4, j / 4] for i in range(4) for j in range(4)]
+    try:
+        assert scores(rows, {"all": centers, "some": centers[:8]})["all"]["n_a"] == rows.count()
+        started = time.time()
+        scores(rows, {"all": centers, "some": centers[:8]})
+        assert time.time() - started < 6
+    finally:
+        rows.unpersist()
