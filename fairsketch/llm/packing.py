@@ -12,9 +12,9 @@ import os
 import zlib
 from array import array
 from bisect import bisect_left, insort
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import cache
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,8 @@ KNOWN_BYTES = 48 << 20
 #: What a word and its ids take besides their own bytes.
 _ENTRY_BYTES = 166
 #: Byte-level BPE names bytes that don't print by the characters from 256 on, in order.
-_BYTE_NAMES = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
+_UNPRINTED = [*range(33), *range(127, 161), 173]
+_BYTE_NAMES = "".join(chr(256 + _UNPRINTED.index(b) if b in _UNPRINTED else b) for b in range(256))
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, token_ids binary, task int, task_rank long"
 
 
@@ -54,30 +55,35 @@ class WordTokens:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         texts = [(t if b"<|" in t else t.lower()).split() for t in texts]
         words = set().union(*texts)
-        new = [w for w in words if w not in self._ids]
+        new = words.difference(self._ids)
         if self._bytes > KNOWN_BYTES:
             self.forget()
-            new = list(words)
+            new = words
         known = len(self._ids)
         self._learn(new)
-        self._bytes += (len(self._ids) - known) * _ENTRY_BYTES + sum(len(w) + len(self._ids[w]) for w in new)
+        self._bytes += (len(self._ids) - known) * _ENTRY_BYTES + sum(map(len, new)) + sum(map(len, map(self._ids.__getitem__, new)))
         return [b"".join(map(self._ids.__getitem__, t)) for t in texts]
 
     def forget(self) -> None:
         """Empty the store, so that an idle worker keeps the tokenizer alone."""
         self._ids, self._bytes = {}, 0
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: set[bytes]) -> None:
         stopped = [w for w in words if w[-1] in b".," and w[-2:-1].isalpha() and w[:-1].islower()]
-        model, rest = self._tokenizer.model, []
-        for w in {*words}.difference(stopped).union((w[:-1] for w in stopped), (b".", b",")).difference(self._ids):
+        letters, rest = [], []
+        for w in words.difference(stopped).union((w[:-1] for w in stopped), (b".", b",")).difference(self._ids):
             # Lower-case Latin letters need no normalizing or splitting, only the bytes' names.
-            text = w.decode()
-            if text.isalpha() and text.islower() and max(text) < "\u0250" and text.isascii() | is_normalized("NFC", text):
-                named = text if text.isascii() else w.decode("latin-1").translate(_BYTE_NAMES)
-                self._ids[w] = array("I", [t.id for t in model.tokenize(named)]).tobytes()
+            if w.isalpha() and w.islower() or (text := w.decode()).isalpha() and text.islower() and max(text) < "\u0250":
+                letters.append(w)
             else:
                 rest.append(w)
+        if letters:
+            tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+            for named in charmap_decode(b",".join(letters), "strict", _BYTE_NAMES)[0].split(","):
+                ids += [t.id for t in tokenize(named)]
+                ends.append(4 * len(ids))
+            ids = array("I", ids).tobytes()
+            self._ids.update((w, ids[a:b]) for w, a, b in zip(letters, ends[:-1], ends[1:], strict=True))
         for at in range(0, len(rest), 4096):
             some = rest[at : at + 4096]
             found = self._tokenizer.encode([w.decode() for w in some], is_pretokenized=True, add_special_tokens=False)
@@ -183,14 +189,13 @@ def pack_documents(
         tokenizer = spark.sparkContext.broadcast(f.read())
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     # Written once: the ranks that a task hands out hold for the rows it wrote.
-    pieces = written(docs.mapInArrow(_cut(tokenizer, capacity, end), _PIECES), "pieces")
+    pieces = written(docs.mapInArrow(_cut(tokenizer, capacity, end), _PIECES), "pieces", "zstd")
     by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
     by_task = written(by_task.select("length", "task", "n", F.coalesce(before, F.lit(0)).alias("before")), "lengths")
     counts = {r.length: r.n for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    rules = spark.createDataFrame(
-        best_fit_plan(counts, capacity), "length long, low long, high long, sequence long, each long, at long"
-    )
+    plan = np.array(best_fit_plan(counts, capacity), dtype=np.int64).reshape(-1, 6)
+    rules = spark.createDataFrame(pa.Table.from_arrays(list(map(pa.array, plan.T)), ["length", "low", "high", "sequence", "each", "at"]))
     ranked = pieces.join(by_task.drop("n"), ["length", "task"]).withColumn("rank", F.col("before") + F.col("task_rank"))
     step = F.col("rank") - F.col("low")
     # The plan has a few rules for each length and never grows with the documents.

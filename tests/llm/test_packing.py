@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from fairsketch.llm.packing import best_fit_plan, pack_documents
+from fairsketch.llm.packing import WordTokens, best_fit_plan, pack_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -47,6 +47,17 @@ def test_round_trip(spark):
     assert pack_documents(df.limit(0), FILE).collect() == []
 
 
+def test_words_of_every_latin_letter():
+    letters = [c for c in map(chr, range(0x250)) if c.isalpha()]
+    words = letters + [a + b + end for a, b in zip(letters, letters[7:]) for end in ("", ".", "ſt,", "λ")]
+    with open(FILE, encoding="utf-8") as f:
+        exact = Tokenizer.from_str(text := f.read())
+    tokens = WordTokens(text)
+    for _ in range(2):  # learned, then known
+        found = tokens.encode([w.encode() for w in words])
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [exact.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_plan_equals_best_fit_on_pieces():
     rng = random.Random(2)
     for _ in range(30):
