@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fairsketch.llm.decontamination import find_leaks
 from fairsketch.llm.near_duplicates import near_duplicates
 from fairsketch.llm.packing import pack_documents
-from fairsketch.llm.quality_rules import judge_quality
+from fairsketch.llm.quality_rules import good_documents
 from fairsketch.llm.secrets import find_secrets, masked
 from fairsketch.sources.tables import read_table
 from fairsketch.workspace import written
@@ -38,8 +38,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts are rejected. Every row is judged for itself, with or without an id.
     """
-    docs = docs.withColumn("key", F.xxhash64(*COLUMNS))
-    return without(docs, "key", judge_quality(docs, id_col="key").where("not kept").withColumnRenamed("doc_id", "key"), "rejected")
+    return good_documents(docs.select(COLUMNS))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Rows that repeat each other, ids included, are such a group too. Texts without words are
     no copies of each other. The written rows have numbers of their own, which tell equal rows apart.
     """
-    docs = written(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
+    docs = written(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered", "zstd")
     groups = near_duplicates(docs, id_col="row").select(F.col("doc_id").alias("row"), "component_id")
     groups = written(docs.select("row", "doc_id").join(groups, "row"), "groups")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")
